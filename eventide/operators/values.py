@@ -182,3 +182,105 @@ def latest_value_per_event(rows: DataFrame) -> DataFrame:
     return rows.groupBy("value_config_id", "events_id").agg(last.alias("_r")).select(
         "value_config_id", "events_id", "_r.value_result", "_r.value_count", "_r.last_updated", "_r.is_final"
     )
+
+
+def reanchor(readings: DataFrame, value_configs: DataFrame, anchor: int) -> DataFrame:
+    """Each config's last held value moved to ``anchor``, to seed a next run.
+
+    A config whose last reading lies after the anchor cannot be moved back:
+    it is reported with ``held_value`` and ``anchored_at`` NULL.
+    """
+    cfg = value_configs.select("value_config_id", "tag_uuid")
+    numeric = readings.select("seq", F.col("id").alias("tag_uuid"), "t", finite_number("v").alias("x")).where(
+        F.col("x").isNotNull()
+    )
+    per_config = join_config(numeric, cfg, "tag_uuid").groupBy("value_config_id").agg(
+        F.max_by(F.when(F.col("t") <= anchor, F.struct("x", "t")), F.when(F.col("t") <= anchor, F.struct("t", "seq"))).alias("_last"),
+        F.max("t").alias("_max_t"),
+    )
+    movable = F.col("_max_t") <= anchor
+    return per_config.where(F.col("_last").isNotNull()).select(
+        "value_config_id",
+        F.when(movable, F.col("_last.x")).alias("held_value"),
+        F.col("_last.t").alias("held_since"),
+        F.when(movable, F.lit(anchor)).cast("bigint").alias("anchored_at"),
+    )
+
+
+def backfill_window(
+    readings: DataFrame, boundaries: DataFrame, value_configs: DataFrame, start: int, end: int
+) -> DataFrame:
+    """The value rows whose ``last_updated`` lies in ``[start, end)``, recomputed
+    without replaying history before the window's open event.
+
+    History enters only through two aggregates per config: the last boundary
+    ``E`` before ``start`` and the value held when ``E`` opened its epoch. The
+    timeline is then rebuilt from ``E`` with a synthetic seed carrying that
+    value, so the running sums restart exactly as in the full computation.
+    """
+    points = value_points(readings, boundaries, value_configs).where(F.col("t") < end)
+    order = F.struct("t", "seq", "kind")
+    last_edge = (
+        points.where((F.col("kind") == BOUNDARY) & (F.col("t") < start))
+        .groupBy("value_config_id")
+        .agg(F.max(order).alias("_edge"))
+    )
+    with_edge = join_config(points, last_edge, "value_config_id", "left")
+    before_edge = F.col("_edge").isNotNull() & (order < F.col("_edge"))
+    carried = (
+        with_edge.where(before_edge & (F.col("kind") == VALUE))
+        .groupBy("value_config_id", "group_id", "aggregation", "slot", "_edge")
+        .agg(F.max_by("x", order).alias("x"))
+        .select(
+            "value_config_id",
+            "group_id",
+            "aggregation",
+            "slot",
+            F.col("_edge.t").alias("t"),
+            F.col("_edge.seq").alias("seq"),
+            F.lit(VALUE + 1).alias("kind"),
+            "x",
+        )
+    )
+    kept = with_edge.where(~before_edge).drop("_edge")
+    rows = running_results(value_segments(kept.unionByName(carried)))
+    return rows.where((F.col("last_updated") >= start) & (F.col("last_updated") < end)).select(*VALUES_COLUMNS)
+
+
+def slot_pivot(events: DataFrame, finals: DataFrame, value_configs: DataFrame, slots: int = 10) -> DataFrame:
+    """One row per finished event with the final result of each slot as a column.
+
+    A slot shows the config with the smallest id among the group's configs on
+    that slot. The pivot values are fixed (``0 .. slots-1``), so Spark needs no
+    pass to discover them.
+    """
+    chosen = (
+        value_configs.where((F.col("slot") >= 0) & (F.col("slot") < slots))
+        .groupBy("group_id", "slot")
+        .agg(F.min("value_config_id").alias("value_config_id"))
+    )
+    results = finals.select(F.col("state_config_id").alias("group_id"), "ts_start", "value_config_id", "value_result")
+    per_slot = results.join(chosen, ["group_id", "value_config_id"])
+    wide = per_slot.groupBy("group_id", "ts_start").pivot("slot", list(range(slots))).agg(F.first("value_result"))
+    finished = events.where(F.col("ts_end").isNotNull()).withColumnRenamed("state_config_id", "group_id")
+    out = finished.join(wide, ["group_id", "ts_start"], "left")
+    return out.select(
+        F.col("group_id").alias("state_config_id"),
+        "event_name",
+        "ts_start",
+        "ts_end",
+        *[F.col(str(i)).cast("double").alias(f"slot_{i}") for i in range(slots)],
+    )
+
+
+def event_over_event_change(finals: DataFrame) -> DataFrame:
+    """Each final result against the previous same-named event of the same config."""
+    w = Window.partitionBy("value_config_id", "event_name").orderBy("ts_start")
+    return finals.select(
+        "value_config_id",
+        "events_id",
+        "event_name",
+        "value_result",
+        F.lag("events_id").over(w).alias("prev_events_id"),
+        F.lag("value_result").over(w).alias("prev_result"),
+    ).withColumn("change", F.col("value_result") - F.col("prev_result"))
