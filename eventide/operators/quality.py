@@ -78,7 +78,9 @@ def lateness_by_tag(measurements: DataFrame) -> DataFrame:
         F.count(F.when(F.col("delay") < 0, 1)).alias("early"),
     )
     pct = _exact_percentile(rec.select("id", "delay"), "id", "delay", {"p50_ms": 0.5, "p99_ms": 0.99})
-    return stats.join(pct, "id").select("id", "readings", "p50_ms", "p99_ms", "max_ms", "late_2s", "early")
+    pct = pct.withColumnRenamed("id", "_pid")
+    joined = stats.join(pct, stats["id"].eqNullSafe(pct["_pid"]))
+    return joined.select("id", "readings", "p50_ms", "p99_ms", "max_ms", "late_2s", "early")
 
 
 def clock_ahead_readings(measurements: DataFrame, tolerance_ms: int = 1_000) -> DataFrame:
