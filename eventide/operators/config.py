@@ -23,15 +23,18 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 def join_config(
     big: DataFrame, small: DataFrame, on: Column | list | str, how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
+    max_rows: int = BROADCAST_MAX_ROWS, measured: bool = True,
 ) -> DataFrame:
     """Join a reading-sized side to a config-sized side.
 
-    The config side is broadcast only after a count shows it within
-    ``max_rows``; otherwise Spark plans a shuffle join (and adaptive execution
-    may still pick a broadcast from runtime sizes).
+    With ``measured`` the config side is counted first (a scan of a small
+    table) and broadcast only when within ``max_rows``; otherwise Spark plans a
+    shuffle join. Pass ``measured=False`` when the small side is itself derived
+    from readings: counting it would run that derivation twice, so the choice
+    is left to adaptive execution, which broadcasts only from the measured
+    size of the finished shuffle stage.
     """
-    if small.count() <= max_rows:
+    if measured and small.count() <= max_rows:
         small = F.broadcast(small)
     return big.join(small, on, how)
 

@@ -188,7 +188,7 @@ def event_duration_forecast(events: DataFrame, history: int = 5) -> DataFrame:
         "_label_mean",
     )
     keyed = with_d.withColumn("day", _utc_day("ts_start"))
-    joined = join_config(keyed, prior, ["event_name", "day"], "left")
+    joined = join_config(keyed, prior, ["event_name", "day"], "left", measured=False)
     return joined.select(
         "state_config_id",
         "event_name",

@@ -228,7 +228,7 @@ def anomaly_scores(
     scored = signal.where((F.col("t") >= train_end) & (F.col("t") < score_end)).withColumn("hod", hod)
     z = (F.col("x") - F.col("mu")) / F.col("sigma")
     return (
-        join_config(scored, model, ["id", "hod"])
+        join_config(scored, model, ["id", "hod"], measured=False)
         .select("id", "seq", "t", F.col("x").alias("value"), z.alias("z"))
         .where(F.abs(F.col("z")) > z_limit)
     )

@@ -95,7 +95,7 @@ def value_segments(points: DataFrame, close: str = CLOSE_ALL) -> DataFrame:
     )
 
 
-def running_results(segments: DataFrame) -> DataFrame:
+def running_results(segments: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Running aggregates per (config, epoch) at every point: the values rows."""
     w = (
         Window.partitionBy("value_config_id", "epoch")
@@ -123,6 +123,7 @@ def running_results(segments: DataFrame) -> DataFrame:
         mean.alias("mean_value"),
         "group_id",
         "event_start",
+        *(keep or []),
     )
 
 
@@ -207,35 +208,33 @@ def reanchor(readings: DataFrame, value_configs: DataFrame, anchor: int) -> Data
     )
 
 
-def backfill_window(
-    readings: DataFrame, boundaries: DataFrame, value_configs: DataFrame, start: int, end: int
-) -> DataFrame:
-    """The value rows whose ``last_updated`` lies in ``[start, end)``, recomputed
-    without replaying history before the window's open event.
+def _replay_from(points: DataFrame) -> DataFrame:
+    """Value rows of ``points`` (which carry a per-config ``start``) with
+    ``last_updated >= start``, without replaying history before the epoch open at ``start``.
 
     History enters only through two aggregates per config: the last boundary
     ``E`` before ``start`` and the value held when ``E`` opened its epoch. The
-    timeline is then rebuilt from ``E`` with a synthetic seed carrying that
-    value, so the running sums restart exactly as in the full computation.
+    timeline is rebuilt from ``E`` with a synthetic seed carrying that value,
+    so the running sums restart exactly as in the full computation.
     """
-    points = value_points(readings, boundaries, value_configs).where(F.col("t") < end)
     order = F.struct("t", "seq", "kind")
     last_edge = (
-        points.where((F.col("kind") == BOUNDARY) & (F.col("t") < start))
+        points.where((F.col("kind") == BOUNDARY) & (F.col("t") < F.col("start")))
         .groupBy("value_config_id")
         .agg(F.max(order).alias("_edge"))
     )
-    with_edge = join_config(points, last_edge, "value_config_id", "left")
+    with_edge = join_config(points, last_edge, "value_config_id", "left", measured=False)
     before_edge = F.col("_edge").isNotNull() & (order < F.col("_edge"))
     carried = (
         with_edge.where(before_edge & (F.col("kind") == VALUE))
-        .groupBy("value_config_id", "group_id", "aggregation", "slot", "_edge")
+        .groupBy("value_config_id", "group_id", "aggregation", "slot", "start", "_edge")
         .agg(F.max_by("x", order).alias("x"))
         .select(
             "value_config_id",
             "group_id",
             "aggregation",
             "slot",
+            "start",
             F.col("_edge.t").alias("t"),
             F.col("_edge.seq").alias("seq"),
             F.lit(VALUE + 1).alias("kind"),
@@ -243,8 +242,29 @@ def backfill_window(
         )
     )
     kept = with_edge.where(~before_edge).drop("_edge")
-    rows = running_results(value_segments(kept.unionByName(carried)))
-    return rows.where((F.col("last_updated") >= start) & (F.col("last_updated") < end)).select(*VALUES_COLUMNS)
+    rows = running_results(value_segments(kept.unionByName(carried)), keep=["start"])
+    return rows.where(F.col("last_updated") >= F.col("start"))
+
+
+def backfill_window(
+    readings: DataFrame, boundaries: DataFrame, value_configs: DataFrame, start: int, end: int
+) -> DataFrame:
+    """The value rows whose ``last_updated`` lies in ``[start, end)``, recomputed
+    from the aggregates history leaves at ``start`` (see :func:`_replay_from`)."""
+    points = value_points(readings, boundaries, value_configs).where(F.col("t") < end)
+    rows = _replay_from(points.withColumn("start", F.lit(start).cast("bigint")))
+    return rows.select(*VALUES_COLUMNS)
+
+
+def recompute_from(
+    readings: DataFrame, boundaries: DataFrame, value_configs: DataFrame, starts: DataFrame
+) -> DataFrame:
+    """Value rows with ``last_updated`` at or after each group's ``start``
+    (``starts``: ``group_id, start``), for a live job that received late readings."""
+    cfg = join_config(value_configs, starts.select("group_id", "start"), "group_id")
+    points = value_points(readings, boundaries, cfg.drop("start"))
+    points = join_config(points, cfg.select("value_config_id", "start"), "value_config_id")
+    return _replay_from(points).select(*VALUES_COLUMNS)
 
 
 def slot_pivot(events: DataFrame, finals: DataFrame, value_configs: DataFrame, slots: int = 10) -> DataFrame:
@@ -284,3 +304,4 @@ def event_over_event_change(finals: DataFrame) -> DataFrame:
         F.lag("events_id").over(w).alias("prev_events_id"),
         F.lag("value_result").over(w).alias("prev_result"),
     ).withColumn("change", F.col("value_result") - F.col("prev_result"))
+
