@@ -139,9 +139,12 @@ def machine_state_clusters(events: DataFrame, start: int, end: int, k: int = 4,
     renamed = wide.select("state_config_id", *[F.col(f"`{c}`").alias(f"share_{i}") for i, c in enumerate(cols)])
     feats = [f"share_{i}" for i in range(len(cols))]
     vec = VectorAssembler(inputCols=feats, outputCol="features").transform(renamed)
-    n = vec.count()
-    model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster").fit(vec)
-    out = model.transform(vec)
+    k = min(k, vec.count())
+    if k >= 2:
+        out = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vec).transform(vec)
+    else:
+        # One machine (or none) forms a single profile.
+        out = vec.withColumn("cluster", F.lit(0))
     dominant = F.array_max(F.array(*[F.struct(F.col(f).alias("share"), F.lit(c).alias("name")) for f, c in zip(feats, cols)]))
     return out.select(
         "state_config_id",
