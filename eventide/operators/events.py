@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.columns import finite_number
 from eventide.operators.config import join_config
+from eventide.operators.readings import dedupe_clustered
 
 
 def state_readings(readings: DataFrame, groups: DataFrame) -> DataFrame:
@@ -25,6 +26,18 @@ def state_readings(readings: DataFrame, groups: DataFrame) -> DataFrame:
     return join_config(labelled, cfg, "id").select("group_id", "seq", "t", "v")
 
 
+def state_points(records: DataFrame, groups: DataFrame) -> DataFrame:
+    """State readings from good records (not de-duplicated) in one shuffle.
+
+    Records are routed to groups by a broadcast join, shuffled once by group,
+    de-duplicated on that partitioning; the event windows then reuse it.
+    Columns: ``group_id, seq, t, v``.
+    """
+    labelled = records.where(F.col("v").isNotNull())
+    routed = join_config(labelled, groups.select("group_id", F.col("tag_uuid").alias("id")), "id")
+    return dedupe_clustered(routed, ["group_id"]).select("group_id", "seq", "t", "v")
+
+
 def _by_group(group_col: str = "group_id"):
     return Window.partitionBy(group_col).orderBy("t", "seq")
 
@@ -64,9 +77,12 @@ def event_changelog(readings: DataFrame, groups: DataFrame) -> DataFrame:
     Applied in order as upserts on ``(state_config_id, ts_start)`` it yields
     :func:`detect_events`.
     """
-    w = _by_group()
-    sr = state_readings(readings, groups)
-    prev = sr.withColumn("_prev", F.lag(F.struct("v", "t")).over(w))
+    return changelog_from_states(state_readings(readings, groups))
+
+
+def changelog_from_states(states: DataFrame) -> DataFrame:
+    """:func:`event_changelog` from state readings ``(group_id, seq, t, v)``."""
+    prev = states.withColumn("_prev", F.lag(F.struct("v", "t")).over(_by_group()))
     opens = prev.select(
         F.col("group_id").alias("state_config_id"),
         F.col("v").alias("event_name"),

@@ -56,6 +56,29 @@ def usable_readings(measurements: DataFrame) -> DataFrame:
     )
 
 
+def good_records(measurements: DataFrame) -> DataFrame:
+    """Good-quality rows with a digit time, not yet de-duplicated: ``seq, id, v, t_text, t``."""
+    return (
+        good_quality(measurements)
+        .select("seq", "id", "v", F.col("t").alias("t_text"))
+        .where(digit_time("t_text").isNotNull())
+        .withColumn("t", digit_time("t_text"))
+    )
+
+
+def dedupe_clustered(records: DataFrame, cluster_by: list[str], carry: list[str] | None = None) -> DataFrame:
+    """De-duplicate readings by ``(id, t_text, v)`` (lowest ``seq``) inside a
+    partitioning by ``cluster_by`` that later windows reuse.
+
+    The records are hash-partitioned once by ``cluster_by``; the aggregation's
+    keys include those columns, so Spark plans it on that partitioning without
+    a second exchange, and windows partitioned by ``cluster_by`` follow without
+    one either. ``carry`` columns are functions of the keys and ride along.
+    """
+    keys = list(dict.fromkeys(cluster_by + (carry or []) + ["id", "t_text", "t", "v"]))
+    return records.repartition(*cluster_by).groupBy(*keys).agg(F.min("seq").alias("seq"))
+
+
 def numeric_readings(readings: DataFrame) -> DataFrame:
     """Readings whose value is a finite number, with ``x`` the value as a double."""
     return readings.withColumn("x", finite_number("v")).where(F.col("x").isNotNull())

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.columns import (
+    finite_number,
     MS_PER_DAY,
     MS_PER_HOUR,
     MS_PER_MINUTE,
@@ -22,7 +23,7 @@ from eventide.functions.columns import (
 )
 from eventide.operators.config import join_config
 from eventide.operators.periods import split_intervals
-from eventide.operators.readings import numeric_readings, readings_of_tags
+from eventide.operators.readings import dedupe_clustered, numeric_readings, readings_of_tags
 
 
 def value_tag_readings(readings: DataFrame, value_config: DataFrame) -> DataFrame:
@@ -31,6 +32,17 @@ def value_tag_readings(readings: DataFrame, value_config: DataFrame) -> DataFram
     return numeric_readings(tagged).select("id", "seq", "t", "x")
 
 
+def value_tag_signal(records: DataFrame, value_config: DataFrame) -> DataFrame:
+    """The same rows as :func:`value_tag_readings`, built from good records in one shuffle.
+
+    Records of configured value tags (a broadcast semi-join) are shuffled once
+    by tag and de-duplicated on that partitioning, which the per-tag windows
+    downstream reuse.
+    """
+    tagged = readings_of_tags(records, value_config).where(finite_number("v").isNotNull())
+    return dedupe_clustered(tagged, ["id"]).select("id", "seq", "t", finite_number("v").alias("x"))
+
+
 def _tag_order():
     return Window.partitionBy("id").orderBy("t", "seq")
 

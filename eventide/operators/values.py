@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.columns import event_key, finite_number
 from eventide.operators.config import join_config
+from eventide.operators.readings import dedupe_clustered
 
 BOUNDARY = 0
 VALUE = 1
@@ -66,6 +67,50 @@ def value_points(readings: DataFrame, boundaries: DataFrame, value_configs: Data
     return values.unionByName(edges)
 
 
+def timeline_targets(groups: DataFrame, value_configs: DataFrame) -> DataFrame:
+    """Where each tag's readings go: one row per (tag, value config, role).
+
+    A value tag feeds its config as values (``kind`` 1); a group's state tag
+    feeds every value config of the group as boundaries (``kind`` 0). The table
+    is config-sized and is broadcast to the reading scan.
+    """
+    cfg = value_configs.select("value_config_id", "group_id", "tag_uuid", "aggregation", "slot")
+    as_values = cfg.withColumn("kind", F.lit(VALUE))
+    as_edges = (
+        groups.select("group_id", F.col("tag_uuid").alias("_state_tag"))
+        .join(cfg.drop("tag_uuid"), "group_id")
+        .select("value_config_id", "group_id", F.col("_state_tag").alias("tag_uuid"), "aggregation", "slot", F.lit(BOUNDARY).alias("kind"))
+    )
+    return as_values.unionByName(as_edges)
+
+
+def timeline_points(records: DataFrame, targets: DataFrame) -> DataFrame:
+    """The timeline of every value config from one scan of good records.
+
+    ``records``: good-quality rows with digit times, not de-duplicated (see
+    ``readings.good_records``). Readings are routed to their configs by a
+    broadcast join with :func:`timeline_targets`, shuffled once by config,
+    de-duplicated on that partitioning, and returned in the layout of
+    :func:`value_points`.
+    """
+    routed = join_config(records, targets.withColumnRenamed("tag_uuid", "id"), "id")
+    usable = routed.where(
+        ((F.col("kind") == VALUE) & finite_number("v").isNotNull())
+        | ((F.col("kind") == BOUNDARY) & F.col("v").isNotNull())
+    )
+    deduped = dedupe_clustered(usable, ["value_config_id"], carry=["group_id", "aggregation", "slot", "kind"])
+    return deduped.select(
+        "value_config_id",
+        "group_id",
+        "aggregation",
+        "slot",
+        "t",
+        "seq",
+        "kind",
+        F.when(F.col("kind") == VALUE, finite_number("v")).alias("x"),
+    )
+
+
 def _timeline_window():
     return Window.partitionBy("value_config_id").orderBy("t", "seq", "kind")
 

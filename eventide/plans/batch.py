@@ -40,6 +40,11 @@ class History:
         """Usable readings: good quality, digit time, de-duplicated."""
         return readings.usable_readings(self.tables.measurements)
 
+    @cached_property
+    def records(self) -> DataFrame:
+        """Good-quality records with digit times, before de-duplication."""
+        return readings.good_records(self.tables.measurements)
+
     @cached_property
     def groups(self) -> DataFrame:
         return config.discrete_groups(self.tables.state_config)
@@ -49,19 +54,22 @@ class History:
         return config.valid_value_configs(self.tables.value_config, self.groups)
 
     @cached_property
-    def events(self) -> DataFrame:
-        return events.detect_events(self.readings, self.groups)
+    def boundaries(self) -> DataFrame:
+        """State readings of discrete groups (one shuffle by group)."""
+        return events.state_points(self.records, self.groups)
 
     @cached_property
-    def boundaries(self) -> DataFrame:
-        return events.state_readings(self.readings, self.groups)
+    def events(self) -> DataFrame:
+        return events.events_from_starts(self.boundaries.withColumnRenamed("v", "name"))
 
     @cached_property
     def signal(self) -> DataFrame:
-        return signals.value_tag_readings(self.readings, self.tables.value_config)
+        return signals.value_tag_signal(self.records, self.tables.value_config)
 
     def value_rows(self, close: str = values.CLOSE_ALL, detail: bool = False) -> DataFrame:
-        return values.event_value_results(self.readings, self.boundaries, self.value_configs, close, detail)
+        points = values.timeline_points(self.records, values.timeline_targets(self.groups, self.value_configs))
+        rows = values.running_results(values.value_segments(points, close))
+        return rows if detail else rows.select(*values.VALUES_COLUMNS)
 
     @cached_property
     def final_aggregates(self) -> DataFrame:
@@ -83,7 +91,7 @@ def detect_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def event_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Open and close rows a live job emits, one pair per state reading."""
     h = History(spark, tables_dir)
-    return events.event_changelog(h.readings, h.groups)
+    return events.changelog_from_states(h.boundaries)
 
 
 def event_value_results(spark: SparkSession, tables_dir: str) -> DataFrame:
