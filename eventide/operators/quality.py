@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.columns import MS_PER_HOUR, digit_time, finite_number, ms_to_timestamp, timestamp_to_ms
+from eventide.functions.columns import MS_PER_HOUR, digit_time, finite_number, ms_to_date, ms_to_timestamp, timestamp_to_ms
 from eventide.operators.config import configured_tags, join_config
 from eventide.operators.readings import distinct_records
 from eventide.sources.payloads import decode_payloads, payload_shape
@@ -181,7 +181,8 @@ def reading_rate_per_hour(measurements: DataFrame, start: int, end: int) -> Data
 
 def payload_shape_report(payloads: DataFrame) -> DataFrame:
     decoded = decode_payloads(distinct_records(payloads))
-    return decoded.groupBy(F.to_date("arrival").alias("day"), payload_shape(decoded).alias("shape")).agg(
+    day = ms_to_date(timestamp_to_ms("arrival"))
+    return decoded.groupBy(day.alias("day"), payload_shape(decoded).alias("shape")).agg(
         F.count(F.lit(1)).alias("records")
     )
 
