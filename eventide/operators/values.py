@@ -84,31 +84,33 @@ def timeline_targets(groups: DataFrame, value_configs: DataFrame) -> DataFrame:
     return as_values.unionByName(as_edges)
 
 
-def timeline_points(records: DataFrame, targets: DataFrame) -> DataFrame:
-    """The timeline of every value config from one scan of good records.
+def routed_points(records: DataFrame, targets: DataFrame) -> DataFrame:
+    """Good records routed to the configs they feed (a broadcast join with
+    :func:`timeline_targets`), before de-duplication.
 
-    ``records``: good-quality rows with digit times, not de-duplicated (see
-    ``readings.good_records``). Readings are routed to their configs by a
-    broadcast join with :func:`timeline_targets`, shuffled once by config,
-    de-duplicated on that partitioning, and returned in the layout of
-    :func:`value_points`.
+    Columns: ``value_config_id, group_id, aggregation, slot, kind, seq, id, t_text, t, v``.
     """
     routed = join_config(records, targets.withColumnRenamed("tag_uuid", "id"), "id")
-    usable = routed.where(
+    return routed.where(
         ((F.col("kind") == VALUE) & finite_number("v").isNotNull())
         | ((F.col("kind") == BOUNDARY) & F.col("v").isNotNull())
     )
-    deduped = dedupe_clustered(usable, ["value_config_id"], carry=["group_id", "aggregation", "slot", "kind"])
-    return deduped.select(
-        "value_config_id",
-        "group_id",
-        "aggregation",
-        "slot",
-        "t",
-        "seq",
-        "kind",
-        F.when(F.col("kind") == VALUE, finite_number("v")).alias("x"),
-    )
+
+
+POINT_COLUMNS = ["value_config_id", "group_id", "aggregation", "slot", "t", "seq", "kind", "x"]
+
+
+def dedupe_points(routed: DataFrame, cluster_by: list[str]) -> DataFrame:
+    """One point per (config, reading): routed records shuffled once by
+    ``cluster_by`` and de-duplicated on that partitioning."""
+    deduped = dedupe_clustered(routed, cluster_by, carry=["group_id", "aggregation", "slot", "kind"])
+    return deduped.withColumn("x", F.when(F.col("kind") == VALUE, finite_number("v")))
+
+
+def timeline_points(records: DataFrame, targets: DataFrame) -> DataFrame:
+    """The timeline of every value config from one scan of good records,
+    shuffled once by config (the layout of :func:`value_points`)."""
+    return dedupe_points(routed_points(records, targets), ["value_config_id"]).select(*POINT_COLUMNS)
 
 
 def _timeline_window():

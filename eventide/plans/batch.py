@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.functions.columns import MS_PER_DAY, MS_PER_HOUR
-from eventide.operators import approx, config, events, integrity, models, periods, quality, readings, signals, values
+from eventide.operators import approx, config, events, integrity, models, periods, quality, readings, signals, timeline, values
 from eventide.sources.tables import Tables
 
 # The reporting period of the stored history: 2026-03-01T00:00Z to 2026-03-11T00:00Z.
@@ -31,9 +31,11 @@ BACKFILL_DAY = (1_772_668_800_000, 1_772_755_200_000)
 class History:
     """Inputs and shared intermediate results of the batch jobs over one folder."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, split_rows: int = timeline.TARGET_ROWS):
         self.spark = spark
         self.tables = Tables(spark, tables_dir)
+        # Timelines with more points than this are split into time buckets.
+        self.split_rows = split_rows
 
     @cached_property
     def readings(self) -> DataFrame:
@@ -67,8 +69,8 @@ class History:
         return signals.value_tag_signal(self.records, self.tables.value_config)
 
     def value_rows(self, close: str = values.CLOSE_ALL, detail: bool = False) -> DataFrame:
-        points = values.timeline_points(self.records, values.timeline_targets(self.groups, self.value_configs))
-        rows = values.running_results(values.value_segments(points, close))
+        routed = values.routed_points(self.records, values.timeline_targets(self.groups, self.value_configs))
+        rows = timeline.bucketed_value_rows(routed, close_all=close == values.CLOSE_ALL, target_rows=self.split_rows)
         return rows if detail else rows.select(*values.VALUES_COLUMNS)
 
     @cached_property

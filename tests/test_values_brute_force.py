@@ -42,3 +42,13 @@ def test_backfill_equals_full_rows_of_the_window(spark, fleet_dir):
     problem = diff(_rows(part), _rows(full))
     assert not problem, problem
     assert part.count() > 0
+
+
+@pytest.mark.parametrize("split_rows", [3, 17, 60])
+@pytest.mark.parametrize("close", ["all", "first"])
+def test_time_buckets_give_the_same_rows(spark, fleet_dir, split_rows, close):
+    """Tiny bucket targets split every config into many time buckets."""
+    folder, tables = fleet_dir
+    rows = batch.History(spark, folder, split_rows=split_rows).value_rows(close=close)
+    problem = diff(_rows(rows), value_rows(tables, close))
+    assert not problem, problem
