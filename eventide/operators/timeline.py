@@ -44,32 +44,45 @@ TARGET_ROWS = 4_000_000
 MIN_WIDTH_MS = 1_000
 
 
-def bucket_widths(points: DataFrame, target_rows: int = TARGET_ROWS) -> DataFrame:
-    """``(value_config_id, bucket_ms)`` for configs with more than ``target_rows`` points."""
-    stats = points.groupBy("value_config_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("t").alias("_lo"), F.max("t").alias("_hi")
+def tag_volume(records: DataFrame) -> DataFrame:
+    """Rows and time span per tag id: ``(id, n, lo, hi)``; reads only ``id`` and ``t``."""
+    return records.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.min("t").alias("lo"), F.max("t").alias("hi"))
+
+
+def bucket_widths(volume: DataFrame, targets: DataFrame, target_rows: int = TARGET_ROWS) -> DataFrame:
+    """``(value_config_id, bucket_ms)`` for configs fed more than ``target_rows`` rows.
+
+    ``volume`` is :func:`tag_volume`; ``targets`` routes tags to configs
+    (``values.timeline_targets``). A config's volume is the sum over the tags
+    that feed it (its value tag and its group's state tag).
+    """
+    per_config = (
+        targets.select("tag_uuid", "value_config_id")
+        .join(volume.withColumnRenamed("id", "tag_uuid"), "tag_uuid")
+        .groupBy("value_config_id")
+        .agg(F.sum("n").alias("_n"), F.min("lo").alias("_lo"), F.max("hi").alias("_hi"))
     )
     raw = (F.col("_hi") - F.col("_lo") + 1) * F.lit(target_rows) / F.col("_n")
     # Round the width up to a power of two (in ms) so buckets align across runs.
     width = F.pow(F.lit(2.0), F.ceil(F.log2(F.greatest(raw, F.lit(float(MIN_WIDTH_MS)))))).cast("bigint")
-    return stats.where(F.col("_n") > target_rows).select("value_config_id", width.alias("bucket_ms"))
+    return per_config.where(F.col("_n") > target_rows).select("value_config_id", width.alias("bucket_ms"))
 
 
 def _sum_if(cond: Column, value: Column) -> Column:
     return F.sum(F.when(cond, value))
 
 
-def bucketed_value_rows(routed: DataFrame, close_all: bool = True, target_rows: int = TARGET_ROWS) -> DataFrame:
+def bucketed_value_rows(routed: DataFrame, widths: DataFrame, close_all: bool = True) -> DataFrame:
     """Values rows of routed, not yet de-duplicated points (see
     ``values.routed_points``), computed per time bucket with carried-in state.
 
-    ``close_all`` false means only slot-0 configs close and restart at
-    boundaries (the others still take the latest boundary as their event).
-    Returns the detailed rows of ``values.running_results``.
+    ``widths`` comes from :func:`bucket_widths`. ``close_all`` false means only
+    slot-0 configs close and restart at boundaries (the others still take the
+    latest boundary as their event). Returns the detailed rows of
+    ``values.running_results``.
     """
     from eventide.operators.values import dedupe_points
 
-    widths = bucket_widths(routed, target_rows)
     bucket = F.when(F.col("bucket_ms").isNull(), F.lit(0)).otherwise(F.floor(F.col("t") / F.col("bucket_ms")))
     with_bucket = (
         routed.join(F.broadcast(widths), "value_config_id", "left")
@@ -83,15 +96,28 @@ def bucketed_value_rows(routed: DataFrame, close_all: bool = True, target_rows:
     active = (F.col("kind") == VALUE) | closes
     w = Window.partitionBy("value_config_id", "b").orderBy("t", "seq", "kind")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    after = w.rowsBetween(1, Window.unboundedFollowing)
-    local = (
-        pts.withColumn("_active", active)
-        .withColumn("_closes", closes)
-        .withColumn("l_es", F.max(F.when(is_edge, F.col("t"))).over(before))
-        .withColumn("l_prev_t", F.last(F.when(active, F.col("t")), ignorenulls=True).over(before))
-        .withColumn("l_held", F.last("x", ignorenulls=True).over(before))
-        .withColumn("l_epoch", F.coalesce(F.sum(closes.cast("int")).over(before), F.lit(0)))
-        .withColumn("_closes_after", F.coalesce(F.sum(closes.cast("int")).over(after), F.lit(0)))
+    whole = Window.partitionBy("value_config_id", "b")
+    l_epoch = F.coalesce(F.sum(closes.cast("int")).over(before), F.lit(0))
+    local = pts.select(
+        "value_config_id",
+        "b",
+        "group_id",
+        "aggregation",
+        "slot",
+        "t",
+        "seq",
+        "kind",
+        "x",
+        active.alias("_active"),
+        closes.alias("_closes"),
+        F.max(F.when(is_edge, F.col("t"))).over(before).alias("l_es"),
+        F.last(F.when(active, F.col("t")), ignorenulls=True).over(before).alias("l_prev_t"),
+        F.last("x", ignorenulls=True).over(before).alias("l_held"),
+        l_epoch.alias("l_epoch"),
+        # Closing boundaries after the row: bucket total minus those up to it. (A
+        # frame reaching to the partition's end is re-aggregated per row in Spark,
+        # quadratic in the bucket size; a whole-partition total is computed once.)
+        (F.sum(closes.cast("int")).over(whole) - l_epoch - closes.cast("int")).alias("_closes_after"),
     )
 
     # Per-bucket summary (same partitioning: no exchange).

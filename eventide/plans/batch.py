@@ -12,6 +12,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventide.functions.columns import MS_PER_DAY, MS_PER_HOUR
 from eventide.operators import approx, config, events, integrity, models, periods, quality, readings, signals, timeline, values
@@ -68,9 +69,26 @@ class History:
     def signal(self) -> DataFrame:
         return signals.value_tag_signal(self.records, self.tables.value_config)
 
+    @cached_property
+    def tag_volume(self) -> DataFrame:
+        """Rows and time span per tag, from the ``id`` and ``t`` columns only."""
+        return timeline.tag_volume(self.records.select("id", "t"))
+
     def value_rows(self, close: str = values.CLOSE_ALL, detail: bool = False) -> DataFrame:
-        routed = values.routed_points(self.records, values.timeline_targets(self.groups, self.value_configs))
-        rows = timeline.bucketed_value_rows(routed, close_all=close == values.CLOSE_ALL, target_rows=self.split_rows)
+        """Values rows; timelines of configs above ``split_rows`` points run in time buckets.
+
+        The width table is bounded by ``points / split_rows`` rows, so checking
+        it on the driver is cheap. When no config needs a split the plan is the
+        single-window one (one shuffle by config, no bucket summaries).
+        """
+        targets = values.timeline_targets(self.groups, self.value_configs)
+        widths = timeline.bucket_widths(self.tag_volume, targets, self.split_rows)
+        routed = values.routed_points(self.records, targets)
+        if widths.isEmpty():
+            points = values.dedupe_points(routed, ["value_config_id"]).select(*values.POINT_COLUMNS)
+            rows = values.running_results(values.value_segments(points, close))
+        else:
+            rows = timeline.bucketed_value_rows(routed, F.broadcast(widths), close_all=close == values.CLOSE_ALL)
         return rows if detail else rows.select(*values.VALUES_COLUMNS)
 
     @cached_property
