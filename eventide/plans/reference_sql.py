@@ -351,6 +351,217 @@ SELECT value_config_id, CASE WHEN max_t <= {_END} THEN x END AS held_value, held
 FROM per WHERE held_since IS NOT NULL
 """
 
+
+_CLIP = f"""
+clip AS (
+  SELECT state_config_id, event_name, ts_start, ts_end, greatest(ts_start, {_PERIOD}) AS lo,
+         least(coalesce(ts_end, {_END}), {_END}) AS hi FROM events
+)
+"""
+
+STATE_SHARE_PER_GROUP_SQL = f"""
+WITH {_USABLE}, {_CLIP},
+per AS (SELECT state_config_id, event_name, sum(hi - lo) AS duration_ms FROM clip WHERE hi > lo GROUP BY ALL)
+SELECT state_config_id, event_name, duration_ms,
+       duration_ms / sum(duration_ms) OVER (PARTITION BY state_config_id) AS share FROM per
+"""
+
+MEAN_TIME_BETWEEN_FAULTS_SQL = f"""
+WITH {_USABLE}, {_CLIP}
+SELECT state_config_id, sum(CASE WHEN event_name = 'Running' THEN hi - lo ELSE 0 END) AS running_ms,
+       count(*) FILTER (WHERE event_name = 'Fault' AND ts_start >= {_PERIOD} AND ts_start < {_END}) AS faults,
+       CASE WHEN count(*) FILTER (WHERE event_name = 'Fault' AND ts_start >= {_PERIOD} AND ts_start < {_END}) > 0
+            THEN sum(CASE WHEN event_name = 'Running' THEN hi - lo ELSE 0 END)
+                 / count(*) FILTER (WHERE event_name = 'Fault' AND ts_start >= {_PERIOD} AND ts_start < {_END})
+       END AS mtbf_ms
+FROM clip WHERE hi > lo GROUP BY state_config_id
+"""
+
+MACHINES_IN_STATE_PER_MINUTE_SQL = f"""
+WITH {_USABLE},
+minutes AS (SELECT {_PERIOD} + 60000 * i AS m FROM range(14400) r(i))
+SELECT make_timestamp(m * 1000) AS minute, event_name, count(*) AS machines
+FROM events JOIN minutes ON events.ts_start <= minutes.m AND (events.ts_end IS NULL OR minutes.m < events.ts_end)
+GROUP BY ALL
+"""
+
+DOWNTIME_PER_DAY_SQL = f"""
+WITH {_USABLE}, {_CLIP},
+machines AS (SELECT DISTINCT state_config_id FROM clip WHERE hi > lo),
+days AS (SELECT {_PERIOD} + 86400000 * i AS d FROM range(10) r(i)),
+down AS (
+  SELECT state_config_id, d, sum(least(hi, d + 86400000) - greatest(lo, d)) AS ms
+  FROM clip JOIN days ON days.d < clip.hi AND days.d + 86400000 > clip.lo
+  WHERE hi > lo AND event_name IN ('Stopped', 'Fault') GROUP BY ALL
+)
+SELECT m.state_config_id, CAST(make_timestamp(days.d * 1000) AS DATE) AS day, coalesce(down.ms, 0) AS downtime_ms
+FROM machines m CROSS JOIN days LEFT JOIN down ON down.state_config_id = m.state_config_id AND down.d = days.d
+"""
+
+EVENT_DURATION_HISTOGRAM_SQL = f"""
+WITH {_USABLE}
+SELECT event_name,
+       CASE WHEN ts_end - ts_start < 1000 THEN '<1s' WHEN ts_end - ts_start < 60000 THEN '1s-1m'
+            WHEN ts_end - ts_start < 600000 THEN '1m-10m' WHEN ts_end - ts_start < 3600000 THEN '10m-1h'
+            ELSE '>=1h' END AS bucket,
+       count(*) AS events
+FROM events WHERE ts_end IS NOT NULL AND ts_start >= {_PERIOD} AND ts_start < {_END} GROUP BY ALL
+"""
+
+FLEET_STATE_AT_INSTANT_SQL = f"""
+WITH {_USABLE}
+SELECT state_config_id, event_name, ts_start, 1772755200000 - ts_start AS age_ms FROM events
+WHERE ts_start <= 1772755200000 AND (ts_end IS NULL OR ts_end > 1772755200000)
+"""
+
+RESAMPLED_VALUES_PER_MINUTE_SQL = f"""
+WITH {_USABLE}, {_SIGNAL},
+minutes AS (SELECT {_PERIOD} + 60000 * i AS m FROM range(14400) r(i)),
+seg AS (SELECT id, t, x, coalesce(lead(t) OVER (PARTITION BY id ORDER BY t, seq), 9e18::BIGINT) AS nt FROM signal)
+SELECT id, make_timestamp(m * 1000) AS minute, x AS value, m - t AS age_ms
+FROM seg JOIN minutes ON minutes.m >= seg.t AND minutes.m < seg.nt
+"""
+
+VALUE_TRAILING_HOUR_MEAN_SQL = f"""
+WITH {_USABLE}, {_SIGNAL},
+seg AS (SELECT id, t, x, lead(t) OVER (PARTITION BY id ORDER BY t, seq) AS nt FROM signal),
+r AS (SELECT id, seq, t FROM signal),
+parts AS (
+  SELECT r.id, r.seq, r.t, least(seg.nt, r.t) - greatest(seg.t, r.t - 3600000) AS len, seg.x
+  FROM r JOIN seg ON seg.id = r.id AND seg.t < r.t AND seg.nt > r.t - 3600000
+)
+SELECT r.id, r.seq, r.t, coalesce(sum(len) FILTER (WHERE len > 0), 0) AS covered_ms,
+       sum(len * x) FILTER (WHERE len > 0) / nullif(sum(len) FILTER (WHERE len > 0), 0) AS tw_mean_1h
+FROM r LEFT JOIN parts p ON p.id = r.id AND p.seq = r.seq GROUP BY r.id, r.seq, r.t
+"""
+
+VALUE_MEAN_BY_STATE_SQL = f"""
+WITH {_USABLE}, {_SIGNAL},
+vcs AS (
+  SELECT id AS value_config_id, state_config_id AS group_id, tag_uuid FROM value_config
+  WHERE aggregation IN ('mean', 'min', 'max') AND state_config_id IN (SELECT group_id FROM grp)
+),
+seg AS (
+  SELECT id, x, t AS lo, coalesce(lead(t) OVER (PARTITION BY id ORDER BY t, seq), {_END}) AS hi FROM signal
+),
+ev AS (
+  SELECT state_config_id, event_name, greatest(ts_start, {_PERIOD}) AS lo,
+         least(coalesce(ts_end, {_END}), {_END}) AS hi FROM events
+),
+parts AS (
+  SELECT c.value_config_id, ev.event_name, seg.x,
+         least(seg.hi, ev.hi, {_END}) - greatest(seg.lo, ev.lo, {_PERIOD}) AS len
+  FROM vcs c JOIN seg ON seg.id = c.tag_uuid JOIN ev ON ev.state_config_id = c.group_id
+  WHERE seg.lo < ev.hi AND seg.hi > ev.lo
+)
+SELECT value_config_id, event_name, sum(len) AS covered_ms, sum(len * x) / sum(len) AS tw_mean
+FROM parts WHERE len > 0 GROUP BY ALL
+"""
+
+TAG_QUALITY_REPORT_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (seq) * FROM measurements),
+raw AS (SELECT id, count(*) AS rows, count(*) - count(DISTINCT seq) AS replayed FROM measurements GROUP BY id),
+per AS (
+  SELECT id,
+    count(*) FILTER (WHERE q IS NOT TRUE) AS bad_quality,
+    count(*) FILTER (WHERE t IS NULL OR NOT regexp_full_match(t, '[0-9]+')) AS bad_time,
+    count(*) FILTER (WHERE v IS NULL OR NOT regexp_full_match(trim(v), '{_NUMBER}')
+                     OR NOT isfinite(TRY_CAST(trim(v) AS DOUBLE))) AS non_numeric
+  FROM d GROUP BY id
+),
+rep AS (SELECT id, sum(c - 1) AS repeats FROM (SELECT id, t, v, count(*) AS c FROM d GROUP BY id, t, v) GROUP BY id)
+SELECT raw.id, raw.rows, raw.replayed, per.bad_quality, per.bad_time, per.non_numeric, rep.repeats
+FROM raw JOIN per ON raw.id IS NOT DISTINCT FROM per.id JOIN rep ON raw.id IS NOT DISTINCT FROM rep.id
+"""
+
+CONFIG_COVERAGE_SQL = """
+WITH gt AS (
+  SELECT id AS state_config_id, tag_uuid FROM state_config
+  UNION
+  SELECT v.state_config_id, v.tag_uuid FROM value_config v WHERE v.state_config_id IN (SELECT id FROM state_config)
+),
+rep AS (SELECT DISTINCT id FROM measurements WHERE q AND regexp_full_match(t, '[0-9]+'))
+SELECT gt.state_config_id, count(*) AS tags, count(rep.id) AS reporting, count(*) - count(rep.id) AS silent,
+       bool_or(rep.id IS NOT NULL AND gt.tag_uuid = s.tag_uuid) AS state_reporting
+FROM gt LEFT JOIN rep ON rep.id = gt.tag_uuid JOIN state_config s ON s.id = gt.state_config_id
+GROUP BY gt.state_config_id
+"""
+
+EVENT_MIN_MAX_SQL = f"""
+WITH {_USABLE}, {_VALUE_ROWS},
+fin AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY value_config_id, events_id ORDER BY last_updated DESC, reading_seq DESC) AS r
+    FROM vrows WHERE is_final AND events_id <> 'Unknown') WHERE r = 1
+)
+SELECT f.value_config_id, f.events_id, f.mn AS min_value, f.mx AS max_value, f.mean_value, f.value_count
+FROM fin f JOIN events e ON f.group_id = e.state_config_id AND f.es = e.ts_start WHERE e.ts_end IS NOT NULL
+"""
+
+NEXT_STATE_PREDICTION_SQL = f"""
+WITH {_USABLE},
+tr AS (
+  SELECT state_config_id, event_name AS from_name,
+         lead(event_name) OVER (PARTITION BY state_config_id ORDER BY ts_start) AS to_name FROM events
+),
+c AS (SELECT state_config_id, from_name, to_name, count(*) AS n FROM tr WHERE to_name IS NOT NULL GROUP BY ALL),
+r AS (
+  SELECT *, sum(n) OVER (PARTITION BY state_config_id, from_name) AS support,
+         row_number() OVER (PARTITION BY state_config_id, from_name ORDER BY n DESC, to_name) AS k FROM c
+)
+SELECT state_config_id, from_name, to_name AS next_name, n / support AS probability, support FROM r WHERE k = 1
+"""
+
+_DECODE = """
+pd AS (
+  SELECT *, CASE WHEN json_valid(data) THEN data END AS jd FROM (SELECT DISTINCT ON (seq) * FROM payloads)
+),
+po AS (SELECT *, CASE WHEN json_type(jd) = 'OBJECT' THEN jd END AS obj FROM pd),
+dec AS (
+  SELECT *,
+    coalesce(json_type(obj, '$.id') = 'VARCHAR'
+      AND (json_type(obj, '$.t') IN ('UBIGINT', 'BIGINT')
+           OR (json_type(obj, '$.t') = 'VARCHAR' AND regexp_full_match(json_extract_string(obj, '$.t'), '[0-9]+'))),
+      false) AS decodable,
+    json_type(obj, '$.q') AS q_type,
+    json_type(obj, '$.v') AS v_type
+  FROM po
+)
+"""
+
+PAYLOAD_SHAPE_REPORT_SQL = f"""
+WITH {_DECODE}
+SELECT CAST(arrival AT TIME ZONE 'UTC' AS DATE) AS day,
+  CASE WHEN NOT decodable THEN 'undecodable'
+       WHEN q_type IS NULL OR q_type = 'NULL' THEN 'quality_missing'
+       WHEN q_type <> 'BOOLEAN' THEN 'quality_not_boolean'
+       WHEN v_type IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN 'value_number'
+       WHEN v_type = 'VARCHAR' THEN 'value_text'
+       ELSE 'value_null' END AS shape,
+  count(*) AS records
+FROM dec GROUP BY ALL
+"""
+
+READING_REJECTS_SQL = f"""
+WITH {_DECODE},
+m AS (SELECT DISTINCT ON (seq) * FROM measurements),
+vt AS (SELECT DISTINCT tag_uuid FROM value_config),
+st AS (SELECT DISTINCT tag_uuid FROM state_config),
+r AS (
+  SELECT m.seq, m.v,
+    CASE WHEN m.t IS NULL OR NOT regexp_full_match(m.t, '[0-9]+') THEN 'bad_time'
+         WHEN m.q AND m.id IN (SELECT tag_uuid FROM vt)
+              AND (m.v IS NULL OR NOT regexp_full_match(trim(m.v), '{_NUMBER}')
+                   OR NOT isfinite(TRY_CAST(trim(m.v) AS DOUBLE))) THEN 'bad_value'
+         WHEN m.q AND m.id IN (SELECT tag_uuid FROM st) AND m.v IS NULL THEN 'null_label'
+    END AS reason
+  FROM m
+)
+SELECT 'payloads' AS source, seq, 'undecodable' AS reason, data AS raw FROM dec WHERE NOT decodable
+UNION ALL
+SELECT 'measurements', seq, reason, v FROM r WHERE reason IS NOT NULL
+"""
+
 ORACLES = {
     "detect_events": DETECT_EVENTS_SQL,
     "event_changelog": EVENT_CHANGELOG_SQL,
@@ -379,4 +590,19 @@ ORACLES = {
     "lateness_by_tag": LATENESS_BY_TAG_SQL,
     "clock_ahead_readings": CLOCK_AHEAD_READINGS_SQL,
     "reanchor_last_values": REANCHOR_LAST_VALUES_SQL,
+    "state_share_per_group": STATE_SHARE_PER_GROUP_SQL,
+    "mean_time_between_faults": MEAN_TIME_BETWEEN_FAULTS_SQL,
+    "machines_in_state_per_minute": MACHINES_IN_STATE_PER_MINUTE_SQL,
+    "downtime_per_day": DOWNTIME_PER_DAY_SQL,
+    "event_duration_histogram": EVENT_DURATION_HISTOGRAM_SQL,
+    "fleet_state_at_instant": FLEET_STATE_AT_INSTANT_SQL,
+    "resampled_values_per_minute": RESAMPLED_VALUES_PER_MINUTE_SQL,
+    "value_trailing_hour_mean": VALUE_TRAILING_HOUR_MEAN_SQL,
+    "value_mean_by_state": VALUE_MEAN_BY_STATE_SQL,
+    "tag_quality_report": TAG_QUALITY_REPORT_SQL,
+    "config_coverage": CONFIG_COVERAGE_SQL,
+    "event_min_max": EVENT_MIN_MAX_SQL,
+    "next_state_prediction": NEXT_STATE_PREDICTION_SQL,
+    "payload_shape_report": PAYLOAD_SHAPE_REPORT_SQL,
+    "reading_rejects": READING_REJECTS_SQL,
 }
