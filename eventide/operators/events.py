@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from eventide.functions.columns import finite_number
 from eventide.operators.config import join_config
 from eventide.operators.readings import dedupe_clustered
+from eventide.operators.timeline import neighbor_time
 
 
 def state_readings(readings: DataFrame, groups: DataFrame) -> DataFrame:
@@ -42,16 +43,15 @@ def _by_group(group_col: str = "group_id"):
     return Window.partitionBy(group_col).orderBy("t", "seq")
 
 
-def events_from_starts(starts: DataFrame) -> DataFrame:
+def events_from_starts(starts: DataFrame, widths: DataFrame | None = None) -> DataFrame:
     """Events from ordered event starts ``(group_id, seq, t, name)``.
 
     Each start ends at the next start with a larger ``t``; of starts sharing a
     ``t`` only the last (by ``seq``) remains; the last event is open.
+    ``widths`` (``group_id, bucket_ms``) splits hot groups into time buckets.
     """
-    w = _by_group()
-    nxt = F.lead("t").over(w)
     return (
-        starts.withColumn("_next_t", nxt)
+        neighbor_time(starts, "group_id", "_next_t", "next", widths)
         .where(F.col("_next_t").isNull() | (F.col("_next_t") != F.col("t")))
         .select(
             F.col("group_id").alias("state_config_id"),

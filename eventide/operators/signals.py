@@ -24,6 +24,7 @@ from eventide.functions.columns import (
 from eventide.operators.config import join_config
 from eventide.operators.periods import split_intervals
 from eventide.operators.readings import dedupe_clustered, numeric_readings, readings_of_tags
+from eventide.operators.timeline import neighbor_time
 
 
 def value_tag_readings(readings: DataFrame, value_config: DataFrame) -> DataFrame:
@@ -47,14 +48,18 @@ def _tag_order():
     return Window.partitionBy("id").orderBy("t", "seq")
 
 
-def step_segments(signal: DataFrame, end: int) -> DataFrame:
-    """Adds ``seg_end``: the next reading's time, or ``end`` after the last reading."""
-    return signal.withColumn("seg_end", F.coalesce(F.lead("t").over(_tag_order()), F.lit(end)))
+def step_segments(signal: DataFrame, end: int, widths: DataFrame | None = None) -> DataFrame:
+    """Adds ``seg_end``: the next reading's time, or ``end`` after the last reading.
+
+    ``widths`` (``id, bucket_ms``) splits hot tags into time buckets.
+    """
+    nxt = neighbor_time(signal, "id", "_next", "next", widths)
+    return nxt.withColumn("seg_end", F.coalesce(F.col("_next"), F.lit(end))).drop("_next")
 
 
-def hourly_time_weighted_mean(signal: DataFrame, start: int, end: int) -> DataFrame:
+def hourly_time_weighted_mean(signal: DataFrame, start: int, end: int, widths: DataFrame | None = None) -> DataFrame:
     """Per tag and UTC hour in ``[start, end)``: covered time and time-weighted mean."""
-    segs = step_segments(signal, end).select(
+    segs = step_segments(signal, end, widths).select(
         "id", "x", F.greatest(F.col("t"), F.lit(start)).alias("lo"), F.least(F.col("seg_end"), F.lit(end)).alias("hi")
     ).where(F.col("hi") > F.col("lo"))
     pieces = split_intervals(segs, MS_PER_HOUR)
@@ -102,10 +107,12 @@ def trailing_mean(signal: DataFrame, window_ms: int = MS_PER_HOUR) -> DataFrame:
     )
 
 
-def resample(signal: DataFrame, start: int, minutes: int, step_ms: int = MS_PER_MINUTE) -> DataFrame:
+def resample(
+    signal: DataFrame, start: int, minutes: int, step_ms: int = MS_PER_MINUTE, widths: DataFrame | None = None
+) -> DataFrame:
     """The held value and its age at every grid instant at or after a tag's first reading."""
     grid_end = start + step_ms * minutes
-    segs = step_segments(signal, grid_end)
+    segs = step_segments(signal, grid_end, widths)
     first_m = F.greatest(F.lit(start), F.col("t") + F.pmod(-F.col("t"), F.lit(step_ms)))
     last_m = F.least(F.lit(grid_end - step_ms), floor_to(F.col("seg_end") - 1, step_ms))
     return (
@@ -117,10 +124,10 @@ def resample(signal: DataFrame, start: int, minutes: int, step_ms: int = MS_PER_
     )
 
 
-def sample_durations(signal: DataFrame) -> DataFrame:
+def sample_durations(signal: DataFrame, widths: DataFrame | None = None) -> DataFrame:
     """Time since the tag's previous usable reading, for every reading but the first."""
-    prev_t = F.lag("t").over(_tag_order())
-    return signal.select("id", "seq", "t", (F.col("t") - prev_t).alias("dt_ms")).where(F.col("dt_ms").isNotNull())
+    prev = neighbor_time(signal, "id", "_prev", "prev", widths)
+    return prev.select("id", "seq", "t", (F.col("t") - F.col("_prev")).alias("dt_ms")).where(F.col("dt_ms").isNotNull())
 
 
 def daily_min_max(signal: DataFrame, start: int, end: int) -> DataFrame:

@@ -219,3 +219,44 @@ def bucketed_value_rows(routed: DataFrame, widths: DataFrame, close_all: bool =
         "group_id",
         "event_start",
     )
+
+
+def key_widths(volume: DataFrame, key: str, target_rows: int = TARGET_ROWS) -> DataFrame:
+    """``(key, bucket_ms)`` for keys with more than ``target_rows`` rows.
+
+    ``volume`` has ``key, n, lo, hi`` (see :func:`tag_volume`); at most
+    ``rows / target_rows`` keys qualify, so the result is small by construction.
+    """
+    raw = (F.col("hi") - F.col("lo") + 1) * F.lit(target_rows) / F.col("n")
+    width = F.pow(F.lit(2.0), F.ceil(F.log2(F.greatest(raw, F.lit(float(MIN_WIDTH_MS)))))).cast("bigint")
+    return volume.where(F.col("n") > target_rows).select(key, width.alias("bucket_ms"))
+
+
+def neighbor_time(
+    df: DataFrame, key: str, out: str, direction: str = "next", widths: DataFrame | None = None
+) -> DataFrame:
+    """Adds ``out``: the ``t`` of the next (or previous) row of the same ``key`` in
+    ``(t, seq)`` order.
+
+    Without ``widths`` this is one ``lead``/``lag`` window per key. With
+    ``widths`` (keys to split, see :func:`key_widths`) rows are windowed per
+    (key, time bucket); the row at a bucket's edge takes its neighbor from a
+    small per-bucket table of first and last times, so a hot key is spread over
+    many tasks.
+    """
+    step = F.lead if direction == "next" else F.lag
+    if widths is None:
+        return df.withColumn(out, step("t").over(Window.partitionBy(key).orderBy("t", "seq")))
+    bucket = F.when(F.col("bucket_ms").isNull(), F.lit(0)).otherwise(F.floor(F.col("t") / F.col("bucket_ms")))
+    with_b = (
+        df.join(F.broadcast(widths), key, "left")
+        .withColumn("_b", bucket.cast("bigint"))
+        .drop("bucket_ms")
+        .repartition(key, "_b")
+    )
+    local = with_b.withColumn(out, step("t").over(Window.partitionBy(key, "_b").orderBy("t", "seq")))
+    wb = Window.partitionBy(key).orderBy("_b")
+    edges = with_b.groupBy(key, "_b").agg(F.min("t").alias("_first"), F.max("t").alias("_last"))
+    edge = F.lead("_first").over(wb) if direction == "next" else F.lag("_last").over(wb)
+    edges = edges.select(key, "_b", edge.alias("_edge"))
+    return local.join(edges, [key, "_b"]).withColumn(out, F.coalesce(F.col(out), F.col("_edge"))).drop("_b", "_edge")

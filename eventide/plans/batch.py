@@ -63,7 +63,22 @@ class History:
 
     @cached_property
     def events(self) -> DataFrame:
-        return events.events_from_starts(self.boundaries.withColumnRenamed("v", "name"))
+        return events.events_from_starts(self.boundaries.withColumnRenamed("v", "name"), self.group_widths)
+
+    def _checked(self, widths: DataFrame) -> DataFrame | None:
+        """``widths`` when any key needs splitting (a small table by construction), else None."""
+        return None if widths.isEmpty() else F.broadcast(widths)
+
+    @cached_property
+    def tag_widths(self) -> DataFrame | None:
+        """Time-bucket widths of tags with more than ``split_rows`` readings."""
+        return self._checked(timeline.key_widths(self.tag_volume, "id", self.split_rows))
+
+    @cached_property
+    def group_widths(self) -> DataFrame | None:
+        """Time-bucket widths of groups whose state tag sends more than ``split_rows`` readings."""
+        volume = self.groups.join(self.tag_volume.withColumnRenamed("id", "tag_uuid"), "tag_uuid").drop("tag_uuid")
+        return self._checked(timeline.key_widths(volume, "group_id", self.split_rows))
 
     @cached_property
     def signal(self) -> DataFrame:
@@ -84,7 +99,7 @@ class History:
         targets = values.timeline_targets(self.groups, self.value_configs)
         widths = timeline.bucket_widths(self.tag_volume, targets, self.split_rows)
         routed = values.routed_points(self.records, targets)
-        if widths.isEmpty():
+        if self._checked(widths) is None:
             points = values.dedupe_points(routed, ["value_config_id"]).select(*values.POINT_COLUMNS)
             rows = values.running_results(values.value_segments(points, close))
         else:
@@ -103,9 +118,9 @@ class History:
 # Core jobs ------------------------------------------------------------------
 
 
-def detect_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+def detect_events(spark: SparkSession, tables_dir: str, split_rows: int = timeline.TARGET_ROWS) -> DataFrame:
     """The events table of every discrete-state machine, rebuilt from stored readings."""
-    return History(spark, tables_dir).events
+    return History(spark, tables_dir, split_rows).events
 
 
 def event_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -203,11 +218,13 @@ def event_over_event_change(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return signals.sample_durations(History(spark, tables_dir).signal)
+    h = History(spark, tables_dir)
+    return signals.sample_durations(h.signal, h.tag_widths)
 
 
 def hourly_time_weighted_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return signals.hourly_time_weighted_mean(History(spark, tables_dir).signal, PERIOD_START, PERIOD_END)
+    h = History(spark, tables_dir)
+    return signals.hourly_time_weighted_mean(h.signal, PERIOD_START, PERIOD_END, h.tag_widths)
 
 
 def daily_min_max_per_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -225,7 +242,8 @@ def value_at_event_start(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resampled_values_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return signals.resample(History(spark, tables_dir).signal, PERIOD_START, PERIOD_MINUTES)
+    h = History(spark, tables_dir)
+    return signals.resample(h.signal, PERIOD_START, PERIOD_MINUTES, widths=h.tag_widths)
 
 
 def value_trailing_hour_mean(spark: SparkSession, tables_dir: str) -> DataFrame:

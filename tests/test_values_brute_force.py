@@ -52,3 +52,19 @@ def test_time_buckets_give_the_same_rows(spark, fleet_dir, split_rows, close):
     rows = batch.History(spark, folder, split_rows=split_rows).value_rows(close=close)
     problem = diff(_rows(rows), value_rows(tables, close))
     assert not problem, problem
+
+
+@pytest.mark.parametrize("split_rows", [2, 9])
+def test_time_buckets_keep_events_and_signals(spark, fleet_dir, split_rows):
+    """Events and per-tag step segments are the same with hot keys split into buckets."""
+    folder, _ = fleet_dir
+    whole, split = batch.History(spark, folder), batch.History(spark, folder, split_rows=split_rows)
+    assert split.tag_widths is not None and split.group_widths is not None
+    assert not diff(_rows(split.events), _rows(whole.events))
+    from eventide.operators import signals
+
+    for h_a, h_b in [(whole, split)]:
+        a = signals.hourly_time_weighted_mean(h_a.signal, 1_772_323_200_000, 1_772_323_300_000, h_a.tag_widths)
+        b = signals.hourly_time_weighted_mean(h_b.signal, 1_772_323_200_000, 1_772_323_300_000, h_b.tag_widths)
+        assert not diff(_rows(a), _rows(b))
+        assert not diff(_rows(signals.sample_durations(h_a.signal)), _rows(signals.sample_durations(h_b.signal, h_b.tag_widths)))
