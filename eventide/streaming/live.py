@@ -271,9 +271,7 @@ class LiveJob:
         if not needs_history:
             return
         landed = t.readings.batches(self.spark).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        usable = readings.dedupe_readings(
-            landed.where(F.col("q") & F.col("t").isNotNull()).select("seq", "id", "v", "t")
-        )
+        good_landed = landed.where(F.col("q") & F.col("t").isNotNull()).select("seq", "id", "v", "t")
         good_fresh = fresh.where(F.col("q") & F.col("t").isNotNull())
 
         if out & {"events", "values", "board", "alerts", "state_hours"}:
@@ -285,7 +283,8 @@ class LiveJob:
             )
             groups = self.groups.join(touched.select("group_id"), "group_id", "left_semi")
             tags = self.group_tags.join(touched.select("group_id"), "group_id", "left_semi").select("tag_uuid")
-            group_usable = readings.readings_of_tags(usable, tags)
+            # History of the touched groups' tags only, de-duplicated after that cut.
+            group_usable = readings.dedupe_readings(readings.readings_of_tags(good_landed, tags))
             new_events = events.detect_events(group_usable, groups).persist()
             if "events" in out:
                 t.events.write_batch(new_events, batch_id)
@@ -317,11 +316,14 @@ class LiveJob:
             touched.unpersist()
 
         if "hourly" in out:
-            self._hourly(usable, good_fresh, batch_id)
+            self._hourly(good_landed, good_fresh, batch_id)
 
-    def _hourly(self, usable: DataFrame, good_fresh: DataFrame, batch_id: int) -> None:
+    def _hourly(self, good_landed: DataFrame, good_fresh: DataFrame, batch_id: int) -> None:
         """Recompute hourly means of touched value tags from the hour the first new reading changes."""
         s = self.s
+        touched_tags = good_fresh.select(F.col("id").alias("tag_uuid")).distinct()
+        tags = self.value_tags.join(touched_tags, "tag_uuid", "left_semi")
+        usable = readings.dedupe_readings(readings.readings_of_tags(good_landed, tags))
         signal = signals.value_tag_readings(usable, self.value_tags)
         first_new = (
             signals.value_tag_readings(good_fresh.select("seq", "id", "v", "t"), self.value_tags)
