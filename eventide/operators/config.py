@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 DISCRETE = "discrete"
 THRESHOLDS = "thresholds"
-AGGREGATIONS = ("mean", "min", "max")
+AGGREGATIONS = ("mean", "min", "max")  # the names eventide.operators.values.AGGREGATES implements
 
 # Largest configuration side (rows) that is broadcast to every task. Beyond it
 # the join is a regular shuffle join.

@@ -81,7 +81,7 @@ def bucketed_value_rows(routed: DataFrame, widths: DataFrame, close_all: bool =
     latest boundary as their event). Returns the detailed rows of
     ``values.running_results``.
     """
-    from eventide.operators.values import dedupe_points
+    from eventide.operators.values import configured_result, dedupe_points
 
     bucket = F.when(F.col("bucket_ms").isNull(), F.lit(0)).otherwise(F.floor(F.col("t") / F.col("bucket_ms")))
     with_bucket = (
@@ -204,7 +204,7 @@ def bucketed_value_rows(routed: DataFrame, widths: DataFrame, close_all: bool =
     mn = F.least(F.min("held").over(wl), F.when(first_epoch, F.col("carry_min")))
     mx = F.greatest(F.max("held").over(wl), F.when(first_epoch, F.col("carry_max")))
     mean = F.try_divide(s, d.cast("double"))
-    result = F.when(F.col("aggregation") == "min", mn).when(F.col("aggregation") == "max", mx).otherwise(mean)
+    result = configured_result(F.col("aggregation"), s, d, mn, mx)
     return rows.select(
         "value_config_id",
         event_key("group_id", "event_start").alias("events_id"),

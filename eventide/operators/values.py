@@ -23,7 +23,7 @@ whose partitioning (config, epoch) the first already satisfies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.columns import event_key, finite_number
@@ -142,6 +142,32 @@ def value_segments(points: DataFrame, close: str = CLOSE_ALL) -> DataFrame:
     )
 
 
+def _mean(weighted: Column, duration: Column, low: Column, high: Column) -> Column:
+    return F.try_divide(weighted, duration.cast("double"))
+
+
+def _min(weighted: Column, duration: Column, low: Column, high: Column) -> Column:
+    return low
+
+
+def _max(weighted: Column, duration: Column, low: Column, high: Column) -> Column:
+    return high
+
+
+# Aggregations a value config can name, each a builder over the running
+# held-value statistics of its epoch: sum(held * dt), sum(dt), min, max.
+AGGREGATES = {"mean": _mean, "min": _min, "max": _max}
+
+
+def configured_result(method: Column, weighted: Column, duration: Column, low: Column, high: Column) -> Column:
+    """The result of the aggregation ``method`` names, as one ``CASE`` over :data:`AGGREGATES`."""
+    out = None
+    for name, build in AGGREGATES.items():
+        branch = build(weighted, duration, low, high)
+        out = F.when(method == name, branch) if out is None else out.when(method == name, branch)
+    return out
+
+
 def running_results(segments: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Running aggregates per (config, epoch) at every point: the values rows."""
     w = (
@@ -151,12 +177,8 @@ def running_results(segments: DataFrame, keep: list[str] | None = None) -> DataF
     )
     weighted = F.sum(F.col("held") * F.col("dt")).over(w)
     duration = F.sum("dt").over(w)
-    mean = F.try_divide(weighted, duration.cast("double"))
-    result = (
-        F.when(F.col("aggregation") == "min", F.min("held").over(w))
-        .when(F.col("aggregation") == "max", F.max("held").over(w))
-        .otherwise(mean)
-    )
+    mean = _mean(weighted, duration, None, None)
+    result = configured_result(F.col("aggregation"), weighted, duration, F.min("held").over(w), F.max("held").over(w))
     return segments.select(
         "value_config_id",
         event_key("group_id", "event_start").alias("events_id"),

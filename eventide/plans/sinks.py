@@ -73,20 +73,34 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict
 
 
 def upsert_events_jdbc(
-    spark: SparkSession, new_events: DataFrame, url: str, table: str, properties: dict | None = None
+    spark: SparkSession,
+    new_events: DataFrame,
+    url: str,
+    table: str,
+    properties: dict | None = None,
+    batch_size: int = 1000,
+    retries: int = 3,
 ) -> None:
     """Upsert events into a JDBC table keyed on ``(state_config_id, ts_start)``.
 
     The merge is computed by Spark (stored rows whose key has no new event,
     plus all new events) and written back with ``truncate``, which keeps the
     target's definition; rerunning with the same events leaves the same rows.
-    The merged rows are materialized before the target is truncated.
+    The merged rows are materialized before the target is truncated, so a
+    failed write is retried (up to ``retries`` times) from the same rows;
+    ``batch_size`` rows go per JDBC round trip.
     """
-    props = properties or {}
+    props = {"batchsize": str(batch_size), **(properties or {})}
     stored = read_jdbc_table(spark, url, table, props).select(
         F.monotonically_increasing_id().alias("id"), "state_config_id", "event_name", "ts_start", "ts_end"
     )
     checkpoint_root(spark)
     # Written to the shared checkpoint folder, so truncating the source cannot lose it.
     merged = events_ops.merge_events(stored, new_events).checkpoint(eager=True)
-    merged.write.mode("overwrite").option("truncate", "true").jdbc(url, table, properties=props)
+    for attempt in range(retries + 1):
+        try:
+            merged.write.mode("overwrite").option("truncate", "true").jdbc(url, table, properties=props)
+            return
+        except Exception:
+            if attempt == retries:
+                raise

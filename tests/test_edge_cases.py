@@ -105,3 +105,21 @@ def test_golden_time_weighted_mean(spark):
             (3, "A", "792", True, 1659085517436), (4, "A", "522", True, 1659085518466)]
     last = _values(spark, rows)[-1]
     assert last[2] == 341.9959805825243 and last[4] == 3
+
+
+def test_processed_rows_route_back_and_reject_unknown_categories(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+    from pyspark.sql import functions as F
+
+    from eventide.operators import outputs
+
+    rows = [(1, "A", "10", True, 1000), (2, "A", "20", True, 2000), (3, "S", "Idle", True, 3000)]
+    usable, groups, vcs = _setup(spark, rows)
+    changelog = events.event_changelog(usable, groups)
+    vrows = values.event_value_results(usable, events.state_readings(usable, groups), vcs, detail=True)
+    processed = outputs.processed_rows(changelog, vrows)
+    assert outputs.route_events(processed).count() == 1
+    assert sorted(r.value_result for r in outputs.route_values(processed).collect()) == ["10.0", "15.0"]
+    with pytest.raises(PySparkException):
+        processed.withColumn("category", outputs.checked_category(F.lit("other"))).collect()
