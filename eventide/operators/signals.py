@@ -24,7 +24,7 @@ from eventide.functions.columns import (
 from eventide.operators.config import join_config
 from eventide.operators.periods import split_intervals
 from eventide.operators.readings import dedupe_clustered, numeric_readings, readings_of_tags
-from eventide.operators.timeline import neighbor_time
+from eventide.operators.timeline import carry_last, neighbor_time
 
 
 def value_tag_readings(readings: DataFrame, value_config: DataFrame) -> DataFrame:
@@ -152,12 +152,15 @@ def _config_signal(signal: DataFrame, value_configs: DataFrame) -> DataFrame:
     return join_config(signal, cfg, "id").select("value_config_id", "group_id", "seq", "t", "x")
 
 
-def value_at_event_start(signal: DataFrame, events: DataFrame, value_configs: DataFrame) -> DataFrame:
+def value_at_event_start(
+    signal: DataFrame, events: DataFrame, value_configs: DataFrame, widths: DataFrame | None = None
+) -> DataFrame:
     """As-of join: each config's value at the start of each event of its group.
 
     Events become probe rows on the config's timeline, sorted after readings
     at the same time; the last reading before a probe is a running ``last``.
-    One shuffle by config, no join of readings against events.
+    One shuffle by config, no join of readings against events. ``widths``
+    (``value_config_id, bucket_ms``) splits hot configs into time buckets.
     """
     cfg = value_configs.select("value_config_id", "group_id")
     probes = join_config(
@@ -171,11 +174,9 @@ def value_at_event_start(signal: DataFrame, events: DataFrame, value_configs: Da
         F.lit(None).cast("double").alias("x"),
     )
     points = _config_signal(signal, value_configs).withColumn("kind", F.lit(0)).unionByName(probes)
-    w = Window.partitionBy("value_config_id").orderBy("t", "kind", "seq").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    last = F.last(F.when(F.col("kind") == 0, F.struct("x", "t")), ignorenulls=True).over(w)
-    return points.withColumn("_last", last).where(F.col("kind") == 1).select(
+    reading = F.when(F.col("kind") == 0, F.struct("x", "t"))
+    with_last = carry_last(points, "value_config_id", ["t", "kind", "seq"], reading, "_last", widths)
+    return with_last.where(F.col("kind") == 1).select(
         F.col("group_id").alias("state_config_id"),
         F.col("t").alias("ts_start"),
         "value_config_id",
@@ -184,11 +185,19 @@ def value_at_event_start(signal: DataFrame, events: DataFrame, value_configs: Da
     )
 
 
-def value_mean_by_state(signal: DataFrame, events: DataFrame, value_configs: DataFrame, start: int, end: int) -> DataFrame:
+def value_mean_by_state(
+    signal: DataFrame,
+    events: DataFrame,
+    value_configs: DataFrame,
+    start: int,
+    end: int,
+    widths: DataFrame | None = None,
+) -> DataFrame:
     """Time-weighted mean of each config's signal over the time its group spent in each state.
 
     Readings and event starts are merged into one timeline per config; each
     stretch between consecutive points holds the last value and the last state.
+    ``widths`` (``value_config_id, bucket_ms``) splits hot configs into time buckets.
     """
     cfg = value_configs.select("value_config_id", "group_id")
     starts = join_config(
@@ -204,13 +213,14 @@ def value_mean_by_state(signal: DataFrame, events: DataFrame, value_configs: Dat
     readings = _config_signal(signal, value_configs).select(
         "value_config_id", "t", F.lit(1).alias("kind"), "seq", "x", F.lit(None).cast("string").alias("event_name")
     )
-    w = Window.partitionBy("value_config_id").orderBy("t", "kind", "seq")
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    order = ["t", "kind", "seq"]
+    points = starts.unionByName(readings)
+    points = carry_last(points, "value_config_id", order, F.col("x"), "_x", widths)
+    points = carry_last(points, "value_config_id", order, F.col("event_name"), "_state", widths)
+    # The next point's time ends each stretch; ties in time give empty stretches.
+    points = neighbor_time(points, "value_config_id", "_next", "next", widths, order)
     stretches = (
-        starts.unionByName(readings)
-        .withColumn("_x", F.last("x", ignorenulls=True).over(upto))
-        .withColumn("_state", F.last("event_name", ignorenulls=True).over(upto))
-        .withColumn("_next", F.coalesce(F.lead("t").over(w), F.lit(end)))
+        points.withColumn("_next", F.coalesce(F.col("_next"), F.lit(end)))
         .select(
             "value_config_id",
             "_x",

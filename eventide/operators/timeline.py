@@ -233,10 +233,15 @@ def key_widths(volume: DataFrame, key: str, target_rows: int = TARGET_ROWS) -> D
 
 
 def neighbor_time(
-    df: DataFrame, key: str, out: str, direction: str = "next", widths: DataFrame | None = None
+    df: DataFrame,
+    key: str,
+    out: str,
+    direction: str = "next",
+    widths: DataFrame | None = None,
+    order: list[str] | None = None,
 ) -> DataFrame:
     """Adds ``out``: the ``t`` of the next (or previous) row of the same ``key`` in
-    ``(t, seq)`` order.
+    ``order`` (default ``(t, seq)``; it must start with ``t``).
 
     Without ``widths`` this is one ``lead``/``lag`` window per key. With
     ``widths`` (keys to split, see :func:`key_widths`) rows are windowed per
@@ -245,8 +250,9 @@ def neighbor_time(
     many tasks.
     """
     step = F.lead if direction == "next" else F.lag
+    order = order or ["t", "seq"]
     if widths is None:
-        return df.withColumn(out, step("t").over(Window.partitionBy(key).orderBy("t", "seq")))
+        return df.withColumn(out, step("t").over(Window.partitionBy(key).orderBy(*order)))
     bucket = F.when(F.col("bucket_ms").isNull(), F.lit(0)).otherwise(F.floor(F.col("t") / F.col("bucket_ms")))
     with_b = (
         df.join(F.broadcast(widths), key, "left")
@@ -254,9 +260,51 @@ def neighbor_time(
         .drop("bucket_ms")
         .repartition(key, "_b")
     )
-    local = with_b.withColumn(out, step("t").over(Window.partitionBy(key, "_b").orderBy("t", "seq")))
+    local = with_b.withColumn(out, step("t").over(Window.partitionBy(key, "_b").orderBy(*order)))
     wb = Window.partitionBy(key).orderBy("_b")
     edges = with_b.groupBy(key, "_b").agg(F.min("t").alias("_first"), F.max("t").alias("_last"))
     edge = F.lead("_first").over(wb) if direction == "next" else F.lag("_last").over(wb)
     edges = edges.select(key, "_b", edge.alias("_edge"))
     return local.join(edges, [key, "_b"]).withColumn(out, F.coalesce(F.col(out), F.col("_edge"))).drop("_b", "_edge")
+
+
+def carry_last(
+    df: DataFrame,
+    key: str,
+    order: list[str],
+    value: Column,
+    out: str,
+    widths: DataFrame | None = None,
+) -> DataFrame:
+    """Adds ``out``: the last non-null ``value`` of the same ``key`` at or before
+    each row in ``order`` (a running ``last`` that ignores nulls).
+
+    Without ``widths`` this is one window per key. With ``widths`` (``key,
+    bucket_ms``; rows bucketed by ``t``) each bucket runs its own window and a
+    row with nothing before it in its bucket takes the last value of the
+    nearest earlier bucket from a small per-bucket summary.
+    """
+    upto = Window.unboundedPreceding, Window.currentRow
+    if widths is None:
+        w = Window.partitionBy(key).orderBy(*order).rowsBetween(*upto)
+        return df.withColumn(out, F.last(value, ignorenulls=True).over(w))
+    bucket = F.when(F.col("bucket_ms").isNull(), F.lit(0)).otherwise(F.floor(F.col("t") / F.col("bucket_ms")))
+    with_b = (
+        df.withColumn("_v", value)
+        .join(F.broadcast(widths), key, "left")
+        .withColumn("_b", bucket.cast("bigint"))
+        .drop("bucket_ms")
+        .repartition(key, "_b")
+    )
+    w = Window.partitionBy(key, "_b").orderBy(*order).rowsBetween(*upto)
+    local = with_b.withColumn(out, F.last("_v", ignorenulls=True).over(w))
+    ordered = F.struct(*[F.col(c) for c in order], F.col("_v").alias("_v"))
+    # Every bucket (also those without a value) gets the last value before it.
+    summary = with_b.groupBy(key, "_b").agg(F.max(F.when(F.col("_v").isNotNull(), ordered)).alias("_s"))
+    prior = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    edges = summary.select(key, "_b", F.last(F.col("_s._v"), ignorenulls=True).over(prior).alias("_edge"))
+    return (
+        local.join(edges, [key, "_b"])
+        .withColumn(out, F.coalesce(F.col(out), F.col("_edge")))
+        .drop("_b", "_v", "_edge")
+    )

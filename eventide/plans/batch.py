@@ -74,6 +74,12 @@ class History:
         """Time-bucket widths of tags with more than ``split_rows`` readings."""
         return self._checked(timeline.key_widths(self.tag_volume, "id", self.split_rows))
 
+    @cached_property
+    def config_widths(self) -> DataFrame | None:
+        """Time-bucket widths of value configs whose tag sends more than ``split_rows`` readings."""
+        volume = self.value_configs.join(self.tag_volume.withColumnRenamed("id", "tag_uuid"), "tag_uuid")
+        return self._checked(timeline.key_widths(volume.drop("tag_uuid"), "value_config_id", self.split_rows))
+
     @cached_property
     def group_widths(self) -> DataFrame | None:
         """Time-bucket widths of groups whose state tag sends more than ``split_rows`` readings."""
@@ -231,14 +237,14 @@ def daily_min_max_per_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return signals.daily_min_max(History(spark, tables_dir).signal, PERIOD_START, PERIOD_END)
 
 
-def value_mean_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    h = History(spark, tables_dir)
-    return signals.value_mean_by_state(h.signal, h.events, h.value_configs, PERIOD_START, PERIOD_END)
+def value_mean_by_state(spark: SparkSession, tables_dir: str, split_rows: int = timeline.TARGET_ROWS) -> DataFrame:
+    h = History(spark, tables_dir, split_rows)
+    return signals.value_mean_by_state(h.signal, h.events, h.value_configs, PERIOD_START, PERIOD_END, h.config_widths)
 
 
-def value_at_event_start(spark: SparkSession, tables_dir: str) -> DataFrame:
-    h = History(spark, tables_dir)
-    return signals.value_at_event_start(h.signal, h.events, h.value_configs)
+def value_at_event_start(spark: SparkSession, tables_dir: str, split_rows: int = timeline.TARGET_ROWS) -> DataFrame:
+    h = History(spark, tables_dir, split_rows)
+    return signals.value_at_event_start(h.signal, h.events, h.value_configs, h.config_widths)
 
 
 def resampled_values_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -68,3 +68,14 @@ def test_time_buckets_keep_events_and_signals(spark, fleet_dir, split_rows):
         b = signals.hourly_time_weighted_mean(h_b.signal, 1_772_323_200_000, 1_772_323_300_000, h_b.tag_widths)
         assert not diff(_rows(a), _rows(b))
         assert not diff(_rows(signals.sample_durations(h_a.signal)), _rows(signals.sample_durations(h_b.signal, h_b.tag_widths)))
+
+
+@pytest.mark.parametrize("split_rows", [2, 9])
+@pytest.mark.parametrize("job", ["value_at_event_start", "value_mean_by_state"])
+def test_time_buckets_keep_as_of_lookups(spark, fleet_dir, split_rows, job):
+    folder, _ = fleet_dir
+    whole = getattr(batch, job)(spark, folder)
+    split = getattr(batch, job)(spark, folder, split_rows=split_rows)
+    assert batch.History(spark, folder, split_rows).config_widths is not None
+    problem = diff(_rows(split), _rows(whole))
+    assert not problem, problem
