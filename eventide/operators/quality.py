@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from eventide.functions.columns import MS_PER_HOUR, digit_time, finite_number, ms_to_date, ms_to_timestamp, timestamp_to_ms
 from eventide.operators.config import configured_tags, join_config
 from eventide.operators.readings import distinct_records
+from eventide.operators.timeline import neighbor_time
 from eventide.sources.payloads import decode_payloads, payload_shape
 
 
@@ -152,18 +153,30 @@ def stale_tags(measurements: DataFrame, state_config: DataFrame, value_config: D
     )
 
 
-def data_gaps(measurements: DataFrame, state_config: DataFrame, value_config: DataFrame, start: int, end: int, gap_ms: int = 600_000) -> DataFrame:
+def data_gaps(
+    measurements: DataFrame,
+    state_config: DataFrame,
+    value_config: DataFrame,
+    start: int,
+    end: int,
+    gap_ms: int = 600_000,
+    widths: DataFrame | None = None,
+) -> DataFrame:
+    """Gaps longer than ``gap_ms`` between consecutive distinct reading times of configured tags.
+
+    ``widths`` (``id, bucket_ms``) splits hot tags into time buckets.
+    """
     tags = configured_tags(state_config, value_config)
     times = (
         usable_time_records(measurements)
         .where((F.col("t_ms") >= start) & (F.col("t_ms") < end))
         .join(tags.withColumnRenamed("tag_uuid", "id"), "id", "left_semi")
-        .select(F.col("id").alias("tag_uuid"), "t_ms")
+        .select("id", F.col("t_ms").alias("t"))
         .distinct()
     )
-    nxt = F.lead("t_ms").over(Window.partitionBy("tag_uuid").orderBy("t_ms"))
+    nxt = neighbor_time(times, "id", "gap_end", "next", widths, order=["t"])
     return (
-        times.select("tag_uuid", F.col("t_ms").alias("gap_start"), nxt.alias("gap_end"))
+        nxt.select(F.col("id").alias("tag_uuid"), F.col("t").alias("gap_start"), "gap_end")
         .withColumn("gap_ms", F.col("gap_end") - F.col("gap_start"))
         .where(F.col("gap_ms") > gap_ms)
     )

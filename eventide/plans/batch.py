@@ -408,9 +408,12 @@ def stale_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.stale_tags(t.measurements, t.state_config, t.value_config, PERIOD_END)
 
 
-def data_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    return quality.data_gaps(t.measurements, t.state_config, t.value_config, PERIOD_START, PERIOD_END)
+def data_gaps(spark: SparkSession, tables_dir: str, split_rows: int = timeline.TARGET_ROWS) -> DataFrame:
+    h = History(spark, tables_dir, split_rows)
+    t = h.tables
+    return quality.data_gaps(
+        t.measurements, t.state_config, t.value_config, PERIOD_START, PERIOD_END, widths=h.tag_widths
+    )
 
 
 def reading_rate_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -79,3 +79,16 @@ def test_time_buckets_keep_as_of_lookups(spark, fleet_dir, split_rows, job):
     assert batch.History(spark, folder, split_rows).config_widths is not None
     problem = diff(_rows(split), _rows(whole))
     assert not problem, problem
+
+
+def test_time_buckets_keep_data_gaps(spark, fleet_dir):
+    folder, _ = fleet_dir
+    from eventide.operators import quality
+    from eventide.sources.tables import Tables
+
+    t = Tables(spark, folder)
+    whole = quality.data_gaps(t.measurements, t.state_config, t.value_config, 0, 2**62, gap_ms=500)
+    split = batch.History(spark, folder, split_rows=4)
+    got = quality.data_gaps(t.measurements, t.state_config, t.value_config, 0, 2**62, gap_ms=500, widths=split.tag_widths)
+    assert whole.count() > 0
+    assert not diff(_rows(got), _rows(whole))
