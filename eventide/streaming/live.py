@@ -354,10 +354,11 @@ class LiveJob:
         first = fresh.groupBy("id", "t", "v").agg(
             F.min_by(F.struct("seq", "q", "arrival"), F.col("seq")).alias("_r")
         ).select("_r.seq", "id", "v", "_r.q", "t", "_r.arrival")
-        lo = fresh.agg(F.min("arrival")).first()[0]
+        lo = fresh.agg(F.min(F.unix_millis("arrival"))).first()[0]
+        if lo is None:
+            return
         earlier = self.tables.dedup.batches(self.spark).where(
-            (F.col("batch_id") < batch_id)
-            & (F.col("arrival") >= F.lit(lo) - F.expr(f"INTERVAL {self.s.dedup_horizon_ms // 1000} SECONDS"))
+            (F.col("batch_id") < batch_id) & (F.unix_millis("arrival") >= F.lit(lo - self.s.dedup_horizon_ms))
         )
         seen = earlier.select(F.col("id").alias("_id"), F.col("t").alias("_t"), F.col("v").alias("_v"))
         cond = first["id"].eqNullSafe(seen["_id"]) & (first["t"] == seen["_t"]) & first["v"].eqNullSafe(seen["_v"])
