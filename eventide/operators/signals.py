@@ -76,21 +76,15 @@ def hourly_time_weighted_mean(signal: DataFrame, start: int, end: int, widths: D
     )
 
 
-def trailing_mean(signal: DataFrame, window_ms: int = MS_PER_HOUR) -> DataFrame:
-    """At every reading, the time-weighted mean of the signal over ``[t - window_ms, t)``.
-
-    ``I(t)`` is the signal's integral from the tag's first reading to ``t``, a
-    running sum. The integral at the window's left edge comes from the last
-    reading at or before it (a range frame over time), extended linearly by
-    its value. Two frames over one sort; no self-join.
-    """
-    w = _tag_order()
+def _trailing_in_partitions(rows: DataFrame, part: list[str], window_ms: int) -> DataFrame:
+    """The trailing mean of every row, computed within partitions ``part``."""
+    w = Window.partitionBy(*part).orderBy("t", "seq")
     held_dt = F.coalesce(F.lag("x").over(w) * (F.col("t") - F.lag("t").over(w)), F.lit(0.0))
-    with_integral = signal.withColumn(
+    with_integral = rows.withColumn(
         "_I", F.sum(held_dt).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ).withColumn("_first_t", F.min("t").over(Window.partitionBy("id")))
+    ).withColumn("_first_t", F.min("t").over(Window.partitionBy(*part)))
     left = F.max(F.struct("t", "seq", "_I", "x")).over(
-        Window.partitionBy("id").orderBy("t").rangeBetween(Window.unboundedPreceding, -window_ms)
+        Window.partitionBy(*part).orderBy("t").rangeBetween(Window.unboundedPreceding, -window_ms)
     )
     lo = F.col("t") - window_ms
     out = with_integral.withColumn("_k", left)
@@ -98,13 +92,66 @@ def trailing_mean(signal: DataFrame, window_ms: int = MS_PER_HOUR) -> DataFrame:
         F.col("_k._I") + F.col("_k.x") * (lo - F.col("_k.t"))
     )
     covered = F.greatest(F.col("t") - F.greatest(lo, F.col("_first_t")), F.lit(0))
-    return out.select(
+    return out.withColumn("covered_ms", covered.cast("bigint")).withColumn(
+        "tw_mean_1h", F.try_divide(F.col("_I") - integral_lo, covered.cast("double"))
+    )
+
+
+def trailing_mean(signal: DataFrame, window_ms: int = MS_PER_HOUR, widths: DataFrame | None = None) -> DataFrame:
+    """At every reading, the time-weighted mean of the signal over ``[t - window_ms, t)``.
+
+    ``I(t)`` is the signal's integral from the tag's first reading to ``t``, a
+    running sum. The integral at the window's left edge comes from the last
+    reading at or before it (a range frame over time), extended linearly by
+    its value. Two frames over one sort; no self-join.
+
+    With ``widths`` (``id, bucket_ms``) a hot tag is cut into buckets at least
+    ``window_ms`` wide. Each bucket's partition also receives, as context, the
+    previous bucket's readings within ``window_ms`` of the edge and the last
+    reading before those, which is all its look-back can reach; only the
+    bucket's own readings are reported.
+    """
+    cols = ["id", "seq", "t", "covered_ms", "tw_mean_1h"]
+    if widths is None:
+        return _trailing_in_partitions(signal, ["id"], window_ms).select(*cols)
+    min_width = 1 << max(0, (window_ms - 1).bit_length())
+    width = F.greatest(F.col("bucket_ms"), F.lit(min_width))
+    rows = signal.join(F.broadcast(widths), "id", "left").withColumn(
+        "_w", F.when(F.col("bucket_ms").isNull(), F.lit(None).cast("bigint")).otherwise(width)
+    ).drop("bucket_ms")
+    rows = rows.withColumn("_b", F.when(F.col("_w").isNull(), F.lit(0)).otherwise(F.floor(F.col("t") / F.col("_w"))).cast("bigint"))
+    own = rows.withColumn("_p", F.col("_b")).withColumn("_own", F.lit(True))
+    edge_of_next = (F.col("_b") + 1) * F.col("_w")
+    context = (
+        rows.where(F.col("_w").isNotNull() & (F.col("t") >= edge_of_next - window_ms))
+        .withColumn("_p", F.col("_b") + 1)
+        .withColumn("_own", F.lit(False))
+    )
+    # Last reading before the context of each partition, from per-bucket summaries.
+    reading = F.struct("t", "seq", "x")
+    summary = rows.where(F.col("_w").isNotNull()).groupBy("id", "_b", "_w").agg(
+        F.max(reading).alias("_last"),
+        F.max(F.when(F.col("t") < edge_of_next - window_ms, reading)).alias("_last_before_ctx"),
+    )
+    wb = Window.partitionBy("id").orderBy("_b")
+    before = F.last("_last", ignorenulls=True).over(wb.rowsBetween(Window.unboundedPreceding, -1))
+    carry_next = summary.select(
         "id",
-        "seq",
-        "t",
-        covered.cast("bigint").alias("covered_ms"),
-        F.try_divide(F.col("_I") - integral_lo, covered.cast("double")).alias("tw_mean_1h"),
+        (F.col("_b") + 1).alias("_p"),
+        F.coalesce(F.col("_last_before_ctx"), before).alias("_c"),
+    )
+    carry_gap = summary.select("id", "_b", "_last", F.lead("_b").over(wb).alias("_nb")).where(
+        F.col("_nb").isNull() | (F.col("_nb") > F.col("_b") + 1)
+    ).select("id", F.col("_nb").alias("_p"), F.col("_last").alias("_c")).where(F.col("_p").isNotNull())
+    carried = carry_next.unionByName(carry_gap).where(F.col("_c").isNotNull()).select(
+        "id", "_p", F.col("_c.t").alias("t"), F.col("_c.seq").alias("seq"), F.col("_c.x").alias("x"), F.lit(False).alias("_own")
+    )
+    parts = (
+        own.select("id", "_p", "t", "seq", "x", "_own")
+        .unionByName(context.select("id", "_p", "t", "seq", "x", "_own"))
+        .unionByName(carried)
     )
+    return _trailing_in_partitions(parts, ["id", "_p"], window_ms).where("_own").select(*cols)
 
 
 def resample(

@@ -252,8 +252,9 @@ def resampled_values_per_minute(spark: SparkSession, tables_dir: str) -> DataFra
     return signals.resample(h.signal, PERIOD_START, PERIOD_MINUTES, widths=h.tag_widths)
 
 
-def value_trailing_hour_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return signals.trailing_mean(History(spark, tables_dir).signal, MS_PER_HOUR)
+def value_trailing_hour_mean(spark: SparkSession, tables_dir: str, split_rows: int = timeline.TARGET_ROWS) -> DataFrame:
+    h = History(spark, tables_dir, split_rows)
+    return signals.trailing_mean(h.signal, MS_PER_HOUR, h.tag_widths)
 
 
 def approx_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -92,3 +92,15 @@ def test_time_buckets_keep_data_gaps(spark, fleet_dir):
     got = quality.data_gaps(t.measurements, t.state_config, t.value_config, 0, 2**62, gap_ms=500, widths=split.tag_widths)
     assert whole.count() > 0
     assert not diff(_rows(got), _rows(whole))
+
+
+@pytest.mark.parametrize("window_ms", [3_000, 7_000, 20_000])
+def test_time_buckets_keep_trailing_means(spark, fleet_dir, window_ms):
+    from eventide.operators import signals
+
+    folder, _ = fleet_dir
+    split = batch.History(spark, folder, split_rows=3)
+    whole = signals.trailing_mean(split.signal, window_ms)
+    got = signals.trailing_mean(split.signal, window_ms, split.tag_widths)
+    problem = diff(_rows(got), _rows(whole))
+    assert not problem, problem
