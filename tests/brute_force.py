@@ -6,6 +6,7 @@ would, keeping the samples of the open epoch in a list.
 
 from __future__ import annotations
 
+import json
 import math
 import re
 
@@ -46,15 +47,33 @@ def _aggregate(samples, method):
     return None if total == 0 else sum(x * d for x, d in zip(values, dts)) / total
 
 
-def value_rows(tables, close="all"):
+def _threshold_starts(rows, tag, config):
+    """Readings of a numeric state tag that start a band event."""
+    spec = json.loads(config)
+    bounds, labels = spec["bounds"], spec["labels"]
+    readings = sorted((t, seq, number(v)) for seq, i, v, t in rows if i == tag and number(v) is not None)
+    starts, previous = [], None
+    for t, seq, x in readings:
+        band = sum(1 for b in bounds if b <= x)
+        if band != previous:
+            starts.append((t, seq, labels[band]))
+        previous = band
+    return starts
+
+
+def value_rows(tables, close="all", method="discrete"):
     rows = usable(tables["measurements"])
     sc, vc = tables["state_config"], tables["value_config"]
-    groups = {g: tag for g, tag, m in zip(sc["id"], sc["tag_uuid"], sc["method"]) if m == "discrete"}
+    groups = {g: (tag, cfg) for g, tag, m, cfg in zip(sc["id"], sc["tag_uuid"], sc["method"], sc["config"]) if m == method}
     out = []
     for cid, gid, tag, agg, slot in zip(vc["id"], vc["state_config_id"], vc["tag_uuid"], vc["aggregation"], vc["slot"]):
         if gid not in groups or agg not in ("mean", "min", "max"):
             continue
-        points = [(t, seq, 0, None) for seq, i, v, t in rows if i == groups[gid] and v is not None]
+        state_tag, state_cfg = groups[gid]
+        if method == "discrete":
+            points = [(t, seq, 0, None) for seq, i, v, t in rows if i == state_tag and v is not None]
+        else:
+            points = [(t, seq, 0, None) for t, seq, _ in _threshold_starts(rows, state_tag, state_cfg)]
         points += [(t, seq, 1, number(v)) for seq, i, v, t in rows if i == tag and number(v) is not None]
         points.sort()
         closes = close == "all" or slot == 0

@@ -104,3 +104,12 @@ def test_time_buckets_keep_trailing_means(spark, fleet_dir, window_ms):
     got = signals.trailing_mean(split.signal, window_ms, split.tag_widths)
     problem = diff(_rows(got), _rows(whole))
     assert not problem, problem
+
+
+def test_threshold_value_rows_equal_row_walk(spark, fleet_dir):
+    folder, tables = fleet_dir
+    got = _rows(batch.threshold_event_value_results(spark, folder))
+    want = value_rows(tables, "all", method="thresholds")
+    assert want
+    problem = diff(got, want)
+    assert not problem, problem
