@@ -110,6 +110,14 @@ STATE_HOURS_SCHEMA = T.StructType(
         T.StructField("duration_ms", T.LongType()),
     ]
 )
+STATE_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("group_id", T.LongType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("t", T.LongType()),
+        T.StructField("v", T.StringType()),
+    ]
+)
 DEDUP_SCHEMA = T.StructType(
     [
         T.StructField("seq", T.LongType()),
@@ -168,6 +176,9 @@ class LiveTables:
             return os.path.join(sink_dir, name)
 
         self.readings = KeyedLog(p("readings"), READINGS_SCHEMA, ["seq"])
+        # Good-quality labelled readings of group state tags: a small share of all
+        # readings, enough to rebuild any group's events and boundaries.
+        self.state_log = KeyedLog(p("state_log"), STATE_LOG_SCHEMA, ["group_id", "seq"])
         self.rejects = KeyedLog(p("rejects"), REJECTS_SCHEMA, ["source", "seq"])
         self.events = KeyedLog(p("events"), EVENTS_SCHEMA, ["state_config_id", "ts_start"])
         self.values = KeyedLog(p("values"), VALUES_SCHEMA, ["value_config_id", "reading_seq"])
@@ -275,17 +286,23 @@ class LiveJob:
         good_fresh = fresh.where(F.col("q") & F.col("t").isNotNull())
 
         if out & {"events", "values", "board", "alerts", "state_hours"}:
+            fresh_states = events.state_readings(good_fresh.select("seq", "id", "v", "t"), self.groups)
+            t.state_log.write_batch(fresh_states, batch_id)
             touched = (
                 good_fresh.join(self.group_tags.withColumnRenamed("tag_uuid", "id"), "id")
                 .groupBy("group_id")
                 .agg(F.min("t").alias("start"))
                 .persist()
             )
-            groups = self.groups.join(touched.select("group_id"), "group_id", "left_semi")
-            tags = self.group_tags.join(touched.select("group_id"), "group_id", "left_semi").select("tag_uuid")
-            # History of the touched groups' tags only, de-duplicated after that cut.
-            group_usable = readings.dedupe_readings(readings.readings_of_tags(good_landed, tags))
-            new_events = events.detect_events(group_usable, groups).persist()
+            # Events and boundaries come from the state log, not from all readings.
+            states = (
+                t.state_log.batches(self.spark)
+                .where(F.col("batch_id") <= batch_id)
+                .join(touched.select("group_id"), "group_id", "left_semi")
+                .groupBy("group_id", "t", "v")
+                .agg(F.min("seq").alias("seq"))
+            ).persist()
+            new_events = events.events_from_starts(states.withColumnRenamed("v", "name")).persist()
             if "events" in out:
                 t.events.write_batch(new_events, batch_id)
             if "board" in out:
@@ -309,10 +326,12 @@ class LiveJob:
                     batch_id,
                 )
             if "values" in out:
-                boundaries = events.state_readings(group_usable, groups)
                 vcs = self.value_configs.join(touched.select("group_id"), "group_id", "left_semi")
-                t.values.write_batch(values.recompute_from(group_usable, boundaries, vcs, touched), batch_id)
+                # History of the touched configs' value tags only, de-duplicated after that cut.
+                value_usable = readings.dedupe_readings(readings.readings_of_tags(good_landed, vcs))
+                t.values.write_batch(values.recompute_from(value_usable, states, vcs, touched), batch_id)
             new_events.unpersist()
+            states.unpersist()
             touched.unpersist()
 
         if "hourly" in out:
