@@ -34,11 +34,28 @@ def join_config(
     is left to adaptive execution, which broadcasts only from the measured
     size of the finished shuffle stage.
     """
-    if measured and small.count() <= max_rows:
+    if measured and _row_count(small) <= max_rows:
         small = F.broadcast(small)
     return big.join(small, on, how)
 
 
+_COUNTS: dict[int, int] = {}
+
+
+def _row_count(df: DataFrame) -> int:
+    """Row count of a config-sized frame, remembered per logical plan.
+
+    Several operators join the same config table; the count only steers the
+    broadcast choice, so a remembered count never changes a result.
+    """
+    key = df.semanticHash()
+    if key not in _COUNTS:
+        if len(_COUNTS) > 1024:
+            _COUNTS.clear()
+        _COUNTS[key] = df.count()
+    return _COUNTS[key]
+
+
 def tag_catalog(state_config: DataFrame, value_config: DataFrame) -> DataFrame:
     """One row per tag role, states and values together, as stored (distinct union)."""
     states = state_config.select(
