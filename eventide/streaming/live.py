@@ -44,6 +44,16 @@ READINGS_SCHEMA = T.StructType(
         T.StructField("v", T.StringType()),
         T.StructField("q", T.BooleanType()),
         T.StructField("t", T.LongType()),
+        T.StructField("t_day", T.LongType()),
+    ]
+)
+VALUE_INDEX_SCHEMA = T.StructType(
+    [
+        T.StructField("id", T.StringType()),
+        T.StructField("t_day", T.LongType()),
+        T.StructField("t", T.LongType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("x", T.DoubleType()),
     ]
 )
 REJECTS_SCHEMA = T.StructType(
@@ -142,6 +152,11 @@ ALL_OUTPUTS = (
 )
 
 QUALITY_WINDOW_MS = 600_000
+DAY_MS = 86_400_000
+
+
+def _day(t):
+    return F.floor(t / F.lit(DAY_MS)).cast("bigint")
 LONG_EVENT_MS = 1_800_000
 DOWN_STATES = ("Stopped", "Fault")
 
@@ -175,7 +190,11 @@ class LiveTables:
         def p(name: str) -> str:
             return os.path.join(sink_dir, name)
 
-        self.readings = KeyedLog(p("readings"), READINGS_SCHEMA, ["seq"])
+        # Landed readings, partitioned by UTC day of their time so that a batch
+        # reads only the days its late readings can change.
+        self.readings = KeyedLog(p("readings"), READINGS_SCHEMA, ["seq"], partition_by=["t_day"])
+        # Last numeric reading per value tag and day: what truncated history leaves.
+        self.value_index = KeyedLog(p("value_index"), VALUE_INDEX_SCHEMA, ["id", "t_day"])
         # Good-quality labelled readings of group state tags: a small share of all
         # readings, enough to rebuild any group's events and boundaries.
         self.state_log = KeyedLog(p("state_log"), STATE_LOG_SCHEMA, ["group_id", "seq"])
@@ -242,7 +261,7 @@ class LiveJob:
         )
         t.rejects.write_batch(rejects, batch_id)
 
-        typed = typed_readings(decoded)
+        typed = typed_readings(decoded).withColumn("t_day", _day(F.col("t")))
         seq_range = typed.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
         if seq_range["lo"] is None:
             return
@@ -278,6 +297,15 @@ class LiveJob:
         if "dedup" in out:
             self._dedup(fresh, batch_id)
 
+        if "values" in out:
+            numeric = signals.value_tag_readings(
+                fresh.where(F.col("q") & F.col("t").isNotNull()).select("seq", "id", "v", "t"), self.value_tags
+            )
+            t.value_index.write_batch(
+                numeric.groupBy("id", _day(F.col("t")).alias("t_day")).agg(F.max(F.struct("t", "seq", "x")).alias("r"))
+                .select("id", "t_day", "r.t", "r.seq", "r.x"),
+                batch_id,
+            )
         needs_history = out & {"events", "values", "board", "alerts", "state_hours", "hourly"}
         if not needs_history:
             return
@@ -326,10 +354,7 @@ class LiveJob:
                     batch_id,
                 )
             if "values" in out:
-                vcs = self.value_configs.join(touched.select("group_id"), "group_id", "left_semi")
-                # History of the touched configs' value tags only, de-duplicated after that cut.
-                value_usable = readings.dedupe_readings(readings.readings_of_tags(good_landed, vcs))
-                t.values.write_batch(values.recompute_from(value_usable, states, vcs, touched), batch_id)
+                t.values.write_batch(self._values(landed, good_fresh, states, touched), batch_id)
             new_events.unpersist()
             states.unpersist()
             touched.unpersist()
@@ -337,6 +362,51 @@ class LiveJob:
         if "hourly" in out:
             self._hourly(good_landed, good_fresh, batch_id)
 
+    def _values(self, landed: DataFrame, good_fresh: DataFrame, states: DataFrame, touched: DataFrame) -> DataFrame:
+        """Value rows of the touched groups from each group's earliest new reading on.
+
+        A group's rows from ``start`` on depend on history only through its last
+        boundary ``E`` before ``start`` and the value held then. So landed
+        readings are read from the earliest such boundary's day on (partition
+        pruning), and every config gets one summary point for the time before:
+        its tag's last reading from the per-day index. Groups without any
+        boundary before ``start`` still accumulate since their seed; they read
+        their tags' whole history.
+        """
+        vcs = self.value_configs.join(touched.select("group_id"), "group_id", "left_semi")
+        order = F.struct("t", "seq")
+        edges = (
+            states.join(touched, "group_id")
+            .where(F.col("t") < F.col("start"))
+            .groupBy("group_id")
+            .agg(F.max(order).alias("_edge"))
+        )
+        lo_day = edges.agg(F.min(_day(F.col("_edge.t")))).first()[0]
+        good = landed.where(F.col("q") & F.col("t").isNotNull())
+        parts = []
+        unbounded = touched.join(edges, "group_id", "left_anti")
+        if not unbounded.isEmpty():
+            cfg = vcs.join(unbounded.select("group_id"), "group_id", "left_semi")
+            usable = readings.dedupe_readings(readings.readings_of_tags(good.select("seq", "id", "v", "t"), cfg))
+            parts.append(values.recompute_from(usable, states, cfg, unbounded))
+        if lo_day is not None:
+            bounded = touched.join(edges.select("group_id"), "group_id", "left_semi")
+            cfg = vcs.join(bounded.select("group_id"), "group_id", "left_semi")
+            recent = good.where(F.col("t_day") >= lo_day).select("seq", "id", "v", "t")
+            usable = readings.dedupe_readings(readings.readings_of_tags(recent, cfg))
+            index = self.tables.value_index.batches(self.spark).where(F.col("t_day") < lo_day)
+            prior = (
+                index.groupBy("id")
+                .agg(F.max(F.struct("t", "seq", "x")).alias("r"))
+                .select("id", "r.seq", "r.t", F.col("r.x").cast("string").alias("v"))
+            )
+            # A prior point only stands in for the history before ``lo_day``; it never yields a row.
+            parts.append(values.recompute_from(usable.unionByName(prior.select("seq", "id", "v", "t")), states, cfg, bounded))
+        out = self.spark.createDataFrame([], VALUES_SCHEMA)
+        for part in parts:
+            out = out.unionByName(part)
+        return out
+
     def _hourly(self, good_landed: DataFrame, good_fresh: DataFrame, batch_id: int) -> None:
         """Recompute hourly means of touched value tags from the hour the first new reading changes."""
         s = self.s
