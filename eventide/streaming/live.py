@@ -297,7 +297,7 @@ class LiveJob:
         if "dedup" in out:
             self._dedup(fresh, batch_id)
 
-        if "values" in out:
+        if out & {"values", "hourly"}:
             numeric = signals.value_tag_readings(
                 fresh.where(F.col("q") & F.col("t").isNotNull()).select("seq", "id", "v", "t"), self.value_tags
             )
@@ -310,7 +310,6 @@ class LiveJob:
         if not needs_history:
             return
         landed = t.readings.batches(self.spark).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        good_landed = landed.where(F.col("q") & F.col("t").isNotNull()).select("seq", "id", "v", "t")
         good_fresh = fresh.where(F.col("q") & F.col("t").isNotNull())
 
         if out & {"events", "values", "board", "alerts", "state_hours"}:
@@ -360,7 +359,7 @@ class LiveJob:
             touched.unpersist()
 
         if "hourly" in out:
-            self._hourly(good_landed, good_fresh, batch_id)
+            self._hourly(landed, good_fresh, batch_id)
 
     def _values(self, landed: DataFrame, good_fresh: DataFrame, states: DataFrame, touched: DataFrame) -> DataFrame:
         """Value rows of the touched groups from each group's earliest new reading on.
@@ -407,28 +406,53 @@ class LiveJob:
             out = out.unionByName(part)
         return out
 
-    def _hourly(self, good_landed: DataFrame, good_fresh: DataFrame, batch_id: int) -> None:
-        """Recompute hourly means of touched value tags from the hour the first new reading changes."""
+    def _hourly(self, landed: DataFrame, good_fresh: DataFrame, batch_id: int) -> None:
+        """Recompute hourly means of touched value tags from the hour the first new reading changes.
+
+        That hour starts at the reading before the first new one; the step
+        signal entering it comes from the reading before the hour. Landed
+        readings are read from the earliest such day on (partition pruning);
+        anything older enters through the per-(tag, day) last-value index.
+        """
         s = self.s
-        touched_tags = good_fresh.select(F.col("id").alias("tag_uuid")).distinct()
-        tags = self.value_tags.join(touched_tags, "tag_uuid", "left_semi")
-        usable = readings.dedupe_readings(readings.readings_of_tags(good_landed, tags))
-        signal = signals.value_tag_readings(usable, self.value_tags)
         first_new = (
             signals.value_tag_readings(good_fresh.select("seq", "id", "v", "t"), self.value_tags)
             .groupBy("id")
             .agg(F.min("t").alias("_first_new"))
         )
-        with_first = signal.join(first_new, "id")
-        prev = with_first.where(F.col("t") < F.col("_first_new")).groupBy("id").agg(F.max("t").alias("_prev"))
+        d0 = first_new.agg(F.min(_day(F.col("_first_new")))).first()[0]
+        if d0 is None:
+            self.tables.hourly.write_batch(self.spark.createDataFrame([], HOURLY_SCHEMA), batch_id)
+            return
+        tags = self.value_tags.join(first_new.select(F.col("id").alias("tag_uuid")), "tag_uuid", "left_semi")
+        good = landed.where(F.col("q") & F.col("t").isNotNull())
+        index = self.tables.value_index.batches(self.spark)
+
+        def signal_from(day: int) -> DataFrame:
+            recent = good.where(F.col("t_day") >= day).select("seq", "id", "v", "t")
+            usable = readings.dedupe_readings(readings.readings_of_tags(recent, tags))
+            return signals.value_tag_readings(usable, self.value_tags)
+
+        def last_before(day: int) -> DataFrame:
+            older = index.where(F.col("t_day") < day).join(first_new.select("id"), "id", "left_semi")
+            return older.groupBy("id").agg(F.max(F.struct("t", "seq", "x")).alias("r")).select("id", "r.seq", "r.t", "r.x")
+
+        recent = signal_from(d0)
+        candidates = recent.unionByName(last_before(d0)).join(first_new, "id")
+        prev = candidates.where(F.col("t") < F.col("_first_new")).groupBy("id").agg(F.max("t").alias("_prev"))
         cut = (
             first_new.join(prev, "id", "left")
             .select("id", F.coalesce("_prev", "_first_new").alias("_c"))
             .select("id", (F.col("_c") - F.pmod(F.col("_c"), F.lit(MS_PER_HOUR))).alias("_cut"))
-        )
-        scoped = signal.join(cut, "id")
+        ).persist()
+        d1 = cut.agg(F.min(_day(F.col("_cut")))).first()[0]
+        scoped_signal = recent if d1 >= d0 else signal_from(d1)
+        scoped = scoped_signal.join(cut, "id")
         carry = (
-            scoped.where(F.col("t") < F.col("_cut"))
+            scoped.where(F.col("t") < F.col("_cut")).select("id", "seq", "t", "x")
+            .unionByName(last_before(min(d0, d1)))
+            .join(cut, "id")
+            .where(F.col("t") < F.col("_cut"))
             .groupBy("id", "_cut")
             .agg(F.max_by(F.struct("seq", "t", "x"), F.struct("t", "seq")).alias("_r"))
             .select("id", "_r.seq", "_r.t", "_r.x", "_cut")
@@ -437,6 +461,7 @@ class LiveJob:
         hourly = signals.hourly_time_weighted_mean(window.drop("_cut"), s.period_start, s.period_end)
         hourly = hourly.join(cut, "id").where(F.unix_millis("hour") >= F.col("_cut")).drop("_cut")
         self.tables.hourly.write_batch(hourly, batch_id)
+        cut.unpersist()
 
     def _dedup(self, fresh: DataFrame, batch_id: int) -> None:
         """Keep the first record of every ``(id, t, v)``; state looks back ``dedup_horizon_ms`` of arrivals."""
