@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.columns import finite_number
 from eventide.operators.config import join_config
-from eventide.operators.readings import dedupe_clustered
+from eventide.operators.readings import dedupe_split
 from eventide.operators.timeline import neighbor_time
 
 
@@ -27,7 +27,7 @@ def state_readings(readings: DataFrame, groups: DataFrame) -> DataFrame:
     return join_config(labelled, cfg, "id").select("group_id", "seq", "t", "v")
 
 
-def state_points(records: DataFrame, groups: DataFrame) -> DataFrame:
+def state_points(records: DataFrame, groups: DataFrame, widths: DataFrame | None = None) -> DataFrame:
     """State readings from good records (not de-duplicated) in one shuffle.
 
     Records are routed to groups by a broadcast join, shuffled once by group,
@@ -36,7 +36,7 @@ def state_points(records: DataFrame, groups: DataFrame) -> DataFrame:
     """
     labelled = records.where(F.col("v").isNotNull())
     routed = join_config(labelled, groups.select("group_id", F.col("tag_uuid").alias("id")), "id")
-    return dedupe_clustered(routed, ["group_id"]).select("group_id", "seq", "t", "v")
+    return dedupe_split(routed, "group_id", widths).select("group_id", "seq", "t", "v")
 
 
 def _by_group(group_col: str = "group_id"):

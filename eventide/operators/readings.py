@@ -79,6 +79,18 @@ def dedupe_clustered(records: DataFrame, cluster_by: list[str], carry: list[str]
     return records.repartition(*cluster_by).groupBy(*keys).agg(F.min("seq").alias("seq"))
 
 
+def dedupe_split(records: DataFrame, key: str, widths: DataFrame | None) -> DataFrame:
+    """:func:`dedupe_clustered` by ``key``, or by ``(key, time bucket)`` for keys in
+    ``widths`` (``key, bucket_ms``), so a hot key's de-duplication is spread
+    over many tasks. Copies of a reading share its time, hence its bucket.
+    """
+    if widths is None:
+        return dedupe_clustered(records, [key])
+    bucket = F.when(F.col("bucket_ms").isNull(), F.lit(0)).otherwise(F.floor(F.col("t") / F.col("bucket_ms")))
+    with_b = records.join(F.broadcast(widths), key, "left").withColumn("_b", bucket.cast("bigint")).drop("bucket_ms")
+    return dedupe_clustered(with_b, [key, "_b"]).drop("_b")
+
+
 def numeric_readings(readings: DataFrame) -> DataFrame:
     """Readings whose value is a finite number, with ``x`` the value as a double."""
     return readings.withColumn("x", finite_number("v")).where(F.col("x").isNotNull())

@@ -23,7 +23,7 @@ from eventide.functions.columns import (
 )
 from eventide.operators.config import join_config
 from eventide.operators.periods import split_intervals
-from eventide.operators.readings import dedupe_clustered, numeric_readings, readings_of_tags
+from eventide.operators.readings import dedupe_split, numeric_readings, readings_of_tags
 from eventide.operators.timeline import carry_last, neighbor_time
 
 
@@ -33,7 +33,7 @@ def value_tag_readings(readings: DataFrame, value_config: DataFrame) -> DataFram
     return numeric_readings(tagged).select("id", "seq", "t", "x")
 
 
-def value_tag_signal(records: DataFrame, value_config: DataFrame) -> DataFrame:
+def value_tag_signal(records: DataFrame, value_config: DataFrame, widths: DataFrame | None = None) -> DataFrame:
     """The same rows as :func:`value_tag_readings`, built from good records in one shuffle.
 
     Records of configured value tags (a broadcast semi-join) are shuffled once
@@ -41,7 +41,7 @@ def value_tag_signal(records: DataFrame, value_config: DataFrame) -> DataFrame:
     downstream reuse.
     """
     tagged = readings_of_tags(records, value_config).where(finite_number("v").isNotNull())
-    return dedupe_clustered(tagged, ["id"]).select("id", "seq", "t", finite_number("v").alias("x"))
+    return dedupe_split(tagged, "id", widths).select("id", "seq", "t", finite_number("v").alias("x"))
 
 
 def _tag_order():

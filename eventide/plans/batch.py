@@ -59,7 +59,7 @@ class History:
     @cached_property
     def boundaries(self) -> DataFrame:
         """State readings of discrete groups (one shuffle by group)."""
-        return events.state_points(self.records, self.groups)
+        return events.state_points(self.records, self.groups, self.group_widths)
 
     @cached_property
     def events(self) -> DataFrame:
@@ -88,7 +88,7 @@ class History:
 
     @cached_property
     def signal(self) -> DataFrame:
-        return signals.value_tag_signal(self.records, self.tables.value_config)
+        return signals.value_tag_signal(self.records, self.tables.value_config, self.tag_widths)
 
     @cached_property
     def tag_volume(self) -> DataFrame:
