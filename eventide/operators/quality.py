@@ -22,14 +22,17 @@ def timed_records(measurements: DataFrame) -> DataFrame:
     return distinct_records(measurements).withColumn("t_ms", digit_time("t")).where(F.col("t_ms").isNotNull())
 
 
-def prefix_max_late(records: DataFrame, allowed_ms: int = 2_000, bucket_size: int = 100_000) -> DataFrame:
+def prefix_max_late(
+    records: DataFrame, allowed_ms: int = 2_000, bucket_size: int = 100_000, start_high: DataFrame | None = None
+) -> DataFrame:
     """Readings more than ``allowed_ms`` older than the newest earlier one of their shard.
 
     ``high`` is the largest ``t`` among the shard's rows with smaller ``seq``.
     The running maximum is split into ranges of ``bucket_size`` seqs: each
     range's maximum is combined over earlier ranges (a small window over range
     summaries), then a window within each range finishes the scan. No task
-    ever holds a whole shard.
+    ever holds a whole shard. ``start_high`` (``shard, high``) carries the
+    newest time of rows seen before ``records``, for incremental use.
     """
     with_bucket = records.withColumn("_b", F.floor(F.col("seq") / bucket_size).cast("bigint"))
     summaries = with_bucket.groupBy("shard", "_b").agg(F.max("t_ms").alias("_bmax"))
@@ -38,6 +41,10 @@ def prefix_max_late(records: DataFrame, allowed_ms: int = 2_000, bucket_size: in
         "_b",
         F.max("_bmax").over(Window.partitionBy("shard").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
     )
+    if start_high is not None:
+        carry = carry.join(start_high.select("shard", F.col("high").alias("_start")), "shard", "left").select(
+            "shard", "_b", F.greatest("_carry", "_start").alias("_carry")
+        )
     local = Window.partitionBy("shard", "_b").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     scanned = with_bucket.join(carry, ["shard", "_b"], "left").withColumn(
         "_high", F.greatest(F.max("t_ms").over(local), F.col("_carry"))

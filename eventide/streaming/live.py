@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.functions.columns import MS_PER_HOUR, MS_PER_MINUTE, ms_to_timestamp
-from eventide.operators import config, events, periods, readings, signals, values
+from eventide.operators import config, events, periods, quality, readings, signals, values
 from eventide.sources.payloads import decode_payloads, typed_readings
 from eventide.sources.tables import PAYLOADS_SCHEMA, VALUES_SCHEMA
 from eventide.streaming.tables import AdditiveLog, GroupReplaceLog, KeyedLog
@@ -139,7 +139,17 @@ DEDUP_SCHEMA = T.StructType(
     ]
 )
 
+SHARD_HIGH_SCHEMA = T.StructType([T.StructField("shard", T.StringType()), T.StructField("high", T.LongType())])
+LATE_SCHEMA = T.StructType(
+    [
+        T.StructField("shard", T.StringType()),
+        T.StructField("late_readings", T.LongType()),
+        T.StructField("max_lateness_ms", T.LongType()),
+    ]
+)
+
 ALL_OUTPUTS = (
+    "late",
     "events",
     "values",
     "board",
@@ -179,6 +189,7 @@ class LiveJobSettings:
     period_start: int = 1_772_323_200_000
     period_end: int = 1_773_187_200_000
     dedup_horizon_ms: int = 24 * MS_PER_HOUR
+    allowed_disorder_ms: int = 2_000
     max_files_per_trigger: int | None = None
     file_glob: str | None = None
 
@@ -210,6 +221,8 @@ class LiveTables:
             p("state_hours"), STATE_HOURS_SCHEMA, ["state_config_id", "hour", "event_name"], ["state_config_id"]
         )
         self.dedup = KeyedLog(p("dedup"), DEDUP_SCHEMA, ["seq"])
+        self.shard_high = KeyedLog(p("shard_high"), SHARD_HIGH_SCHEMA, ["shard"])
+        self.late = AdditiveLog(p("late"), LATE_SCHEMA, ["shard"], maxima=["max_lateness_ms"])
 
 
 def payload_stream(
@@ -296,6 +309,8 @@ class LiveJob:
             )
         if "dedup" in out:
             self._dedup(fresh, batch_id)
+        if "late" in out:
+            self._late(fresh, batch_id)
 
         if out & {"values", "hourly"}:
             numeric = signals.value_tag_readings(
@@ -463,6 +478,26 @@ class LiveJob:
         self.tables.hourly.write_batch(hourly, batch_id)
         cut.unpersist()
 
+    def _late(self, fresh: DataFrame, batch_id: int) -> None:
+        """Count, per shard, the records a watermark allowing ``allowed_disorder_ms`` would drop.
+
+        A record is late when its time is that much older than the newest time
+        of the shard's earlier records (by ``seq``), earlier batches included
+        through a per-shard high-water mark.
+        """
+        before = self.tables.shard_high.batches(self.spark).where(F.col("batch_id") < batch_id)
+        start_high = before.groupBy("shard").agg(F.max("high").alias("high"))
+        late = quality.prefix_max_late(
+            fresh.withColumnRenamed("t", "t_ms"), self.s.allowed_disorder_ms, start_high=start_high
+        )
+        self.tables.late.write_batch(
+            late.groupBy("shard").agg(
+                F.count(F.lit(1)).alias("late_readings"), F.max("lateness_ms").alias("max_lateness_ms")
+            ),
+            batch_id,
+        )
+        self.tables.shard_high.write_batch(fresh.groupBy("shard").agg(F.max("t").alias("high")), batch_id)
+
     def _dedup(self, fresh: DataFrame, batch_id: int) -> None:
         """Keep the first record of every ``(id, t, v)``; state looks back ``dedup_horizon_ms`` of arrivals."""
         first = fresh.groupBy("id", "t", "v").agg(
