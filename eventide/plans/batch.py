@@ -43,6 +43,13 @@ class History:
         """Usable readings: good quality, digit time, de-duplicated."""
         return readings.usable_readings(self.tables.measurements)
 
+    def readings_of(self, tags: DataFrame) -> DataFrame:
+        """Usable readings of ``tags`` (``tag_uuid``) only: filtered by a broadcast
+        semi-join before the de-duplication shuffle, so unrelated tags never move."""
+        relevant = readings.readings_of_tags(self.records, tags)
+        deduped = readings.dedupe_readings(relevant.select("seq", "id", "v", "t_text", "t"), time_col="t_text")
+        return deduped.select("seq", "id", "v", "t")
+
     @cached_property
     def records(self) -> DataFrame:
         """Good-quality records with digit times, before de-duplication."""
@@ -173,26 +180,29 @@ def enriched_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def threshold_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     h = History(spark, tables_dir)
-    return events.threshold_events(h.readings, config.threshold_groups(h.tables.state_config))
+    tgroups = config.threshold_groups(h.tables.state_config)
+    return events.threshold_events(h.readings_of(tgroups.select("tag_uuid")), tgroups)
 
 
 def threshold_event_value_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Value rows of machines whose events come from numeric bands."""
     h = History(spark, tables_dir)
     tgroups = config.threshold_groups(h.tables.state_config)
-    starts = events.threshold_starts(h.readings, tgroups).select("group_id", "seq", "t")
     vcs = config.valid_value_configs(h.tables.value_config, tgroups.select("group_id", "tag_uuid"))
-    return values.event_value_results(h.readings, starts, vcs)
+    usable = h.readings_of(tgroups.select("tag_uuid").unionByName(vcs.select("tag_uuid")))
+    starts = events.threshold_starts(usable, tgroups).select("group_id", "seq", "t")
+    return values.event_value_results(usable, starts, vcs)
 
 
 def reanchor_last_values(spark: SparkSession, tables_dir: str, anchor: int = PERIOD_END) -> DataFrame:
     h = History(spark, tables_dir)
-    return values.reanchor(h.readings, h.value_configs, anchor)
+    return values.reanchor(h.readings_of(h.value_configs.select("tag_uuid")), h.value_configs, anchor)
 
 
 def backfill_values_for_day(spark: SparkSession, tables_dir: str, day: tuple[int, int] = BACKFILL_DAY) -> DataFrame:
     h = History(spark, tables_dir)
-    return values.backfill_window(h.readings, h.boundaries, h.value_configs, day[0], day[1])
+    usable = h.readings_of(h.value_configs.select("tag_uuid"))
+    return values.backfill_window(usable, h.boundaries, h.value_configs, day[0], day[1])
 
 
 # Value reports --------------------------------------------------------------
