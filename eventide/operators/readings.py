@@ -97,6 +97,13 @@ def numeric_readings(readings: DataFrame) -> DataFrame:
 
 
 def readings_of_tags(readings: DataFrame, tags: DataFrame, tag_col: str = "tag_uuid") -> DataFrame:
-    """Readings whose id equals one of ``tags`` exactly (a left-semi join)."""
+    """Readings whose id equals one of ``tags`` exactly (a left-semi join).
+
+    ``tags`` is config-sized (possibly derived from config), so it is counted
+    and broadcast when small; Spark's own estimate of a derived tag list can be
+    far too large and would otherwise shuffle every reading.
+    """
+    from eventide.operators.config import join_config
+
     distinct_tags = tags.select(F.col(tag_col).alias("_tag")).distinct()
-    return readings.join(distinct_tags, readings["id"] == distinct_tags["_tag"], "left_semi")
+    return join_config(readings, distinct_tags, readings["id"] == distinct_tags["_tag"], "left_semi")

@@ -29,6 +29,9 @@ SNAPSHOT_AT = 1_772_755_200_000
 BACKFILL_DAY = (1_772_668_800_000, 1_772_755_200_000)
 
 
+_SPLIT_NEEDED: dict[int, bool] = {}
+
+
 class History:
     """Inputs and shared intermediate results of the batch jobs over one folder."""
 
@@ -73,8 +76,17 @@ class History:
         return events.events_from_starts(self.boundaries.withColumnRenamed("v", "name"), self.group_widths)
 
     def _checked(self, widths: DataFrame) -> DataFrame | None:
-        """``widths`` when any key needs splitting (a small table by construction), else None."""
-        return None if widths.isEmpty() else F.broadcast(widths)
+        """``widths`` when any key needs splitting (a small table by construction), else None.
+
+        The answer only chooses between two plans that return the same rows, so
+        it is remembered per logical plan for the session.
+        """
+        key = widths.semanticHash()
+        if key not in _SPLIT_NEEDED:
+            if len(_SPLIT_NEEDED) > 1024:
+                _SPLIT_NEEDED.clear()
+            _SPLIT_NEEDED[key] = not widths.isEmpty()
+        return F.broadcast(widths) if _SPLIT_NEEDED[key] else None
 
     @cached_property
     def tag_widths(self) -> DataFrame | None:

@@ -395,11 +395,18 @@ class LiveJob:
             .groupBy("group_id")
             .agg(F.max(order).alias("_edge"))
         )
-        lo_day = edges.agg(F.min(_day(F.col("_edge.t")))).first()[0]
+        # One small job answers both: the earliest boundary day, and whether any
+        # touched group has no boundary before its new readings.
+        stats = (
+            touched.join(edges, "group_id", "left")
+            .agg(F.min(_day(F.col("_edge.t"))).alias("lo"), F.count(F.when(F.col("_edge").isNull(), 1)).alias("open"))
+            .first()
+        )
+        lo_day = stats["lo"]
         good = landed.where(F.col("q") & F.col("t").isNotNull())
         parts = []
         unbounded = touched.join(edges, "group_id", "left_anti")
-        if not unbounded.isEmpty():
+        if stats["open"]:
             cfg = vcs.join(unbounded.select("group_id"), "group_id", "left_semi")
             usable = readings.dedupe_readings(readings.readings_of_tags(good.select("seq", "id", "v", "t"), cfg))
             parts.append(values.recompute_from(usable, states, cfg, unbounded))
