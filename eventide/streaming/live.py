@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 
 from eventide.functions.columns import MS_PER_HOUR, MS_PER_MINUTE, ms_to_timestamp
 from eventide.operators import config, events, periods, quality, readings, signals, values
+from eventide.operators.config import join_config
 from eventide.sources.payloads import decode_payloads, typed_readings
 from eventide.sources.tables import PAYLOADS_SCHEMA, VALUES_SCHEMA
 from eventide.streaming.tables import AdditiveLog, GroupReplaceLog, KeyedLog
@@ -407,9 +408,13 @@ class LiveJob:
         parts = []
         unbounded = touched.join(edges, "group_id", "left_anti")
         if stats["open"]:
+            # No boundary before the new readings: nothing to carry, so the plain
+            # timeline of these configs, kept from each group's start on.
             cfg = vcs.join(unbounded.select("group_id"), "group_id", "left_semi")
             usable = readings.dedupe_readings(readings.readings_of_tags(good.select("seq", "id", "v", "t"), cfg))
-            parts.append(values.recompute_from(usable, states, cfg, unbounded))
+            rows = values.event_value_results(usable, states, cfg, detail=True)
+            kept = join_config(rows, unbounded.select("group_id", "start"), "group_id")
+            parts.append(kept.where(F.col("last_updated") >= F.col("start")).select(*values.VALUES_COLUMNS))
         if lo_day is not None:
             bounded = touched.join(edges.select("group_id"), "group_id", "left_semi")
             cfg = vcs.join(bounded.select("group_id"), "group_id", "left_semi")
