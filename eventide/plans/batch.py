@@ -176,6 +176,7 @@ def event_table_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tag_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every tag role, state and value roles together, as the readings are joined to them."""
     t = Tables(spark, tables_dir)
     return config.tag_catalog(t.state_config, t.value_config)
 
@@ -191,6 +192,7 @@ def enriched_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def threshold_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events of machines whose state is a number, cut where the reading changes band."""
     h = History(spark, tables_dir)
     tgroups = config.threshold_groups(h.tables.state_config)
     return events.threshold_events(h.readings_of(tgroups.select("tag_uuid")), tgroups)
@@ -207,11 +209,13 @@ def threshold_event_value_results(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def reanchor_last_values(spark: SparkSession, tables_dir: str, anchor: int = PERIOD_END) -> DataFrame:
+    """Each value config's last held value, moved to ``anchor`` to seed a next run (NULL if a later reading exists)."""
     h = History(spark, tables_dir)
     return values.reanchor(h.readings_of(h.value_configs.select("tag_uuid")), h.value_configs, anchor)
 
 
 def backfill_values_for_day(spark: SparkSession, tables_dir: str, day: tuple[int, int] = BACKFILL_DAY) -> DataFrame:
+    """The value rows of one day, recomputed from the state history leaves at the day's start."""
     h = History(spark, tables_dir)
     usable = h.readings_of(h.value_configs.select("tag_uuid"))
     return values.backfill_window(usable, h.boundaries, h.value_configs, day[0], day[1])
@@ -221,73 +225,88 @@ def backfill_values_for_day(spark: SparkSession, tables_dir: str, day: tuple[int
 
 
 def event_final_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final aggregate of each value config in each finished event, beside the event's name and times."""
     return History(spark, tables_dir).final_aggregates.select(
         "state_config_id", "events_id", "event_name", "ts_start", "ts_end", "value_config_id", "value_result", "value_count"
     )
 
 
 def event_min_max(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Smallest, largest and time-weighted mean held value per value config and finished event."""
     return History(spark, tables_dir).final_aggregates.select(
         "value_config_id", "events_id", "min_value", "max_value", "mean_value", "value_count"
     )
 
 
 def latest_value_per_event(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest value row per value config and event, final or still running."""
     return values.latest_value_per_event(History(spark, tables_dir).value_rows())
 
 
 def event_value_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per finished event with the final result of each of the group's ten slots as columns."""
     h = History(spark, tables_dir)
     return values.slot_pivot(h.events, h.final_aggregates, h.value_configs)
 
 
 def event_over_event_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each final result against the previous same-named event of the same value config."""
     return values.event_over_event_change(History(spark, tables_dir).final_aggregates)
 
 
 def sample_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time between consecutive usable readings of each configured value tag."""
     h = History(spark, tables_dir)
     return signals.sample_durations(h.signal, h.tag_widths)
 
 
 def hourly_time_weighted_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly covered time and time-weighted mean of each value tag's step signal."""
     h = History(spark, tables_dir)
     return signals.hourly_time_weighted_mean(h.signal, PERIOD_START, PERIOD_END, h.tag_widths)
 
 
 def daily_min_max_per_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily reading count, smallest and largest value per value tag."""
     return signals.daily_min_max(History(spark, tables_dir).signal, PERIOD_START, PERIOD_END)
 
 
 def value_mean_by_state(spark: SparkSession, tables_dir: str, split_rows: int = timeline.TARGET_ROWS) -> DataFrame:
+    """Time-weighted mean of each value config's signal over the time its group spent in each state."""
     h = History(spark, tables_dir, split_rows)
     return signals.value_mean_by_state(h.signal, h.events, h.value_configs, PERIOD_START, PERIOD_END, h.config_widths)
 
 
 def value_at_event_start(spark: SparkSession, tables_dir: str, split_rows: int = timeline.TARGET_ROWS) -> DataFrame:
+    """The value each value config held at the start of each event of its group (as-of join)."""
     h = History(spark, tables_dir, split_rows)
     return signals.value_at_event_start(h.signal, h.events, h.value_configs, h.config_widths)
 
 
 def resampled_values_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each value tag's held value and its age at every minute of the period."""
     h = History(spark, tables_dir)
     return signals.resample(h.signal, PERIOD_START, PERIOD_MINUTES, widths=h.tag_widths)
 
 
 def value_trailing_hour_mean(spark: SparkSession, tables_dir: str, split_rows: int = timeline.TARGET_ROWS) -> DataFrame:
+    """At every reading, the time-weighted mean of the tag's signal over the hour before it."""
     h = History(spark, tables_dir, split_rows)
     return signals.trailing_mean(h.signal, MS_PER_HOUR, h.tag_widths)
 
 
 def approx_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily reading count and approximate 50/90/99th percentiles per value tag."""
     return signals.approx_daily_quantiles(History(spark, tables_dir).signal, PERIOD_START, PERIOD_END)
 
 
 def value_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings more than four deviations from their tag's hour-of-day norm of the first week."""
     return signals.anomaly_scores(History(spark, tables_dir).signal, PERIOD_START, TRAINING_END, PERIOD_END)
 
 
 def changepoint_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Segments of stable level in each value tag's hourly signal (windowed z-test)."""
     return signals.changepoint_segments(hourly_time_weighted_mean(spark, tables_dir))
 
 
@@ -295,71 +314,88 @@ def changepoint_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def state_time_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time each machine spent in each state per UTC day, events split at midnight."""
     return periods.state_time_per_day(History(spark, tables_dir).events, PERIOD_START, PERIOD_END)
 
 
 def state_share_per_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each machine's observed time spent in each state."""
     return periods.state_share_per_group(History(spark, tables_dir).events, PERIOD_START, PERIOD_END)
 
 
 def state_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of transitions between consecutive events per machine, repeated labels included."""
     return History(spark, tables_dir).transition_counts
 
 
 def longest_stops_top_k(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` longest finished stops or faults across the fleet, ranked."""
     return periods.longest_stops(History(spark, tables_dir).events, PERIOD_START, PERIOD_END, k)
 
 
 def mean_time_between_faults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running time per fault per machine over the period."""
     return periods.mean_time_between_faults(History(spark, tables_dir).events, PERIOD_START, PERIOD_END)
 
 
 def machines_in_state_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of machines in each state at the start of every minute."""
     return periods.machines_in_state_per_minute(History(spark, tables_dir).events, PERIOD_START, PERIOD_MINUTES)
 
 
 def short_event_chatter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per machine, how many finished events lasted under ten seconds."""
     return periods.short_event_chatter(History(spark, tables_dir).events, PERIOD_START, PERIOD_END)
 
 
 def label_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Back-to-back events of one machine with the same label merged into runs."""
     return periods.label_runs(History(spark, tables_dir).events)
 
 
 def downtime_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily stopped or faulted time per machine, zero days included."""
     return periods.downtime_per_day(History(spark, tables_dir).events, PERIOD_START, PERIOD_END)
 
 
 def event_duration_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finished event durations per label in fixed buckets."""
     return periods.event_duration_histogram(History(spark, tables_dir).events, PERIOD_START, PERIOD_END)
 
 
 def fleet_state_at_instant(spark: SparkSession, tables_dir: str, instant: int = SNAPSHOT_AT) -> DataFrame:
+    """Each machine's state at one instant and how long it had lasted."""
     return periods.state_at_instant(History(spark, tables_dir).events, instant)
 
 
 def open_events_now(spark: SparkSession, tables_dir: str, now: int = PERIOD_END) -> DataFrame:
+    """Each machine's open event at the end of the data and its age."""
     return periods.open_events(History(spark, tables_dir).events, now)
 
 
 def approx_event_duration_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile of finished event durations per label."""
     return periods.approx_duration_percentiles(History(spark, tables_dir).events, PERIOD_START, PERIOD_END)
 
 
 def state_stationary_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long-run share of each state per machine from its transition chain."""
     h = History(spark, tables_dir)
     return models.state_stationary_distribution(h.events, h.transition_counts)
 
 
 def next_state_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most likely next state per machine and current state, with its probability."""
     return models.next_state_prediction(History(spark, tables_dir).transition_counts)
 
 
 def machine_state_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Operating profiles: k-means clusters of machines by their time shares of the main states."""
     return models.machine_state_clusters(History(spark, tables_dir).events, PERIOD_START, PERIOD_END)
 
 
 def event_duration_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast of each event's duration from its machine's and label's earlier events."""
     return models.event_duration_forecast(History(spark, tables_dir).events)
 
 
@@ -367,21 +403,25 @@ def event_duration_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Config and stored-event rows that break a declared or relied-on constraint."""
     t = Tables(spark, tables_dir)
     return integrity.constraint_violations(t.state_config, t.value_config, t.event_store)
 
 
 def cascade_prune(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Value configs and stored events a delete of their state config would cascade to."""
     t = Tables(spark, tables_dir)
     return integrity.cascade_prune(t.state_config, t.value_config, t.event_store)
 
 
 def tag_group_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected components of machines linked by shared tags."""
     t = Tables(spark, tables_dir)
     return models.tag_group_components(t.state_config, t.value_config)
 
 
 def config_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per machine: configured, reporting and silent tags."""
     t = Tables(spark, tables_dir)
     return quality.config_coverage(t.measurements, t.state_config, t.value_config)
 
@@ -397,41 +437,50 @@ def ingest_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reading_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every unusable raw record or landed reading with the first reason that applies."""
     t = Tables(spark, tables_dir)
     return quality.reading_rejects(t.payloads, t.measurements, t.state_config, t.value_config)
 
 
 def late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings more than 2 s older than the newest earlier reading of their shard, with how late."""
     return quality.prefix_max_late(quality.timed_records(Tables(spark, tables_dir).measurements))
 
 
 def tag_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tag: rows, replays, bad quality, bad time, non-numeric values and resends."""
     return quality.tag_quality_report(Tables(spark, tables_dir).measurements)
 
 
 def duplicate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings delivered more than once, with copy counts and their seq range."""
     return quality.duplicate_readings(Tables(spark, tables_dir).measurements)
 
 
 def lateness_by_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery delay per tag: exact p50, p99 and maximum, late and early counts."""
     return quality.lateness_by_tag(Tables(spark, tables_dir).measurements)
 
 
 def clock_ahead_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings stamped more than a second after they arrived."""
     return quality.clock_ahead_readings(Tables(spark, tables_dir).measurements)
 
 
 def unconfigured_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reporting tags that match no configuration, with a near match by case and spaces."""
     t = Tables(spark, tables_dir)
     return quality.unconfigured_tags(t.measurements, t.state_config, t.value_config)
 
 
 def stale_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Configured tags' last usable reading and silence at the end of the period."""
     t = Tables(spark, tables_dir)
     return quality.stale_tags(t.measurements, t.state_config, t.value_config, PERIOD_END)
 
 
 def data_gaps(spark: SparkSession, tables_dir: str, split_rows: int = timeline.TARGET_ROWS) -> DataFrame:
+    """Gaps over ten minutes between consecutive reading times of configured tags."""
     h = History(spark, tables_dir, split_rows)
     t = h.tables
     return quality.data_gaps(
@@ -440,21 +489,26 @@ def data_gaps(spark: SparkSession, tables_dir: str, split_rows: int = timeline.T
 
 
 def reading_rate_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly readings per tag split by quality flag."""
     return quality.reading_rate_per_hour(Tables(spark, tables_dir).measurements, PERIOD_START, PERIOD_END)
 
 
 def payload_shape_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily raw record counts by how they decode."""
     return quality.payload_shape_report(Tables(spark, tables_dir).payloads)
 
 
 def approx_distinct_tags_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate number of distinct reporting tags per hour (HyperLogLog++)."""
     return approx.approx_distinct_tags_per_hour(Tables(spark, tables_dir).measurements, PERIOD_START, PERIOD_END)
 
 
 def heavy_hitter_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tags sending at least one percent of all rows, with their share."""
     return approx.heavy_hitters(Tables(spark, tables_dir).measurements)
 
 
 def reading_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A one-percent sample of the distinct readings, decided by a hash of ``seq``."""
     return approx.reading_sample(Tables(spark, tables_dir).measurements)
 
