@@ -562,6 +562,41 @@ UNION ALL
 SELECT 'measurements', seq, reason, v FROM r WHERE reason IS NOT NULL
 """
 
+_FINAL = f"""
+{_USABLE}, {_VALUE_ROWS},
+fin AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY value_config_id, events_id ORDER BY last_updated DESC, reading_seq DESC) AS r
+    FROM vrows WHERE is_final AND events_id <> 'Unknown') WHERE r = 1
+),
+finals AS (
+  SELECT e.state_config_id, f.events_id, e.event_name, e.ts_start, e.ts_end, f.value_config_id, f.value_result
+  FROM fin f JOIN events e ON f.group_id = e.state_config_id AND f.es = e.ts_start WHERE e.ts_end IS NOT NULL
+)
+"""
+
+EVENT_OVER_EVENT_CHANGE_SQL = f"""
+WITH {_FINAL}
+SELECT value_config_id, events_id, event_name, value_result,
+       lag(events_id) OVER w AS prev_events_id, lag(value_result) OVER w AS prev_result,
+       value_result - lag(value_result) OVER w AS change
+FROM finals WINDOW w AS (PARTITION BY value_config_id, event_name ORDER BY ts_start)
+"""
+
+EVENT_VALUE_PIVOT_SQL = f"""
+WITH {_FINAL},
+chosen AS (SELECT group_id, slot, min(value_config_id) AS value_config_id FROM vcs WHERE slot BETWEEN 0 AND 9 GROUP BY ALL),
+per_slot AS (
+  SELECT f.state_config_id, f.ts_start, c.slot, f.value_result
+  FROM finals f JOIN chosen c ON c.group_id = f.state_config_id AND c.value_config_id = f.value_config_id
+)
+SELECT e.state_config_id, e.event_name, e.ts_start, e.ts_end,
+       max(CASE WHEN p.slot = 0 THEN p.value_result END) AS slot_0,\n       max(CASE WHEN p.slot = 1 THEN p.value_result END) AS slot_1,\n       max(CASE WHEN p.slot = 2 THEN p.value_result END) AS slot_2,\n       max(CASE WHEN p.slot = 3 THEN p.value_result END) AS slot_3,\n       max(CASE WHEN p.slot = 4 THEN p.value_result END) AS slot_4,\n       max(CASE WHEN p.slot = 5 THEN p.value_result END) AS slot_5,\n       max(CASE WHEN p.slot = 6 THEN p.value_result END) AS slot_6,\n       max(CASE WHEN p.slot = 7 THEN p.value_result END) AS slot_7,\n       max(CASE WHEN p.slot = 8 THEN p.value_result END) AS slot_8,\n       max(CASE WHEN p.slot = 9 THEN p.value_result END) AS slot_9
+FROM events e LEFT JOIN per_slot p ON p.state_config_id = e.state_config_id AND p.ts_start = e.ts_start
+WHERE e.ts_end IS NOT NULL
+GROUP BY e.state_config_id, e.event_name, e.ts_start, e.ts_end
+"""
+
 ORACLES = {
     "detect_events": DETECT_EVENTS_SQL,
     "event_changelog": EVENT_CHANGELOG_SQL,
@@ -605,4 +640,6 @@ ORACLES = {
     "next_state_prediction": NEXT_STATE_PREDICTION_SQL,
     "payload_shape_report": PAYLOAD_SHAPE_REPORT_SQL,
     "reading_rejects": READING_REJECTS_SQL,
+    "event_over_event_change": EVENT_OVER_EVENT_CHANGE_SQL,
+    "event_value_pivot": EVENT_VALUE_PIVOT_SQL,
 }
