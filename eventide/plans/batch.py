@@ -447,6 +447,16 @@ def late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.prefix_max_late(quality.timed_records(Tables(spark, tables_dir).measurements))
 
 
+def late_readings_per_shard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per shard, how many readings a 2 s watermark would drop and the largest lateness."""
+    return quality.late_counts_per_shard(late_readings(spark, tables_dir))
+
+
+def reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined records and readings counted per source and reason."""
+    return quality.reject_counts(reading_rejects(spark, tables_dir))
+
+
 def tag_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per tag: rows, replays, bad quality, bad time, non-numeric values and resends."""
     return quality.tag_quality_report(Tables(spark, tables_dir).measurements)

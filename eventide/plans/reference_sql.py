@@ -597,6 +597,16 @@ WHERE e.ts_end IS NOT NULL
 GROUP BY e.state_config_id, e.event_name, e.ts_start, e.ts_end
 """
 
+LATE_READINGS_PER_SHARD_SQL = f"""
+WITH late AS ({LATE_READINGS_SQL})
+SELECT shard, count(*) AS late_readings, max(lateness_ms) AS max_lateness_ms FROM late GROUP BY shard
+"""
+
+REJECT_COUNTS_SQL = f"""
+WITH rej AS ({READING_REJECTS_SQL})
+SELECT source, reason, count(*) AS rejects FROM rej GROUP BY source, reason
+"""
+
 ORACLES = {
     "detect_events": DETECT_EVENTS_SQL,
     "event_changelog": EVENT_CHANGELOG_SQL,
@@ -642,4 +652,6 @@ ORACLES = {
     "reading_rejects": READING_REJECTS_SQL,
     "event_over_event_change": EVENT_OVER_EVENT_CHANGE_SQL,
     "event_value_pivot": EVENT_VALUE_PIVOT_SQL,
+    "late_readings_per_shard": LATE_READINGS_PER_SHARD_SQL,
+    "reject_counts": REJECT_COUNTS_SQL,
 }
