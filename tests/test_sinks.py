@@ -68,3 +68,20 @@ def test_jdbc_config_read_and_event_upsert_on_embedded_derby(spark):
     sinks.upsert_events_jdbc(spark, new, url, "EVENTS", props)
     got = spark.read.jdbc(url, "EVENTS", properties=props)
     assert not diff(_rows(got), [(1, "Idle", 3000, 7000), (1, "Running", 7000, 9000), (1, "Running", 9000, None)])
+
+
+def test_pruned_config_drops_dangling_rows_and_reruns_identically(spark):
+    from conftest import event_store, value_config
+
+    folder = tempfile.mkdtemp(prefix="eventide-prune-")
+    try:
+        states = state_config(spark, TRACE_STATES)
+        values_cfg = value_config(spark, [(10, 1, "A", "mean", None, 0), (11, 7, "B", "mean", None, 1)])
+        stored = event_store(spark, [(1, 1, "Idle", 3000, 7000), (2, 7, "Gone", 1000, None)])
+        for _ in range(2):
+            sinks.write_pruned_config(states, values_cfg, stored, folder)
+            kept_values = sorted(r.id for r in spark.read.parquet(os.path.join(folder, "value_config.parquet")).collect())
+            kept_events = sorted(r.id for r in spark.read.parquet(os.path.join(folder, "event_store.parquet")).collect())
+            assert kept_values == [10] and kept_events == [1]
+    finally:
+        shutil.rmtree(folder)
