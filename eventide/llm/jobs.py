@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import sharding, url_filter
+from eventide.llm import quality_rules, sharding, url_filter
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> DataFrame:
@@ -52,3 +52,17 @@ def filter_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
         "found.verdict",
         F.col("found.rule").alias("matched_rule"),
     )
+
+
+def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality counts of every document, whether it breaks a base rule, and whether it is kept."""
+    docs = _read(spark, tables_dir, "documents", "doc_id", "text")
+    forest = quality_rules.train_forest(docs, _read(spark, tables_dir, "labels", "doc_id", "quality"))
+    judged = quality_rules.apply_quality_rules(docs, forest)
+    return judged.select(
+        "row.doc_id",
+        *[f"found.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
+        "found.base_failed",
+        "found.kept",
+        "found.path_length",
+    )
