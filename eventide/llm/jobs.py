@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import quality_rules, sharding, url_filter
+from eventide.llm import decontamination, quality_rules, sharding, url_filter
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> DataFrame:
@@ -66,3 +66,18 @@ def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         "found.kept",
         "found.path_length",
     )
+
+
+def find_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document stands in benchmark items, and in which."""
+    docs = _read(spark, tables_dir, "documents", "doc_id", "text")
+    found = decontamination.find_benchmark_passages(docs, _read(spark, tables_dir, "benchmark", "item_id", "text"))
+    return found.select(
+        "row.doc_id",
+        "found.n_words",
+        "found.n_hit",
+        F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("found.items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("found.n_hit") > 0).alias("contaminated"),
+        "found.spans",
+    )
