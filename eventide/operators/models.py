@@ -9,17 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.operators.config import join_config
+from eventide.operators.graph import connected_components
 from eventide.operators.periods import state_share_per_group
 
 
-def tag_group_components(state_config: DataFrame, value_config: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Connected components of groups linked by a shared tag (min-label propagation).
+def tag_group_components(state_config: DataFrame, value_config: DataFrame) -> DataFrame:
+    """Connected components of groups linked by a shared tag, named after their smallest group.
 
-    Each round, every tag takes the smallest label of its groups and every
-    group the smallest label of its tags; labels only shrink, so the loop ends
-    when a round changes nothing (at most the graph's diameter). Lineage is cut
-    with ``checkpoint()`` each round so long chains stay cheap to plan and to
-    recover.
+    Each group is linked to the smallest group of each of its tags, so a tag shared
+    by many groups adds one edge for each and not one for each pair.
     """
     membership = (
         state_config.select(F.col("id").alias("group_id"), "tag_uuid")
@@ -27,23 +25,16 @@ def tag_group_components(state_config: DataFrame, value_config: DataFrame, max_r
         .where(F.col("group_id").isNotNull())
         .distinct()
     )
-    labels = membership.select("group_id").distinct().withColumn("component", F.col("group_id"))
-    for _ in range(max_rounds):
-        tag_min = membership.join(labels, "group_id").groupBy("tag_uuid").agg(F.min("component").alias("_m"))
-        proposed = membership.join(tag_min, "tag_uuid").groupBy("group_id").agg(F.min("_m").alias("_p"))
-        updated = (
-            labels.join(proposed, "group_id", "left")
-            .select("group_id", F.least("component", F.coalesce("_p", "component")).alias("component"))
-            .checkpoint()
-        )
-        changed = updated.join(labels.withColumnRenamed("component", "_old"), "group_id").where(
-            F.col("component") != F.col("_old")
-        )
-        labels = updated
-        if changed.isEmpty():
-            break
-    size = F.count(F.lit(1)).over(Window.partitionBy("component"))
-    return labels.select("group_id", "component", size.alias("size"))
+    first = membership.groupBy("tag_uuid").agg(F.min("group_id").alias("first_id"))
+    components = connected_components(membership.join(first, "tag_uuid"), "group_id", "first_id")
+    labels = (
+        membership.select("group_id")
+        .distinct()
+        .join(components.withColumnRenamed("node", "group_id"), "group_id", "left")
+        .withColumn("component", F.coalesce("component", "group_id"))
+    )
+    sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
+    return labels.join(sizes, "component").select("group_id", "component", "size")
 
 
 _STATIONARY_SCHEMA = T.StructType(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,21 +35,20 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "event
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
-    Jobs keep their streaming checkpoints and intermediate tables below it so that
-    any executor can read them after a failure. When the session does not name one
-    (a local test session), a fresh folder under the system temp dir is set.
+    Jobs keep their checkpoints and intermediate tables below it so that any executor
+    can read them after a failure. Only a local session that names none gets a fresh
+    folder under the system's temp folder; on a cluster that is an error, because
+    executors would not share it.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    import tempfile
-
-    local = tempfile.mkdtemp(prefix="eventide-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not configured:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        configured = tempfile.mkdtemp(prefix="eventide-checkpoints-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(configured)
+    return configured.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
