@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import decontamination, quality_rules, sharding, url_filter
+from eventide.llm import decontamination, near_duplicates, quality_rules, sharding, url_filter
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> DataFrame:
@@ -81,3 +81,8 @@ def find_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("found.n_hit") > 0).alias("contaminated"),
         "found.spans",
     )
+
+
+def group_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of near-duplicates and the one document of it that is kept."""
+    return near_duplicates.group_near_duplicates(_read(spark, tables_dir, "documents", "doc_id", "text"))
