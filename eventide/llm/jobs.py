@@ -9,7 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import decontamination, near_duplicates, quality_rules, sharding, url_filter
+from eventide.llm import (
+    decontamination,
+    near_duplicates,
+    quality_rules,
+    repeated_passages,
+    sharding,
+    url_filter,
+)
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> DataFrame:
@@ -86,3 +93,11 @@ def find_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of near-duplicates and the one document of it that is kept."""
     return near_duplicates.group_near_duplicates(_read(spark, tables_dir, "documents", "doc_id", "text"))
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document lie in repeated passages, and a digest of the others."""
+    docs = _read(spark, tables_dir, "documents", "doc_id", "text")
+    kept = repeated_passages.remove_repeated_passages(docs)
+    digest = F.sha2(F.col("kept_text").cast("binary"), 256)
+    return kept.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
