@@ -6,10 +6,14 @@ place of long texts.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import (
+    bpe,
     decontamination,
     near_duplicates,
     quality_rules,
@@ -101,3 +105,22 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = repeated_passages.remove_repeated_passages(docs)
     digest = F.sha2(F.col("kept_text").cast("binary"), 256)
     return kept.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def read_tokenizer(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
+    """The content of a tokenizer file; the folder defaults to the one that TOKENIZER_DIR names."""
+    return (Path(folder or os.environ["TOKENIZER_DIR"]) / name).read_text(encoding="utf-8")
+
+
+def tokenize_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token counts of every document, with digests of its token ids and of the text they decode to."""
+    vocabulary = read_tokenizer(tokenizer_dir)
+    encoded = bpe.encode_texts(_read(spark, tables_dir, "documents", "doc_id", "text"), vocabulary)
+    decoded = bpe.decode_ids(encoded.select("row.doc_id", "found.ids"), vocabulary)
+    ids = F.array_join(F.col("row.ids").cast("array<string>"), ",")
+    return decoded.select(
+        "row.doc_id",
+        F.size("row.ids").cast("long").alias("n_tokens"),
+        F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("found.text").cast("binary"), 256).alias("decoded_sha256"),
+    )

@@ -37,7 +37,7 @@ def scan_texts(
         for batch in batches:
             for part, texts in slices(batch, batch.column(0).field(text)):
                 columns = work(texts)
-                made = [pa.array(columns[f.name], f.type) for f in kinds]
+                made = [c if isinstance(c := columns[f.name], pa.Array) else pa.array(c, f.type) for f in kinds]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.StructArray.from_arrays(made, fields=list(kinds))], ["row", "found"]
                 )

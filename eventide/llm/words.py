@@ -116,8 +116,8 @@ def window_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batch: pa.RecordBatch, text: pa.Array, limit: int = 4 << 20) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    """A batch and its texts in parts of about ``limit`` bytes of text, or one longer text alone."""
-    offsets, _ = text_buffers(text)
+    """A batch and its texts (or lists of 32-bit ids) in parts of about ``limit`` bytes, or one longer text alone."""
+    offsets = text.offsets.to_numpy() * 4 if pa.types.is_list(text.type) else text_buffers(text)[0]
     begin = 0
     while begin < batch.num_rows:
         end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + limit, "right")) - 1)
