@@ -16,6 +16,8 @@ from eventide.llm import (
     bpe,
     decontamination,
     near_duplicates,
+    personal_data,
+    quality_classifier,
     quality_rules,
     repeated_passages,
     sharding,
@@ -124,3 +126,37 @@ def tokenize_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str
         F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("found.text").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts of what patterns match, and the places of all passages."""
+    docs = _read(spark, tables_dir, "documents", "doc_id", "text")
+    found = personal_data.find_personal_data(docs, personal_data.train_tagger())
+    spans = F.col("found.spans")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(spans, lambda s: s["base"] & (s["kind"] == kind))).cast("long").alias(f"n_{kind}")
+
+    def places(of: Column) -> Column:
+        return F.array_join(F.transform(of, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = places(F.filter(spans, lambda s: s["base"]))
+    return found.select(
+        "row.doc_id",
+        *[count(kind) for kind in personal_data.KINDS],
+        F.sha2(base.cast("binary"), 256).alias("base_sha256"),
+        places(spans).alias("spans"),
+    )
+
+
+def score_quality(spark: SparkSession, tables_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Quality score of every document; one label in five is never learned from, so that it can test the scores."""
+    docs = _read(spark, tables_dir, "documents", "doc_id", "text")
+    labels = _read(spark, tables_dir, "labels", "doc_id", "quality").where(~quality_classifier.is_held_out("doc_id"))
+    scored = quality_classifier.score_texts(docs, *quality_classifier.train_classifier(docs, labels))
+    return scored.select(
+        "row.doc_id",
+        quality_classifier.is_held_out("row.doc_id").alias("held_out"),
+        "found.score",
+        (F.col("found.score") >= threshold).cast("int").alias("predicted"),
+    )

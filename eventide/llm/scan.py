@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,3 +44,30 @@ def scan_texts(
                 )
 
     return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")).mapInArrow(run, schema)
+
+
+def sum_tables(rows: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
+    """Add up named arrays that each task counts over all its rows.
+
+    Each task sends one array for each name; they are added on the executors, and only the sums, whose
+    size does not depend on the number of rows, come back. Arrays of one name have one length.
+    """
+    schema = pa.schema([("name", pa.string()), ("table", pa.binary())])
+
+    def rows_of(tables: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for name, table in tables.items():
+            yield pa.RecordBatch.from_pylist([{"name": name, "table": table.astype(np.float64).tobytes()}], schema)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from rows_of(count(batches))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[str, np.ndarray] = {}
+        for batch in batches:
+            for name, data in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                table = np.frombuffer(data.as_py(), np.float64)
+                sums[name] = sums[name] + table if name in sums else table
+        yield from rows_of(sums)
+
+    added = rows.mapInArrow(send, "name string, table binary").repartition("name").mapInArrow(add, "name string, table binary")
+    return {row["name"]: np.frombuffer(row["table"], np.float64) for row in added.collect()}
