@@ -68,8 +68,9 @@ class FMIndex:
 
     def search(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Find the rows of ``patterns`` that occur: their numbers and ranges of suffixes."""
-        found = np.arange(len(patterns))
-        low, high = np.zeros(len(patterns), np.int64), np.full(len(patterns), self.size, np.int64)
+        # Symbols beyond the text's greatest have no place in its tables.
+        found = np.flatnonzero(patterns.max(axis=1, initial=0) < 1 << self.bits)
+        low, high = np.zeros(len(found), np.int64), np.full(len(found), self.size, np.int64)
         for column in range(patterns.shape[1] - 1, -1, -1):
             symbol = patterns[found, column]
             low = self.before[symbol] + self.rank(symbol, low)

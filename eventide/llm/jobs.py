@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from eventide.llm import (
     bpe,
     decontamination,
+    language_id,
     near_duplicates,
     personal_data,
     quality_classifier,
@@ -160,3 +161,10 @@ def score_quality(spark: SparkSession, tables_dir: str, threshold: float = 0.3)
         "found.score",
         (F.col("found.score") >= threshold).cast("int").alias("predicted"),
     )
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every page, by a model of the documents whose language is known."""
+    model = language_id.train_language_model(_read(spark, tables_dir, "documents", "text", "lang"))
+    pages = _read(spark, tables_dir, "pages", "page_id", "url", "html")
+    return language_id.identify_languages(pages, model).select("row.page_id", "found.*")

@@ -213,7 +213,7 @@ def group_near_duplicates(
     named = distinct.join(components, distinct["id"] == components["node"], "left").select(
         *prints, F.coalesce("component", "id").alias("component")
     )
-    component = F.coalesce("component", "id")
+    component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
     return described.join(named, prints, "left").select(
         F.col("id").alias(key),
         "n_shingles",

@@ -9,7 +9,7 @@ passes is calibrated on labelled rows.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -167,27 +167,23 @@ def grow_forest(rows: np.ndarray, trees: int = 100, sample: int = 256, seed: int
     return Forest(*columns, np.array(roots, int), -np.inf)
 
 
-def fit_forest(rows: np.ndarray, good: np.ndarray, wrongly_failed: float = 0.003) -> Forest:
+def fit_forest(rows: np.ndarray, good: np.ndarray, wrongly_failed: float = 0.003, seed: int = 7) -> Forest:
     """Grow on half of the good rows and calibrate on the rest and the bad rows.
 
     The threshold is the path length that parts good from bad with the fewest errors
     per class, but never one that fails more than ``wrongly_failed`` of the good rows.
-    Without good rows, every row passes; without bad ones, ``wrongly_failed`` decides.
+    Without rows of both kinds there is nothing to tell apart, and every row passes.
     """
-    half = np.arange(len(rows)) % 2 == 0
-    forest = grow_forest(rows[good & half])
+    half = np.random.default_rng(seed).permutation(len(rows)) % 2 == 0
+    forest = grow_forest(rows[good & half], seed=seed)
     held, bad = np.sort(forest.path_length(rows[good & ~half])), np.sort(forest.path_length(rows[~good]))
-    if not len(held):
+    if not len(held) or not len(bad):
         return forest
-    highest = held[int(wrongly_failed * len(held))]
-    threshold = highest
-    if len(bad):
-        cuts = np.unique(np.concatenate([held, bad]))
-        cuts = cuts[cuts <= highest]
-        errors = np.searchsorted(held, cuts) / len(held) + 1 - np.searchsorted(bad, cuts) / len(bad)
-        best = cuts[errors <= errors.min() + 1e-12]
-        threshold = (best[0] + best[-1]) / 2
-    return Forest(**{**forest.__dict__, "threshold": float(threshold)})
+    cuts = np.unique(np.concatenate([held, bad]))
+    cuts = cuts[cuts <= held[int(wrongly_failed * len(held))]]
+    errors = np.searchsorted(held, cuts) / len(held) + 1 - np.searchsorted(bad, cuts) / len(bad)
+    best = cuts[errors <= errors.min() + 1e-12]
+    return replace(forest, threshold=float((best[0] + best[-1]) / 2))
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, most_labels: int) -> DataFrame:
