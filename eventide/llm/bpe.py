@@ -50,12 +50,17 @@ class BytePairs:
         for rank, merge in enumerate(spec["model"]["merges"]):
             left, right = (bytes(letters[c] for c in part) for part in (merge.split(" ") if isinstance(merge, str) else merge))
             self.merges[self.ids[left], self.ids[right]] = (rank, self.ids[left + right])
-        self.ranks = {pair: rank for pair, (rank, _) in self.merges.items()}
-        self.merged = [token for _, token in sorted(self.merges.values())]
-        self.reach: dict[bytes, int] = {}  # the longest token for each start of three bytes
+        self.size = 2 + max([*self.ids.values(), *self.special.values()])  # the last number stands for no token
+        self.merged = np.array([token for _, token in sorted(self.merges.values())])
+        codes = np.array([a * self.size + b for a, b in self.merges])
+        self.code_ranks = np.array([rank for rank, _ in self.merges.values()])[np.argsort(codes)]
+        self.codes = np.sort(codes)
+        self.byte_ids = np.array([self.ids[bytes([b])] for b in range(256)])
+        lengths: dict[bytes, set[int]] = {}
         for token in self.ids:
-            if len(token) > 2:
-                self.reach[token[:3]] = max(len(token), self.reach.get(token[:3], 0))
+            if len(token) > 3:
+                lengths.setdefault(token[:4], {3, 2, 1}).add(len(token))
+        self.lengths = {start: sorted(found, reverse=True) for start, found in lengths.items()}
         self.most_words = most_words
         self.pairs = np.zeros(0, np.int64)  # sorted, with whether the two tokens stay apart
         self.apart = np.zeros(0, bool)
@@ -79,23 +84,62 @@ class BytePairs:
         longest_first = sorted(self.special, key=len, reverse=True)
         return re.compile(f"({'|'.join(map(re.escape, longest_first))})") if longest_first else re.compile("(?!)")
 
-    def merge(self, word: bytes) -> list[int]:
-        """Merge the pair of the lowest rank, the leftmost first, until none is left."""
-        if len(word) > 40:
-            return self._merge_long(word)
-        tokens = [self.ids[word[i : i + 1]] for i in range(len(word))]
-        rank, none = self.ranks.get, len(self.merged)
-        while len(tokens) > 1:
-            found = [rank(pair, none) for pair in zip(tokens, tokens[1:])]
-            best = min(found)
-            if best == none:
-                break
-            at = found.index(best)
-            tokens[at : at + 2] = [self.merged[best]]
-        return tokens
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair's merge, or the number of merges if there is none."""
+        codes = left * self.size + right
+        place = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+        return np.where(self.codes[place] == codes, self.code_ranks[place], len(self.merged))
+
+    def merge(self, words: list[bytes]) -> list[list[int]]:
+        """For each word merge the pair of the lowest rank, the leftmost first, until none is left.
+
+        Words of like length go through the steps together, one merge of each at a time.
+        """
+        result: list[list[int]] = [[] for _ in words]
+        lengths = np.array([len(word) for word in words])
+        order = np.argsort(lengths, kind="stable")
+        for group in np.array_split(order, range(20_000, len(order), 20_000)):
+            long = group[lengths[group] > 64]
+            for at in long:
+                result[at] = self._merge_long(words[at])
+            group = group[: len(group) - len(long)]
+            if len(group):
+                for at, tokens in zip(group, self._merge_together([words[i] for i in group]), strict=True):
+                    result[at] = tokens
+        return result
+
+    def _merge_together(self, words: list[bytes]) -> list[list[int]]:
+        width = max(2, max(map(len, words)))
+        left = np.array([len(word) for word in words])
+        # One column more than the words need, so that there is always something to move in.
+        table = np.frombuffer(b"".join(word.ljust(width + 1, b"\0") for word in words), np.uint8)
+        columns = np.arange(width + 1)
+        tokens = np.where(columns < left[:, None], self.byte_ids[table].reshape(len(words), -1), self.size - 1)
+        ranks = self._rank(tokens[:, :-1], tokens[:, 1:])
+        none, rows = len(self.merged), np.arange(len(words))
+        while True:
+            best = ranks[rows].argmin(axis=1)
+            open_rows = ranks[rows, best] < none
+            rows, best = rows[open_rows], best[open_rows]
+            if not len(rows):
+                return [row[:size].tolist() for row, size in zip(tokens, left, strict=True)]
+            merged = self.merged[ranks[rows, best]]
+            after = np.minimum(columns + (columns > best[:, None]), width)
+            moved = np.take_along_axis(tokens[rows], after, axis=1)
+            moved[np.arange(len(rows)), best] = merged
+            moved[:, -1] = self.size - 1
+            tokens[rows] = moved
+            left[rows] -= 1
+            shifted = np.take_along_axis(ranks[rows], np.minimum(after[:, :-1], width - 1), axis=1)
+            shifted[:, -1] = none
+            at = np.arange(len(rows))
+            shifted[at, best] = self._rank(merged, moved[at, best + 1])
+            before = np.flatnonzero(best > 0)
+            shifted[before, best[before] - 1] = self._rank(moved[before, best[before] - 1], merged[before])
+            ranks[rows] = shifted
 
     def _merge_long(self, word: bytes) -> list[int]:
-        """The same with a heap of pairs, whose time grows little faster than the word."""
+        """The same for one long word, with a heap of pairs, so that time grows little faster than the word."""
         tokens: list[int | None] = [self.ids[word[i : i + 1]] for i in range(len(word))]
         after, before = list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
         heap = []
@@ -119,14 +163,16 @@ class BytePairs:
         return [t for t in tokens if t is not None]
 
     def guess(self, word: bytes) -> list[int]:
-        """Greedy longest match from the left."""
+        """Greedy longest match from the left; only lengths that tokens of the same start have are tried."""
         tokens, at = [], 0
+        ids, lengths = self.ids, self.lengths
         while at < len(word):
-            end = min(len(word), at + self.reach.get(word[at : at + 3], 2))
-            while (token := self.ids.get(word[at:end])) is None:
-                end -= 1
-            tokens.append(token)
-            at = end
+            for length in lengths.get(word[at : at + 4], (3, 2, 1)):
+                piece = word[at : at + length]
+                if piece in ids:
+                    break
+            tokens.append(ids[piece])
+            at += len(piece)
         return tokens
 
     def stay_apart(self, pairs: np.ndarray) -> np.ndarray:
@@ -135,7 +181,8 @@ class BytePairs:
         if len(new):
             spelling = self.spelling
             halves = [(int(p) >> 32, int(p) & 0xFFFFFFFF) for p in new]
-            apart = np.array([self.merge(spelling[a] + spelling[b]) == [a, b] for a, b in halves])
+            merged = self.merge([spelling[a] + spelling[b] for a, b in halves])
+            apart = np.array([tokens == [a, b] for tokens, (a, b) in zip(merged, halves, strict=True)])
             order = np.argsort(np.concatenate([self.pairs, new]), kind="stable")
             self.pairs = np.concatenate([self.pairs, new])[order]
             self.apart = np.concatenate([self.apart, apart])[order]
@@ -157,8 +204,9 @@ class BytePairs:
         owner = np.repeat(np.arange(len(words)), sizes)
         inside = np.flatnonzero(owner[1:] == owner[:-1])
         failed = inside[~self.stay_apart((flat[inside] << 32) + flat[inside + 1])]
-        for word in np.unique(owner[failed]):
-            guesses[word] = self.merge(words[word])
+        wrong = np.unique(owner[failed]).tolist()
+        for word, tokens in zip(wrong, self.merge([words[i] for i in wrong]), strict=True):
+            guesses[word] = tokens
         return guesses
 
     def learn(self, units: set[str]) -> None:
