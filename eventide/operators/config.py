@@ -9,6 +9,8 @@ only below a checked row count.
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,21 +41,18 @@ def join_config(
     return big.join(small, on, how)
 
 
-_COUNTS: dict[int, int] = {}
+_COUNTS: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def _row_count(df: DataFrame) -> int:
-    """Row count of a config-sized frame, remembered per logical plan.
+    """Row count of a config-sized frame, remembered as long as the frame itself is in use.
 
-    Several operators join the same config table; the count only steers the
-    broadcast choice, so a remembered count never changes a result.
+    Several operators of one job join the same frame. A later job reads its tables
+    anew and so counts anew, however the tables have grown.
     """
-    key = df.semanticHash()
-    if key not in _COUNTS:
-        if len(_COUNTS) > 1024:
-            _COUNTS.clear()
-        _COUNTS[key] = df.count()
-    return _COUNTS[key]
+    if df not in _COUNTS:
+        _COUNTS[df] = df.count()
+    return _COUNTS[df]
 
 
 def tag_catalog(state_config: DataFrame, value_config: DataFrame) -> DataFrame:

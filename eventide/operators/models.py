@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from eventide.operators.config import join_config
 from eventide.operators.graph import connected_components
 from eventide.operators.periods import state_share_per_group
+from eventide.session import materialize
 
 
 def tag_group_components(state_config: DataFrame, value_config: DataFrame) -> DataFrame:
@@ -103,45 +104,42 @@ def next_state_prediction(counts: DataFrame) -> DataFrame:
     )
 
 
-def machine_state_clusters(events: DataFrame, start: int, end: int, k: int = 4, seed: int = 7) -> DataFrame:
-    """Operating profiles: k-means over each machine's time shares of its main states.
+def machine_state_clusters(
+    events: DataFrame, start: int, end: int, k: int = 4, seed: int = 7, features: int = 32
+) -> DataFrame:
+    """Operating profiles: k-means over each machine's time shares of its states.
 
-    Features are the shares of the fleet's most common state names (by time);
-    other names are folded into one ``other`` share. Clustering runs in
+    Every state counts: names are hashed into ``features`` numbered features, each the
+    share of time in its names. So the number of different names may grow with the
+    fleet. The dominant state is each machine's own largest share. Clustering runs in
     Spark ML, distributed over machines.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    shares = state_share_per_group(events, start, end)
-    top = [
-        r["event_name"]
-        for r in shares.groupBy("event_name").agg(F.sum("duration_ms").alias("d")).orderBy(F.col("d").desc(), "event_name").limit(6).collect()
-    ]
-    feature_of = F.when(F.col("event_name").isin(*top), F.col("event_name")).otherwise(F.lit("other")) if top else F.lit("other")
-    cols = top + ["other"]
+    shares = materialize(state_share_per_group(events, start, end), "state-shares")
+    feature = F.pmod(F.xxhash64("event_name"), F.lit(features))
+    numbers = list(range(features))
     wide = (
-        shares.withColumn("_f", feature_of)
+        shares.withColumn("_feature", feature)
         .groupBy("state_config_id")
-        .pivot("_f", cols)
+        .pivot("_feature", numbers)
         .agg(F.sum("share"))
-        .fillna(0.0, subset=cols)
+        .fillna(0.0, subset=[str(n) for n in numbers])
     )
-    renamed = wide.select("state_config_id", *[F.col(f"`{c}`").alias(f"share_{i}") for i, c in enumerate(cols)])
-    feats = [f"share_{i}" for i in range(len(cols))]
-    vec = VectorAssembler(inputCols=feats, outputCol="features").transform(renamed)
-    k = min(k, vec.count())
+    vectors = VectorAssembler(inputCols=[str(n) for n in numbers], outputCol="features").transform(wide)
+    k = min(k, vectors.count())
     if k >= 2:
-        out = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vec).transform(vec)
+        clustered = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors).transform(vectors)
     else:
         # One machine (or none) forms a single profile.
-        out = vec.withColumn("cluster", F.lit(0))
-    dominant = F.array_max(F.array(*[F.struct(F.col(f).alias("share"), F.lit(c).alias("name")) for f, c in zip(feats, cols)]))
-    return out.select(
+        clustered = vectors.withColumn("cluster", F.lit(0))
+    largest = F.max(F.struct("share", F.col("event_name").alias("name"))).alias("_largest")
+    return clustered.join(shares.groupBy("state_config_id").agg(largest), "state_config_id").select(
         "state_config_id",
         F.col("cluster").cast("int").alias("cluster"),
-        dominant["name"].alias("dominant_state"),
-        dominant["share"].alias("dominant_share"),
+        F.col("_largest.name").alias("dominant_state"),
+        F.col("_largest.share").alias("dominant_share"),
     )
 
 
@@ -168,20 +166,21 @@ def event_duration_forecast(events: DataFrame, history: int = 5) -> DataFrame:
         .agg(F.sum("actual_ms").alias("_s"), F.count(F.lit(1)).alias("_n"))
     )
     upto = Window.partitionBy("event_name").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    nxt = F.lead("day").over(Window.partitionBy("event_name").orderBy("day"))
-    cumulative = daily.select(
-        "event_name",
-        "day",
-        (F.sum("_s").over(upto) / F.sum("_n").over(upto)).alias("_label_mean"),
-        nxt.alias("_next_day"),
+    label_mean = F.sum("_s").over(upto) / F.sum("_n").over(upto)
+    known = daily.select("event_name", F.col("day").alias("from_day"), label_mean.alias("_label_mean"))
+    # Each day on which events start takes the mean as of the latest earlier day, however long ago:
+    # both kinds of days are put in one order and the mean is carried forward.
+    keyed = with_d.withColumn("day", _utc_day("ts_start"))
+    days = keyed.select("event_name", "day").distinct()
+    steps = known.select("event_name", F.col("from_day").alias("day"), F.lit(1).alias("_after"), "_label_mean").unionByName(
+        days.select("event_name", "day", F.lit(0).alias("_after"), F.lit(None).cast("double").alias("_label_mean"))
     )
-    # The mean as of the end of ``day`` applies to every later day up to the next update.
-    prior = cumulative.select(
-        "event_name",
-        F.explode(F.sequence(F.col("day") + 1, F.coalesce(F.col("_next_day"), F.col("day") + 366))).alias("day"),
-        "_label_mean",
+    carried = Window.partitionBy("event_name").orderBy("day", "_after").rowsBetween(Window.unboundedPreceding, -1)
+    prior = (
+        steps.withColumn("_label_mean", F.last("_label_mean", ignorenulls=True).over(carried))
+        .where("_after = 0")
+        .drop("_after")
     )
-    keyed = with_d.withColumn("day", _utc_day("ts_start"))
     joined = join_config(keyed, prior, ["event_name", "day"], "left", measured=False)
     return joined.select(
         "state_config_id",

@@ -7,7 +7,7 @@ orderings use a bucketed prefix scan instead of one window per shard.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.columns import MS_PER_HOUR, digit_time, finite_number, ms_to_date, ms_to_timestamp, timestamp_to_ms
@@ -140,8 +140,12 @@ def unconfigured_tags(measurements: DataFrame, state_config: DataFrame, value_co
     tags = configured_tags(state_config, value_config)
     counts = measurements.groupBy("id").agg(F.count(F.lit(1)).alias("rows"))
     unknown = counts.join(tags.withColumnRenamed("tag_uuid", "id"), "id", "left_anti")
-    normal = tags.groupBy(F.lower(F.trim("tag_uuid")).alias("_norm")).agg(F.min("tag_uuid").alias("near_match"))
-    return unknown.withColumn("_norm", F.lower(F.trim("id"))).join(normal, "_norm", "left").select("id", "rows", "near_match")
+
+    def plain(tag: str) -> Column:
+        return F.lower(F.regexp_replace(tag, r"(?U)^\s+|\s+$", ""))
+
+    normal = tags.groupBy(plain("tag_uuid").alias("_norm")).agg(F.min("tag_uuid").alias("near_match"))
+    return unknown.withColumn("_norm", plain("id")).join(normal, "_norm", "left").select("id", "rows", "near_match")
 
 
 def usable_time_records(measurements: DataFrame) -> DataFrame:

@@ -42,11 +42,25 @@ VALUE = 1
 TARGET_ROWS = 4_000_000
 # Smallest bucket width: a second (in epoch ms).
 MIN_WIDTH_MS = 1_000
+# Time slice in which rows are counted to find how dense a key gets.
+SLICE_MS = 3_600_000
 
 
 def tag_volume(records: DataFrame) -> DataFrame:
-    """Rows and time span per tag id: ``(id, n, lo, hi)``; reads only ``id`` and ``t``."""
-    return records.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.min("t").alias("lo"), F.max("t").alias("hi"))
+    """Rows per tag id and the most in any hour: ``(id, n, dense)``; reads only ``id`` and ``t``."""
+    hours = records.groupBy("id", F.floor(F.col("t") / SLICE_MS).alias("_hour")).agg(F.count(F.lit(1)).alias("_n"))
+    return hours.groupBy("id").agg(F.sum("_n").alias("n"), F.max("_n").alias("dense"))
+
+
+def _width(target_rows: int) -> Column:
+    """Bucket width in ms at which even the densest hour leaves about ``target_rows`` in a bucket.
+
+    It follows from how many rows lie close together and not from the first and last
+    time, so a stray time far off adds a bucket and stretches none. Rounded down to a
+    power of two so that buckets align across runs.
+    """
+    raw = F.lit(float(SLICE_MS)) * F.lit(target_rows) / F.col("dense")
+    return F.pow(F.lit(2.0), F.floor(F.log2(F.greatest(raw, F.lit(float(MIN_WIDTH_MS)))))).cast("bigint")
 
 
 def bucket_widths(volume: DataFrame, targets: DataFrame, target_rows: int = TARGET_ROWS) -> DataFrame:
@@ -60,12 +74,9 @@ def bucket_widths(volume: DataFrame, targets: DataFrame, target_rows: int = TARG
         targets.select("tag_uuid", "value_config_id")
         .join(volume.withColumnRenamed("id", "tag_uuid"), "tag_uuid")
         .groupBy("value_config_id")
-        .agg(F.sum("n").alias("_n"), F.min("lo").alias("_lo"), F.max("hi").alias("_hi"))
+        .agg(F.sum("n").alias("n"), F.sum("dense").alias("dense"))
     )
-    raw = (F.col("_hi") - F.col("_lo") + 1) * F.lit(target_rows) / F.col("_n")
-    # Round the width up to a power of two (in ms) so buckets align across runs.
-    width = F.pow(F.lit(2.0), F.ceil(F.log2(F.greatest(raw, F.lit(float(MIN_WIDTH_MS)))))).cast("bigint")
-    return per_config.where(F.col("_n") > target_rows).select("value_config_id", width.alias("bucket_ms"))
+    return key_widths(per_config, "value_config_id", target_rows)
 
 
 def _sum_if(cond: Column, value: Column) -> Column:
@@ -224,12 +235,10 @@ def bucketed_value_rows(routed: DataFrame, widths: DataFrame, close_all: bool =
 def key_widths(volume: DataFrame, key: str, target_rows: int = TARGET_ROWS) -> DataFrame:
     """``(key, bucket_ms)`` for keys with more than ``target_rows`` rows.
 
-    ``volume`` has ``key, n, lo, hi`` (see :func:`tag_volume`); at most
+    ``volume`` has ``key, n, dense`` (see :func:`tag_volume`); at most
     ``rows / target_rows`` keys qualify, so the result is small by construction.
     """
-    raw = (F.col("hi") - F.col("lo") + 1) * F.lit(target_rows) / F.col("n")
-    width = F.pow(F.lit(2.0), F.ceil(F.log2(F.greatest(raw, F.lit(float(MIN_WIDTH_MS)))))).cast("bigint")
-    return volume.where(F.col("n") > target_rows).select(key, width.alias("bucket_ms"))
+    return volume.where(F.col("n") > target_rows).select(key, _width(target_rows).alias("bucket_ms"))
 
 
 def neighbor_time(

@@ -29,9 +29,6 @@ SNAPSHOT_AT = 1_772_755_200_000
 BACKFILL_DAY = (1_772_668_800_000, 1_772_755_200_000)
 
 
-_SPLIT_NEEDED: dict[int, bool] = {}
-
-
 class History:
     """Inputs and shared intermediate results of the batch jobs over one folder."""
 
@@ -78,15 +75,10 @@ class History:
     def _checked(self, widths: DataFrame) -> DataFrame | None:
         """``widths`` when any key needs splitting (a small table by construction), else None.
 
-        The answer only chooses between two plans that return the same rows, so
-        it is remembered per logical plan for the session.
+        The answer only chooses between two plans that return the same rows. Each
+        ``History`` asks anew, so a table that has grown since is seen as it is.
         """
-        key = widths.semanticHash()
-        if key not in _SPLIT_NEEDED:
-            if len(_SPLIT_NEEDED) > 1024:
-                _SPLIT_NEEDED.clear()
-            _SPLIT_NEEDED[key] = not widths.isEmpty()
-        return F.broadcast(widths) if _SPLIT_NEEDED[key] else None
+        return None if widths.isEmpty() else F.broadcast(widths)
 
     @cached_property
     def tag_widths(self) -> DataFrame | None:
@@ -111,7 +103,7 @@ class History:
 
     @cached_property
     def tag_volume(self) -> DataFrame:
-        """Rows and time span per tag, from the ``id`` and ``t`` columns only."""
+        """Rows per tag and in its densest hour, from the ``id`` and ``t`` columns only."""
         return timeline.tag_volume(self.records.select("id", "t"))
 
     def value_rows(self, close: str = values.CLOSE_ALL, detail: bool = False) -> DataFrame:

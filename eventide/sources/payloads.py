@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from eventide.functions.columns import DIGITS_PATTERN
 
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+# JSON types of a reading's value: a number, text or null.
+_VALUE_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*|STRING|VOID)$"
 
 
 def _field_type(doc: Column, name: str) -> Column:
@@ -22,8 +24,8 @@ def _field_type(doc: Column, name: str) -> Column:
 def decode_payload_column(data: Column) -> Column:
     """A struct with the decoded reading and how the payload decodes.
 
-    Fields: ``decodable`` (data is an object, ``id`` a string, ``t`` an integer
-    JSON number or a digit string), ``id``, ``v`` (strings as is, numbers as
+    Fields: ``decodable`` (data is an object, ``id`` a string, ``v`` a number, text or
+    missing, ``t`` an integer JSON number or a digit string), ``id``, ``v`` (strings as is, numbers as
     their text), ``q`` (a JSON boolean, else NULL), ``t`` (epoch ms),
     ``q_type`` and ``v_type`` (the JSON type names, for shape reports).
     """
@@ -36,7 +38,8 @@ def decode_payload_column(data: Column) -> Column:
     t_text = F.try_variant_get(doc, "$.t", "string")
     is_object = top.startswith("OBJECT<")
     t_ok = t_type.isin(*_INTEGER_TYPES) | ((t_type == "STRING") & t_text.rlike(DIGITS_PATTERN))
-    decodable = F.coalesce(is_object & (id_type == "STRING") & t_ok, F.lit(False))
+    v_ok = v_type.isNull() | v_type.rlike(_VALUE_TYPES)
+    decodable = F.coalesce(is_object & (id_type == "STRING") & t_ok & v_ok, F.lit(False))
     return F.struct(
         decodable.alias("decodable"),
         F.try_variant_get(doc, "$.id", "string").alias("id"),

@@ -34,7 +34,7 @@ from eventide.operators import config, events, periods, quality, readings, signa
 from eventide.operators.config import join_config
 from eventide.sources.payloads import decode_payloads, typed_readings
 from eventide.sources.tables import PAYLOADS_SCHEMA, VALUES_SCHEMA
-from eventide.streaming.tables import AdditiveLog, GroupReplaceLog, KeyedLog
+from eventide.streaming.tables import AdditiveLog, FirstLog, GroupReplaceLog, KeyedLog, TailReplaceLog
 
 READINGS_SCHEMA = T.StructType(
     [
@@ -177,11 +177,11 @@ class LiveJobSettings:
     """Where the live job reads and writes, and its report parameters.
 
     ``period_start``/``period_end`` bound the hourly reports; an open event is
-    taken to last until ``period_end``. ``dedup_horizon_ms`` bounds how far
-    back (in arrival time) the de-duplication looks for an earlier copy.
+    taken to last until ``period_end``. ``source`` is the folder (or single file) of
+    raw payloads in Parquet, or any streaming DataFrame with their columns.
     """
 
-    source: str
+    source: str | DataFrame
     state_config: str
     value_config: str
     sink_dir: str
@@ -189,10 +189,8 @@ class LiveJobSettings:
     outputs: tuple[str, ...] = ALL_OUTPUTS
     period_start: int = 1_772_323_200_000
     period_end: int = 1_773_187_200_000
-    dedup_horizon_ms: int = 24 * MS_PER_HOUR
     allowed_disorder_ms: int = 2_000
     max_files_per_trigger: int | None = None
-    file_glob: str | None = None
 
 
 class LiveTables:
@@ -212,7 +210,7 @@ class LiveTables:
         self.state_log = KeyedLog(p("state_log"), STATE_LOG_SCHEMA, ["group_id", "seq"])
         self.rejects = KeyedLog(p("rejects"), REJECTS_SCHEMA, ["source", "seq"])
         self.events = KeyedLog(p("events"), EVENTS_SCHEMA, ["state_config_id", "ts_start"])
-        self.values = KeyedLog(p("values"), VALUES_SCHEMA, ["value_config_id", "reading_seq"])
+        self.values = TailReplaceLog(p("values"), VALUES_SCHEMA, "value_config_id", "last_updated")
         self.board = KeyedLog(p("board"), BOARD_SCHEMA, ["state_config_id"])
         self.alerts = KeyedLog(p("alerts"), ALERTS_SCHEMA, ["state_config_id", "ts_start"])
         self.minute_counts = AdditiveLog(p("minute_counts"), MINUTE_COUNTS_SCHEMA, ["id", "minute"])
@@ -221,21 +219,27 @@ class LiveTables:
         self.state_hours = GroupReplaceLog(
             p("state_hours"), STATE_HOURS_SCHEMA, ["state_config_id", "hour", "event_name"], ["state_config_id"]
         )
-        self.dedup = KeyedLog(p("dedup"), DEDUP_SCHEMA, ["seq"])
+        self.dedup = FirstLog(p("dedup"), DEDUP_SCHEMA, ["id", "t", "v"], "seq")
         self.shard_high = KeyedLog(p("shard_high"), SHARD_HIGH_SCHEMA, ["shard"])
         self.late = AdditiveLog(p("late"), LATE_SCHEMA, ["shard"], maxima=["max_lateness_ms"])
 
 
-def payload_stream(
-    spark: SparkSession, source: str, max_files_per_trigger: int | None = None, file_glob: str | None = None
-) -> DataFrame:
-    """The raw payload files in folder ``source`` (optionally only names matching
-    ``file_glob``) as a stream with a fixed schema."""
+def payload_stream(spark: SparkSession, source: str | DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw payloads as a stream with a fixed schema.
+
+    ``source`` is a streaming DataFrame from any source (a broker, say), which is used as it is, or
+    the path of a Parquet table: a folder of part files or a single file.
+    """
+    if isinstance(source, DataFrame):
+        return source.select(*[F.col(f.name).cast(f.dataType) for f in PAYLOADS_SCHEMA.fields])
     reader = spark.readStream.schema(PAYLOADS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+    folder, _, name = source.rstrip("/").rpartition("/")
+    files = spark.read.schema(PAYLOADS_SCHEMA).parquet(source).inputFiles()
+    if len(files) == 1 and files[0].rpartition("/")[2] == name:
+        # A stream reads folders; a single file is picked from its own by name.
+        return reader.option("pathGlobFilter", name).parquet(folder or "/")
     return reader.parquet(source)
 
 
@@ -370,6 +374,8 @@ class LiveJob:
                 )
             if "values" in out:
                 t.values.write_batch(self._values(landed, good_fresh, states, touched), batch_id)
+                starts = self.value_configs.join(touched, "group_id").select("value_config_id", "start")
+                t.values.write_starts(starts, batch_id)
             new_events.unpersist()
             states.unpersist()
             touched.unpersist()
@@ -511,26 +517,16 @@ class LiveJob:
         self.tables.shard_high.write_batch(fresh.groupBy("shard").agg(F.max("t").alias("high")), batch_id)
 
     def _dedup(self, fresh: DataFrame, batch_id: int) -> None:
-        """Keep the first record of every ``(id, t, v)``; state looks back ``dedup_horizon_ms`` of arrivals."""
-        first = fresh.groupBy("id", "t", "v").agg(
-            F.min_by(F.struct("seq", "q", "arrival"), F.col("seq")).alias("_r")
-        ).select("_r.seq", "id", "v", "_r.q", "t", "_r.arrival")
-        lo = fresh.agg(F.min(F.unix_millis("arrival"))).first()[0]
-        if lo is None:
-            return
-        earlier = self.tables.dedup.batches(self.spark).where(
-            (F.col("batch_id") < batch_id) & (F.unix_millis("arrival") >= F.lit(lo - self.s.dedup_horizon_ms))
-        )
-        seen = earlier.select(F.col("id").alias("_id"), F.col("t").alias("_t"), F.col("v").alias("_v"))
-        cond = first["id"].eqNullSafe(seen["_id"]) & (first["t"] == seen["_t"]) & first["v"].eqNullSafe(seen["_v"])
-        self.tables.dedup.write_batch(first.join(seen, cond, "left_anti"), batch_id)
+        """The batch's first record of every ``(id, t, v)``; the table keeps the first of all batches."""
+        first = fresh.groupBy("id", "t", "v").agg(F.min_by(F.struct("seq", "q", "arrival"), F.col("seq")).alias("_r"))
+        self.tables.dedup.write_batch(first.select("_r.seq", "id", "v", "_r.q", "t", "_r.arrival"), batch_id)
 
 
 def run_live_job(spark: SparkSession, settings: LiveJobSettings, available_now: bool = True, processing_time: str | None = None):
     """Start the live job. With ``available_now`` it processes what is there and stops."""
     job = LiveJob(spark, settings)
     writer = (
-        payload_stream(spark, settings.source, settings.max_files_per_trigger, settings.file_glob)
+        payload_stream(spark, settings.source, settings.max_files_per_trigger)
         .writeStream.foreachBatch(job.process)
         .option("checkpointLocation", settings.checkpoint_dir)
     )
