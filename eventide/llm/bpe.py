@@ -11,6 +11,7 @@ from __future__ import annotations
 import heapq
 import json
 import re
+from array import array
 from functools import cached_property
 
 import numpy as np
@@ -217,14 +218,14 @@ class BytePairs:
         parts = [self.split.findall(unit) for unit in new]
         distinct = list({word for words in parts for word in words if word not in self.words})
         encoded = self.encode_words([word.encode() for word in distinct])
-        self.words.update((w, np.array(ids, np.int32).tobytes()) for w, ids in zip(distinct, encoded, strict=True))
+        self.words.update((w, array("i", ids).tobytes()) for w, ids in zip(distinct, encoded, strict=True))
         self.units.update((u, b"".join(map(self.words.get, words))) for u, words in zip(new, parts, strict=True))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The token ids of each text; none for NULL."""
         pieces = [self.specials.split(text or "") for text in texts.to_pylist()]
         found = [[self.unit.findall(p) if i % 2 == 0 else p for i, p in enumerate(text)] for text in pieces]
-        self.learn({unit for text in found for units in text[::2] for unit in units})
+        self.learn(set().union(*(units for text in found for units in text[::2])))
         ids = [
             b"".join(
                 np.int32(self.special[part]).tobytes() if isinstance(part, str) else b"".join(map(self.units.get, part))
@@ -237,12 +238,21 @@ class BytePairs:
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The text of each list of ids; bytes that are no UTF-8 become the replacement character."""
-        offsets, flat = ids.offsets.to_numpy(), ids.values.to_numpy()[ids.offsets[0].as_py() : ids.offsets[-1].as_py()]
-        spelling = self.spelling
-        edges = (offsets - offsets[0]).tolist()
-        tokens = flat.tolist()
-        joined = [b"".join(map(spelling.__getitem__, tokens[a:b])) for a, b in zip(edges[:-1], edges[1:], strict=True)]
-        return pa.array([text.decode("utf-8", "replace") for text in joined], pa.string())
+        offsets = ids.offsets.to_numpy().astype(np.int64)
+        tokens = ids.values.to_numpy()[offsets[0] : offsets[-1]]
+        letters, starts, sizes = self.letters
+        size = sizes[tokens]
+        ends = np.cumsum(size)
+        # Each token's bytes stand together in one long string of all tokens.
+        data = letters[np.arange(int(size.sum())) + np.repeat(starts[tokens] - (ends - size), size)].tobytes()
+        edges = np.concatenate([[0], ends])[offsets - offsets[0]].tolist()
+        return pa.array([data[a:b].decode("utf-8", "replace") for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.string())
+
+    @cached_property
+    def letters(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The bytes of all tokens in a row, and where each token starts and how long it is."""
+        sizes = np.array([len(token) for token in self.spelling])
+        return np.frombuffer(b"".join(self.spelling), np.uint8), np.cumsum(sizes) - sizes, sizes
 
 
 def _shared(docs: DataFrame, tokenizer_json: str):
