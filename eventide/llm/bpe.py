@@ -11,7 +11,6 @@ from __future__ import annotations
 import heapq
 import json
 import re
-from array import array
 from functools import cached_property
 
 import numpy as np
@@ -34,13 +33,21 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def pieces(tokens: np.ndarray, counts: np.ndarray) -> list[bytes]:
+    """The bytes of 32-bit tokens that stand in a row, cut into parts of so many tokens each."""
+    data = tokens.astype(np.int32).tobytes()
+    ends = np.cumsum(counts) * 4
+    return [data[a:b] for a, b in zip((ends - counts * 4).tolist(), ends.tolist(), strict=True)]
+
+
 class BytePairs:
     """A vocabulary with its merges, and the words and pairs met so far.
 
-    ``most_words`` bounds the words remembered; beyond it they are forgotten and encoded anew.
+    Tokens of words are kept as the bytes of their 32-bit ids. ``most_words`` bounds the words
+    remembered; beyond it they are forgotten and encoded anew.
     """
 
-    def __init__(self, tokenizer_json: str, most_words: int = 600_000):
+    def __init__(self, tokenizer_json: str, most_words: int = 1_000_000):
         spec = json.loads(tokenizer_json)
         letters = _byte_letters()
         self.ids = {bytes(letters[c] for c in t): i for t, i in spec["model"]["vocab"].items() if all(c in letters for c in t)}
@@ -57,19 +64,13 @@ class BytePairs:
         self.code_ranks = np.array([rank for rank, _ in self.merges.values()])[np.argsort(codes)]
         self.codes = np.sort(codes)
         self.byte_ids = np.array([self.ids[bytes([b])] for b in range(256)])
-        lengths: dict[bytes, set[int]] = {}
-        for token in self.ids:
-            if len(token) > 3:
-                lengths.setdefault(token[:4], {3, 2, 1}).add(len(token))
-        self.lengths = {start: sorted(found, reverse=True) for start, found in lengths.items()}
         self.most_words = most_words
         self.pairs = np.zeros(0, np.int64)  # sorted, with whether the two tokens stay apart
         self.apart = np.zeros(0, bool)
-        self.words: dict[str, bytes] = {}
-        self.units: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k not in ("unit", "split", "specials")}
+        return {k: v for k, v in self.__dict__.items() if k not in ("unit", "split", "specials", "prefixes", "spelling", "letters")}
 
     @cached_property
     def unit(self) -> re.Pattern:
@@ -91,25 +92,25 @@ class BytePairs:
         place = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
         return np.where(self.codes[place] == codes, self.code_ranks[place], len(self.merged))
 
-    def merge(self, words: list[bytes]) -> list[list[int]]:
+    def merge(self, words: list[bytes]) -> list[bytes]:
         """For each word merge the pair of the lowest rank, the leftmost first, until none is left.
 
         Words of like length go through the steps together, one merge of each at a time.
         """
-        result: list[list[int]] = [[] for _ in words]
+        result = [b""] * len(words)
         lengths = np.array([len(word) for word in words])
         order = np.argsort(lengths, kind="stable")
         for group in np.array_split(order, range(20_000, len(order), 20_000)):
             long = group[lengths[group] > 64]
             for at in long:
-                result[at] = self._merge_long(words[at])
+                result[at] = np.array(self._merge_long(words[at]), np.int32).tobytes()
             group = group[: len(group) - len(long)]
             if len(group):
                 for at, tokens in zip(group, self._merge_together([words[i] for i in group]), strict=True):
                     result[at] = tokens
         return result
 
-    def _merge_together(self, words: list[bytes]) -> list[list[int]]:
+    def _merge_together(self, words: list[bytes]) -> list[bytes]:
         width = max(2, max(map(len, words)))
         left = np.array([len(word) for word in words])
         # One column more than the words need, so that there is always something to move in.
@@ -123,7 +124,7 @@ class BytePairs:
             open_rows = ranks[rows, best] < none
             rows, best = rows[open_rows], best[open_rows]
             if not len(rows):
-                return [row[:size].tolist() for row, size in zip(tokens, left, strict=True)]
+                return pieces(tokens[columns < left[:, None]], left)
             merged = self.merged[ranks[rows, best]]
             after = np.minimum(columns + (columns > best[:, None]), width)
             moved = np.take_along_axis(tokens[rows], after, axis=1)
@@ -163,27 +164,58 @@ class BytePairs:
             offer(left, after[left])
         return [t for t in tokens if t is not None]
 
-    def guess(self, word: bytes) -> list[int]:
-        """Greedy longest match from the left; only lengths that tokens of the same start have are tried."""
-        tokens, at = [], 0
-        ids, lengths = self.ids, self.lengths
-        while at < len(word):
-            for length in lengths.get(word[at : at + 4], (3, 2, 1)):
-                piece = word[at : at + length]
-                if piece in ids:
-                    break
-            tokens.append(ids[piece])
-            at += len(piece)
-        return tokens
+    @cached_property
+    def prefixes(self) -> tuple[np.ndarray, np.ndarray]:
+        """A tree of the tokens' bytes: for each node and next byte the next node (0: none), and each node's token (-1: none).
+
+        Nodes that lead no further have the highest numbers and no row in the first table.
+        """
+        tokens = [token for token in self.ids if b"\xff" not in token]
+        inner = {b""} | {token[:size] for token in tokens for size in range(1, len(token))}
+        nodes = {prefix: i for i, prefix in enumerate([*sorted(inner), *(t for t in tokens if t not in inner)])}
+        after = np.zeros((len(inner), 256), np.int32)
+        for prefix, node in nodes.items():
+            if prefix:
+                after[nodes[prefix[:-1]], prefix[-1]] = node
+        return after, np.array([self.ids.get(prefix, -1) for prefix in nodes], np.int32)
+
+    def guess(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Greedy longest match from the left: all words' tokens in a row, how many each has, and which have one after them.
+
+        The longest token is found at every byte at once; then each word goes from one token to the next.
+        """
+        after, token_of = self.prefixes
+        # A byte that no UTF-8 text has ends every word.
+        data = np.frombuffer(b"\xff".join([*words, b""]), np.uint8)
+        best, size = self.byte_ids[data].astype(np.int32), np.ones(len(data), np.int32)
+        at, depth = np.flatnonzero(data != 0xFF).astype(np.int32), 1
+        node = after[0, data[at]]
+        while len(at):
+            on = (node > 0) & (node < len(after))
+            at, node = at[on], after[node[on], data[at[on] + depth]]
+            depth += 1
+            whole = token_of[node] >= 0
+            best[at[whole]], size[at[whole]] = token_of[node[whole]], depth
+        ends = np.flatnonzero(data == 0xFF)
+        here = np.concatenate([[0], ends[:-1] + 1])
+        begins = np.zeros(len(data) + 1, bool)
+        while len(here):
+            begins[here] = True
+            here = here + size[here]
+            here = here[data[here] != 0xFF]
+        places = np.flatnonzero(begins)
+        counts = np.diff(np.searchsorted(places, ends), prepend=0)
+        return best[places], counts, places[:-1] + size[places[:-1]] == places[1:]
 
     def stay_apart(self, pairs: np.ndarray) -> np.ndarray:
         """Whether the two tokens of each pair (first * 2**32 + second) are what merging their bytes gives."""
         new = np.setdiff1d(pairs, self.pairs)
         if len(new):
             spelling = self.spelling
-            halves = [(int(p) >> 32, int(p) & 0xFFFFFFFF) for p in new]
-            merged = self.merge([spelling[a] + spelling[b] for a, b in halves])
-            apart = np.array([tokens == [a, b] for tokens, (a, b) in zip(merged, halves, strict=True)])
+            first, second = new >> 32, new & 0xFFFFFFFF
+            merged = self.merge([spelling[a] + spelling[b] for a, b in zip(first.tolist(), second.tolist(), strict=True)])
+            halves = pieces(np.stack([first, second], axis=1).ravel(), np.full(len(new), 2))
+            apart = np.array([tokens == pair for tokens, pair in zip(merged, halves, strict=True)])
             order = np.argsort(np.concatenate([self.pairs, new]), kind="stable")
             self.pairs = np.concatenate([self.pairs, new])[order]
             self.apart = np.concatenate([self.apart, apart])[order]
@@ -197,29 +229,29 @@ class BytePairs:
             table[i] = token
         return table
 
-    def encode_words(self, words: list[bytes]) -> list[list[int]]:
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
         """Guess all words, check all neighbours at once, and merge only the words that fail."""
-        guesses = [self.guess(word) for word in words]
-        sizes = np.array([len(g) for g in guesses])
-        flat = np.fromiter((t for g in guesses for t in g), np.int64, int(sizes.sum()))
-        owner = np.repeat(np.arange(len(words)), sizes)
-        inside = np.flatnonzero(owner[1:] == owner[:-1])
-        failed = inside[~self.stay_apart((flat[inside] << 32) + flat[inside + 1])]
-        wrong = np.unique(owner[failed]).tolist()
-        for word, tokens in zip(wrong, self.merge([words[i] for i in wrong]), strict=True):
-            guesses[word] = tokens
-        return guesses
+        if not words:
+            return []
+        tokens, counts, followed = self.guess(words)
+        inside = np.flatnonzero(followed)
+        failed = inside[~self.stay_apart((tokens[inside].astype(np.int64) << 32) + tokens[inside + 1])]
+        wrong = np.unique(np.searchsorted(np.cumsum(counts), failed, "right")).tolist()
+        encoded = pieces(tokens, counts)
+        for word, merged in zip(wrong, self.merge([words[i] for i in wrong]), strict=True):
+            encoded[word] = merged
+        return encoded
 
     def learn(self, units: set[str]) -> None:
-        """Encode units not met before; units and their words are remembered as 32-bit ids."""
-        if len(self.units) + len(units) > self.most_words:
-            self.units, self.words = {}, {}
-        new = [unit for unit in units if unit not in self.units]
+        """Encode and remember units not met before, and their words."""
+        if len(self.known) + len(units) > self.most_words:
+            self.known = {}
+        known = self.known
+        new = [unit for unit in units if unit not in known]
         parts = [self.split.findall(unit) for unit in new]
-        distinct = list({word for words in parts for word in words if word not in self.words})
-        encoded = self.encode_words([word.encode() for word in distinct])
-        self.words.update((w, array("i", ids).tobytes()) for w, ids in zip(distinct, encoded, strict=True))
-        self.units.update((u, b"".join(map(self.words.get, words))) for u, words in zip(new, parts, strict=True))
+        distinct = list({word for words in parts for word in words if word not in known})
+        known.update(zip(distinct, self.encode_words([word.encode() for word in distinct]), strict=True))
+        known.update((u, b"".join([known[w] for w in words])) for u, words in zip(new, parts, strict=True) if len(words) > 1)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The token ids of each text; none for NULL."""
@@ -228,7 +260,7 @@ class BytePairs:
         self.learn(set().union(*(units for text in found for units in text[::2])))
         ids = [
             b"".join(
-                np.int32(self.special[part]).tobytes() if isinstance(part, str) else b"".join(map(self.units.get, part))
+                np.int32(self.special[part]).tobytes() if isinstance(part, str) else b"".join(map(self.known.get, part))
                 for part in text
             )
             for text in found
