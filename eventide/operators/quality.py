@@ -135,17 +135,50 @@ def duplicate_readings(measurements: DataFrame) -> DataFrame:
     )
 
 
+def plain_tag(tag: Column | str) -> Column:
+    """A tag id in lower case without white space around it."""
+    return F.lower(F.regexp_replace(tag, r"(?U)^\s+|\s+$", ""))
+
+
 def unconfigured_tags(measurements: DataFrame, state_config: DataFrame, value_config: DataFrame) -> DataFrame:
     """Tags that match no configured tag, with a near match after trim and lower-case."""
     tags = configured_tags(state_config, value_config)
     counts = measurements.groupBy("id").agg(F.count(F.lit(1)).alias("rows"))
     unknown = counts.join(tags.withColumnRenamed("tag_uuid", "id"), "id", "left_anti")
 
-    def plain(tag: str) -> Column:
-        return F.lower(F.regexp_replace(tag, r"(?U)^\s+|\s+$", ""))
+    normal = tags.groupBy(plain_tag("tag_uuid").alias("_norm")).agg(F.min("tag_uuid").alias("near_match"))
+    return unknown.withColumn("_norm", plain_tag("id")).join(normal, "_norm", "left").select("id", "rows", "near_match")
+
 
-    normal = tags.groupBy(plain("tag_uuid").alias("_norm")).agg(F.min("tag_uuid").alias("near_match"))
-    return unknown.withColumn("_norm", plain("id")).join(normal, "_norm", "left").select("id", "rows", "near_match")
+def recover_readings(measurements: DataFrame, state_config: DataFrame, value_config: DataFrame) -> DataFrame:
+    """Readings whose damaged time or tag id can mean only one thing, repaired.
+
+    A time of ten digits is in seconds, and an ISO-8601 time in UTC is that instant. A tag id that no
+    configuration has becomes the only configured tag that it equals but for case and outer white space.
+    """
+    tags = configured_tags(state_config, value_config)
+    same = tags.groupBy(plain_tag("tag_uuid").alias("_plain")).agg(F.collect_set("tag_uuid").alias("_tags"))
+    seconds, iso = F.col("t").rlike(r"\A[0-9]{10}\z"), F.col("t").rlike(r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?Z\z")
+    repaired = F.when(seconds, F.col("t").try_cast("bigint") * 1000).when(iso, F.unix_millis(F.col("t").try_cast("timestamp")))
+    time_repaired, tag_repaired = seconds | iso, ~F.array_contains("_tags", F.col("id"))
+    found = join_config(measurements.withColumn("_plain", plain_tag("id")), same, "_plain")
+    return (
+        found.where(~tag_repaired | (F.size("_tags") == 1))
+        .where(time_repaired | tag_repaired)
+        .select(
+            "seq",
+            "shard",
+            F.when(tag_repaired, F.col("_tags")[0]).otherwise(F.col("id")).alias("id"),
+            "v",
+            "q",
+            F.when(time_repaired, repaired).otherwise(digit_time("t")).alias("t"),
+            "arrival",
+            time_repaired.alias("time_repaired"),
+            tag_repaired.alias("tag_repaired"),
+        )
+        .where(F.col("t") >= 0)
+        .dropDuplicates(["seq"])  # copies of a record are equal, and few are left here
+    )
 
 
 def usable_time_records(measurements: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ explodes and aggregations.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.columns import (
@@ -285,6 +285,104 @@ def value_mean_by_state(
     )
 
 
+def phases_around_faults(events: DataFrame, start: int, end: int, lead_ms: int, fault: str = "Fault") -> DataFrame:
+    """Each group's time as events named ``before``, ``normal`` or the fault's own name.
+
+    Outside faults an instant is ``before`` if a fault that starts in ``[start, end)`` follows within
+    ``lead_ms``, and ``normal`` otherwise. A new event starts where one does and ``lead_ms`` before each fault.
+    """
+    starts = events.select("state_config_id", F.col("ts_start").alias("t"), "event_name", F.lit(0).alias("kind"))
+    counted = (F.col("event_name") == fault) & F.col("t").between(start, end - 1)
+    leads = starts.where(counted).select(
+        "state_config_id", (F.col("t") - lead_ms).alias("t"), F.lit(None).cast("string").alias("event_name"), F.lit(1).alias("kind")
+    )
+    group = Window.partitionBy("state_config_id")
+    # A lead begins inside the event that has started by then; before the first event there is none.
+    name = F.last("event_name", ignorenulls=True).over(group.orderBy("t", "kind").rowsBetween(Window.unboundedPreceding, 0))
+    next_fault = F.min(F.when(counted, F.col("t"))).over(group.orderBy("t").rangeBetween(1, Window.unboundedFollowing))
+    phase = (
+        F.when(F.col("_name") == fault, fault)
+        .when(F.col("_next_fault") - F.col("t") <= lead_ms, "before")
+        .otherwise("normal")
+    )
+    return (
+        starts.unionByName(leads)
+        .withColumn("_name", name)
+        .withColumn("_next_fault", next_fault)
+        .where(F.col("_name").isNotNull())
+        .select("state_config_id", F.col("t").alias("ts_start"), phase.alias("event_name"))
+        .distinct()
+    )
+
+
+def shift_before_faults(
+    signal: DataFrame,
+    events: DataFrame,
+    value_configs: DataFrame,
+    start: int,
+    end: int,
+    lead_ms: int = 10 * MS_PER_MINUTE,
+    widths: DataFrame | None = None,
+) -> DataFrame:
+    """Each config's mean in the ``lead_ms`` before its group's faults, beside its mean at other times without a fault."""
+    phases = phases_around_faults(events, start, end, lead_ms)
+    means = value_mean_by_state(signal, phases, value_configs, start, end, widths)
+    by_config = means.groupBy("value_config_id").agg(
+        *[F.max(F.when(F.col("event_name") == p, F.col(c))).alias(f"{p}_{c}") for p in ("before", "normal") for c in ("covered_ms", "tw_mean")]
+    )
+    faults = (
+        events.where((F.col("event_name") == "Fault") & F.col("ts_start").between(start, end - 1))
+        .groupBy("state_config_id")
+        .agg(F.count(F.lit(1)).alias("faults"))
+    )
+    configs = value_configs.select("value_config_id", F.col("group_id").alias("state_config_id"))
+    return configs.join(faults, "state_config_id").join(by_config, "value_config_id", "left").select(
+        "value_config_id",
+        "state_config_id",
+        "faults",
+        F.coalesce("before_covered_ms", F.lit(0)).cast("bigint").alias("before_ms"),
+        F.col("before_tw_mean").alias("before_mean"),
+        F.coalesce("normal_covered_ms", F.lit(0)).cast("bigint").alias("normal_ms"),
+        F.col("normal_tw_mean").alias("normal_mean"),
+    )
+
+
+def tag_pairs(value_config: DataFrame) -> DataFrame:
+    """Every two different value tags of one group, the smaller first: ``(state_config_id, tag_a, tag_b)``."""
+    tags = value_config.select("state_config_id", "tag_uuid").where("state_config_id IS NOT NULL AND tag_uuid IS NOT NULL").distinct()
+    a = tags.withColumnRenamed("tag_uuid", "tag_a")
+    return a.join(tags.withColumnRenamed("tag_uuid", "tag_b"), "state_config_id").where(F.col("tag_a") < F.col("tag_b"))
+
+
+def rank_correlations(minutes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Spearman's rank correlation of each pair of tags over the minutes at which both have a value.
+
+    ``minutes`` is a table of ``(id, minute, value)``. It is shuffled once, by pair; a pair has at most one
+    row for each minute of the period. NULL where a tag's values are all equal.
+    """
+    sides = F.explode(F.array(*[F.struct(F.col(tag).alias("id"), F.lit(tag).alias("side")) for tag in ("tag_a", "tag_b")]))
+    roles = pairs.select("*", sides.alias("_s")).select("state_config_id", "tag_a", "tag_b", "_s.*")
+    pair = ["state_config_id", "tag_a", "tag_b"]
+    both = (
+        join_config(minutes, roles, "id")
+        .repartition(*pair)
+        .groupBy(*pair, "minute")
+        .agg(*[F.max(F.when(F.col("side") == tag, F.col("value"))).alias(tag[-1]) for tag in ("tag_a", "tag_b")])
+        .where("a IS NOT NULL AND b IS NOT NULL")
+    )
+
+    def mean_rank(value: str) -> Column:
+        order = Window.partitionBy(*pair).orderBy(value)
+        # Equal values stand from the first one's rank to the number of rows up to the last one.
+        return (F.rank().over(order) + F.count(F.lit(1)).over(order.rangeBetween(Window.unboundedPreceding, 0))) / 2
+
+    ranked = both.withColumn("_ra", mean_rank("a")).withColumn("_rb", mean_rank("b"))
+    varied = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    correlation = F.try_divide(F.covar_pop("_ra", "_rb"), F.stddev_pop("_ra") * F.stddev_pop("_rb"))
+    bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), correlation))
+    return ranked.groupBy(*pair).agg(F.count(F.lit(1)).alias("minutes"), F.when(varied, bounded).alias("correlation"))
+
+
 def anomaly_scores(
     signal: DataFrame, train_start: int, train_end: int, score_end: int, min_readings: int = 10, z_limit: float = 4.0
 ) -> DataFrame:
@@ -347,9 +445,13 @@ __all__ = [
     "changepoint_segments",
     "daily_min_max",
     "hourly_time_weighted_mean",
+    "phases_around_faults",
+    "rank_correlations",
     "resample",
     "sample_durations",
+    "shift_before_faults",
     "step_segments",
+    "tag_pairs",
     "trailing_mean",
     "value_at_event_start",
     "value_mean_by_state",

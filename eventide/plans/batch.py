@@ -269,6 +269,18 @@ def value_mean_by_state(spark: SparkSession, tables_dir: str, split_rows: int =
     return signals.value_mean_by_state(h.signal, h.events, h.value_configs, PERIOD_START, PERIOD_END, h.config_widths)
 
 
+def sensor_shift_before_faults(spark: SparkSession, tables_dir: str, split_rows: int = timeline.TARGET_ROWS) -> DataFrame:
+    """What announces a fault: each sensor's mean in the ten minutes before its machine's faults, and at other times."""
+    h = History(spark, tables_dir, split_rows)
+    return signals.shift_before_faults(h.signal, h.events, h.value_configs, PERIOD_START, PERIOD_END, widths=h.config_widths)
+
+
+def value_tag_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which sensors of a machine move together: rank correlation of every two value tags, minute by minute."""
+    pairs = signals.tag_pairs(Tables(spark, tables_dir).value_config)
+    return signals.rank_correlations(resampled_values_per_minute(spark, tables_dir), pairs)
+
+
 def value_at_event_start(spark: SparkSession, tables_dir: str, split_rows: int = timeline.TARGET_ROWS) -> DataFrame:
     """The value each value config held at the start of each event of its group (as-of join)."""
     h = History(spark, tables_dir, split_rows)
@@ -469,6 +481,12 @@ def clock_ahead_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.clock_ahead_readings(Tables(spark, tables_dir).measurements)
 
 
+def recover_rejected_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings lost to a damaged time or tag id that can mean only one thing, repaired."""
+    t = Tables(spark, tables_dir)
+    return quality.recover_readings(t.measurements, t.state_config, t.value_config)
+
+
 def unconfigured_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reporting tags that match no configuration, with a near match by case and spaces."""
     t = Tables(spark, tables_dir)

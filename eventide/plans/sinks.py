@@ -4,6 +4,7 @@
 * ``merge_events_into``: the events table upserted on ``(state_config_id, ts_start)``.
 * ``replace_days``: a values table partitioned by UTC day, with only the
   recomputed days replaced (dynamic partition overwrite).
+* ``append_missing``: only rows whose key the table lacks.
 * ``write_pruned_config``: config and stored events without cascaded rows.
 * ``read_jdbc_table`` / ``upsert_events_jdbc``: the same over JDBC, for
   configuration kept in a relational database.
@@ -54,6 +55,13 @@ def replace_days(spark: SparkSession, rows: DataFrame, path: str, time_col: str
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
+def append_missing(spark: SparkSession, rows: DataFrame, path: str, key: str = "seq") -> None:
+    """Append the rows whose ``key`` the table at ``path`` doesn't hold yet, so that a rerun adds nothing."""
+    rows.limit(0).write.mode("append").parquet(path)  # makes a table that isn't there
+    stored = spark.read.schema(rows.schema).parquet(path).select(key)
+    rows.join(stored, key, "left_anti").select(*rows.columns).write.mode("append").parquet(path)
+
+
 def write_pruned_config(
     state_config: DataFrame, value_config: DataFrame, event_store: DataFrame, out_dir: str
 ) -> None:
