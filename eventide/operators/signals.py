@@ -77,33 +77,49 @@ def hourly_time_weighted_mean(signal: DataFrame, start: int, end: int, widths: D
 
 
 def _trailing_in_partitions(rows: DataFrame, part: list[str], window_ms: int) -> DataFrame:
-    """The trailing mean of every row, computed within partitions ``part``."""
-    w = Window.partitionBy(*part).orderBy("t", "seq")
-    held_dt = F.coalesce(F.lag("x").over(w) * (F.col("t") - F.lag("t").over(w)), F.lit(0.0))
-    with_integral = rows.withColumn(
-        "_I", F.sum(held_dt).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ).withColumn("_first_t", F.min("t").over(Window.partitionBy(*part)))
-    left = F.max(F.struct("t", "seq", "_I", "x")).over(
+    """The trailing mean of every row, computed within partitions ``part``.
+
+    A window reaches back over at most one edge of a grid of ``window_ms``. Its integral is what lies before that
+    edge plus what lies after it, and nothing is subtracted: a value counts only in windows that it stands in.
+    """
+    order = Window.partitionBy(*part).orderBy("t", "seq")
+    cell = Window.partitionBy(*part, "_g").orderBy("t", "seq")
+    edge = F.col("_g") * window_ms
+    held = F.col("_px") * (F.col("t") - F.greatest("_pt", edge))
+    holds = F.col("x") * (F.least("_nt", edge + window_ms) - F.col("t"))
+    sums = (
+        rows.withColumn("_g", F.floor(F.col("t") / window_ms).cast("bigint"))
+        .withColumn("_px", F.lag("x").over(order))
+        .withColumn("_pt", F.lag("t").over(order))
+        .withColumn("_nt", F.lead("t").over(order))
+        # From the cell's start to the reading, and from the reading to the cell's end.
+        .withColumn("_since", F.sum(F.coalesce(held, F.lit(0.0))).over(cell.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("_until", F.sum(holds).over(cell.rowsBetween(0, Window.unboundedFollowing)))
+        .withColumn("_next", F.struct(F.col("_nt").alias("t"), F.lead("_g").over(order).alias("g"), F.lead("_until").over(order).alias("until")))
+    )
+    first = F.min(F.struct("t", "seq", F.col("_g").alias("g"), F.col("_until").alias("until"))).over(Window.partitionBy(*part))
+    last_before = F.max(F.struct("t", "seq", "x", F.col("_next").alias("next"))).over(
         Window.partitionBy(*part).orderBy("t").rangeBetween(Window.unboundedPreceding, -window_ms)
     )
     lo = F.col("t") - window_ms
-    out = with_integral.withColumn("_k", left)
-    integral_lo = F.when(F.col("_k").isNull(), F.lit(0.0)).otherwise(
-        F.col("_k._I") + F.col("_k.x") * (lo - F.col("_k.t"))
-    )
-    covered = F.greatest(F.col("t") - F.greatest(lo, F.col("_first_t")), F.lit(0))
-    return out.withColumn("covered_ms", covered.cast("bigint")).withColumn(
-        "tw_mean_1h", F.try_divide(F.col("_I") - integral_lo, covered.cast("double"))
+    # The first reading inside the window, which counts here if it stands before the edge.
+    inner = F.when(F.col("_k").isNull(), F.struct("_first.t", "_first.g", "_first.until")).otherwise(F.col("_k.next"))
+    until_edge = F.when(F.col("_inner.g") == F.col("_g") - 1, F.col("_inner.until")).otherwise(F.lit(0.0))
+    from_lo = F.coalesce(F.col("_k.x") * (F.least("_inner.t", edge) - lo), F.lit(0.0))
+    covered = F.greatest(F.col("t") - F.greatest(lo, F.col("_first.t")), F.lit(0))
+    return (
+        sums.withColumn("_first", first)
+        .withColumn("_k", last_before)
+        .withColumn("_inner", inner)
+        .withColumn("covered_ms", covered.cast("bigint"))
+        .withColumn("tw_mean_1h", F.try_divide(F.col("_since") + until_edge + from_lo, covered.cast("double")))
     )
 
 
 def trailing_mean(signal: DataFrame, window_ms: int = MS_PER_HOUR, widths: DataFrame | None = None) -> DataFrame:
     """At every reading, the time-weighted mean of the signal over ``[t - window_ms, t)``.
 
-    ``I(t)`` is the signal's integral from the tag's first reading to ``t``, a
-    running sum. The integral at the window's left edge comes from the last
-    reading at or before it (a range frame over time), extended linearly by
-    its value. Two frames over one sort; no self-join.
+    The last reading at or before the window's left edge comes from a range frame over time; no self-join.
 
     With ``widths`` (``id, bucket_ms``) a hot tag is cut into buckets at least
     ``window_ms`` wide. Each bucket's partition also receives, as context, the

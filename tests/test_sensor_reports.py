@@ -96,3 +96,18 @@ def test_readings_are_repaired_only_if_one_meaning_is_left(spark, tmp_path):
     for _ in range(2):
         append_missing(spark, found, str(tmp_path / "readings"))
         assert spark.read.parquet(str(tmp_path / "readings")).count() == len(got)
+
+
+def test_trailing_mean_forgets_a_huge_value_that_has_left_the_hour(spark):
+    hour = 60 * MINUTE
+    rows = [("A", i, i * 7 * MINUTE + 1, 1e30 if i == 3 else float(i % 5)) for i in range(40)]
+    rows += [("A", 40, 400 * MINUTE, 3.0), ("A", 41, 400 * MINUTE, 4.0), ("A", 42, 460 * MINUTE, 5.0), ("B", 43, hour, 1.0)]
+    signal = spark.createDataFrame(rows, "id string, seq long, t long, x double")
+    got = {r["seq"]: (r["covered_ms"], r["tw_mean_1h"]) for r in signals.trailing_mean(signal).collect()}
+    a = rows[:-1]
+    for _, seq, t, _ in a:
+        spans = [(max(u, t - hour), min(v, t), x) for (_, _, u, x), (_, _, v, _) in zip(a, a[1:], strict=False)]
+        spans = [(v - u, x) for u, v, x in spans if v > u]
+        covered = sum(size for size, _ in spans)
+        assert got[seq] == (covered, pytest.approx(sum(size * x for size, x in spans) / covered, rel=1e-12) if covered else None)
+    assert got[43] == (0, None)
