@@ -32,9 +32,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, and one row of each ``doc_id``.
 
+    Documents are near-duplicates if they share at least 80% of their shingles.
     Rows without a ``doc_id`` can't be told apart and stay.
     """
-    grouped = near_duplicates.group_near_duplicates(docs)
+    grouped = near_duplicates.group_near_duplicates(docs, percent=80)
     kept = grouped.where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
     single = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return single.select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))

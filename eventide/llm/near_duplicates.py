@@ -1,16 +1,16 @@
 """Near-duplicate documents by compressed MinHash registers (HyperMinHash) and exact confirmation.
 
 1. Each text becomes its set of five-word shingles. A sketch of 256 registers keeps the smallest
-   hash of each bucket as leading-zero count and ten more bits, and bands of eight registers give
-   32 keys. Texts with equal sets go on as one.
+   hash of each bucket as leading-zero count and ten more bits, and each band of neighbouring
+   registers gives a key. Texts with equal sets go on as one.
 2. Texts that share a band key are linked to the bucket's lowest id, never to each other, and the
    connected groups are the only places where near-duplicates can be.
 3. Within a group, the corrected estimate of the sketches picks the pairs whose full sets are
    compared. A group too large for one task is compared in blocks.
 4. Connected components of the confirmed links are the result.
 
-Two texts at the least similarity (0.85) share no band with a chance of 4 in 100,000, and most have
-other links to the same component.
+Bands are as wide as the least similarity allows: two texts that just reach it share no band with a
+chance of at most 1 in 10,000, and most have other links to the same component.
 """
 
 from __future__ import annotations
@@ -29,14 +29,15 @@ from eventide.session import checkpoint_root
 
 SHINGLE = 5
 REGISTERS = 256
-BAND = 8
+WIDEST_BAND = 8
 MANTISSA_BITS = 10
 
 _WORDS = byte_values(SPACES, lower=True)
 _EMPTY = np.uint64((1 << 64) - 1)
 _SALTS = mix(np.arange(1, 9, dtype=np.uint64) << np.uint64(20))
 _BUCKET_SALTS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64) << np.uint64(40))
-_BAND_SALTS = mix(np.arange(1, REGISTERS // BAND + 1, dtype=np.uint64) << np.uint64(50))
+_BAND_SALTS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64) << np.uint64(50))
+_PLACE_FACTORS = mix(np.arange(1, WIDEST_BAND + 1, dtype=np.uint64) << np.uint64(30)) | np.uint64(1)
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -78,10 +79,18 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return (bits - np.uint64(1023 << MANTISSA_BITS)).astype(np.uint16)
 
 
-def band_keys(registers: np.ndarray) -> np.ndarray:
-    """One 64-bit key for each band of registers."""
-    halves = registers.view(np.uint64).reshape(-1, 2)
-    return mix(mix(halves[:, 0] ^ _BAND_SALTS) + halves[:, 1]).view(np.int64)
+def band_width(percent: int, missed: float = 1e-4) -> int:
+    """The most registers in a band with which texts of ``percent`` similarity share none with a chance of ``missed``."""
+    for width in range(WIDEST_BAND, 1, -1):
+        if (1 - (percent / 100) ** width) ** (REGISTERS // width) <= missed:
+            return width
+    return 1
+
+
+def band_keys(registers: np.ndarray, width: int) -> np.ndarray:
+    """One 64-bit key for each band of ``width`` registers; what is left after the last whole band has none."""
+    bands = registers[: len(registers) // width * width].reshape(-1, width).astype(np.uint64)
+    return mix(bands @ _PLACE_FACTORS[:width] + _BAND_SALTS[: len(bands)]).view(np.int64)
 
 
 def estimate_similarity(equal: np.ndarray, size: int, sizes: np.ndarray) -> np.ndarray:
@@ -94,13 +103,13 @@ def estimate_similarity(equal: np.ndarray, size: int, sizes: np.ndarray) -> np.n
     return (equal - chance) / (1 - chance)
 
 
-def _describe(texts: pa.Array) -> dict[str, object]:
+def _describe(texts: pa.Array, width: int) -> dict[str, object]:
     sets = shingle_sets(texts)
     return {
         "n_shingles": [len(s) for s in sets],
         "print_a": np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64),
         "print_b": np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64),
-        "bands": [band_keys(sketch(s)) if len(s) else [] for s in sets],
+        "bands": [band_keys(sketch(s), width) if len(s) else [] for s in sets],
     }
 
 
@@ -174,7 +183,9 @@ def group_near_duplicates(
     """
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    described = scan_texts(texts, "text", lambda: _describe, "n_shingles long, print_a long, print_b long, bands array<long>")
+    width = band_width(percent)
+    fields = "n_shingles long, print_a long, print_b long, bands array<long>"
+    described = scan_texts(texts, "text", lambda: lambda t: _describe(t, width), fields)
     described = described.select("row.id", "found.*").checkpoint()
 
     prints = ["n_shingles", "print_a", "print_b"]
