@@ -28,6 +28,9 @@ from eventide.session import materialize
 BUCKETS = 1 << 14
 _HIDDEN = re.compile(rb"(?is)<(script|style|nav)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&\w+;")
 
+# What a browser doesn't read as tags. Without its end, a comment or script goes on to the end of the page.
+_NOT_TAGS = r"(?is)<!--(?:-?>|.*?(?:-->|\z))|<(script|style)\b.*?(?:</\1\s*>|\z)"
+
 
 def _triples(data: np.ndarray) -> np.ndarray:
     """Bucket of each three neighbouring bytes, A-Z as a-z."""
@@ -124,7 +127,10 @@ def identify_languages(
     shared = pages.sparkSession.sparkContext.broadcast(model)
     read = scan_texts(pages, html, lambda: lambda t: {"text": text_evidence(t, shared.value)}, "text array<double>")
     address, source = F.col(f"row.`{url}`"), F.col(f"row.`{html}`")
-    declared = F.lower(F.regexp_extract(F.substring(source, 1, 2000), r"(?i)<html[^>]*\blang\s*=\s*[\"']?([a-z]{2,3})", 1))
+    tags = F.regexp_replace(source, _NOT_TAGS, " ")
+    said = F.lower(F.regexp_extract(tags, r"(?i)<html[^>]*\blang\s*=\s*[\"']?([a-z]{2,3})", 1))
+    # A column of its own, so that each page is searched once and not again for each language.
+    read, declared = read.withColumn("declared", said), F.col("declared")
     host = url_host(address)
     folder = F.lower(F.regexp_extract(url_path(address), r"^/([A-Za-z]{2})(?:/|$)", 1))
     ending = F.regexp_extract(host, r"\.([a-z]{2})$", 1)
