@@ -30,15 +30,19 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, and one row of each ``doc_id``.
+    """Keep one row of each group of near-duplicates, the one with the smallest ``doc_id``.
 
-    Documents are near-duplicates if they share at least 80% of their shingles.
-    Rows without a ``doc_id`` can't be told apart and stay.
+    Rows are near-duplicates if their texts share at least 80% of their shingles, whatever their ``doc_id``:
+    different texts under one all stay, and rows without one are compared too. Texts without words stay.
     """
-    grouped = near_duplicates.group_near_duplicates(docs, percent=80)
-    kept = grouped.where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    single = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return single.select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    # Written once, so that a row has the same key wherever it is read.
+    keyed = materialize(docs.select(F.monotonically_increasing_id().alias("key"), row), "keyed")
+    texts = keyed.select("key", "row.text")
+    groups = near_duplicates.group_near_duplicates(texts, "key", percent=80).select("key", "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    firsts = keyed.select("key", "row.doc_id").join(groups, "key").groupBy("component_id").agg(F.min(order).alias("first"))
+    return keyed.join(firsts.select("first.key"), "key", "left_semi").select("row.*")
 
 
 def cut_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
