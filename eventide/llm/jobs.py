@@ -17,6 +17,7 @@ from eventide.llm import (
     decontamination,
     language_id,
     near_duplicates,
+    ngram_join,
     personal_data,
     quality_classifier,
     quality_rules,
@@ -102,6 +103,12 @@ def group_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates.group_near_duplicates(_read(spark, tables_dir, "documents", "doc_id", "text"))
 
 
+def join_overlapping_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's class under links between documents that share most of their four-word sequences."""
+    joined = ngram_join.join_similar_texts(_read(spark, tables_dir, "documents", "doc_id", "text"))
+    return joined.select("doc_id", F.col("n_ngrams").alias("n_shingles"), "component_id")
+
+
 def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document lie in repeated passages, and a digest of the others."""
     docs = _read(spark, tables_dir, "documents", "doc_id", "text")
