@@ -7,9 +7,9 @@
 3. A signature of 512 bits holds the parity of the n-grams that fall on each bit. Sets differ in at least as
    many n-grams as their signatures differ in bits, which bounds their overlap from above. Only pairs
    within that bound have their full sorted sets intersected.
-4. In each tile, all sets are first compared with the tile's first one. Only tiles that this leaves in
-   several components have their other pairs compared, in blocks, and only across components. So a large
-   group of copies costs its size and not its square.
+4. In each tile, all sets are first compared with the tile's first one. In tiles that this leaves in several
+   components, each set is then compared with the closest one of another component, and at last all pairs
+   across components are. So a large group of copies costs its size and not its square.
 
 Large sets would have thousands of parts. They use the first 40 alone, which two linked sets all miss with a
 chance below 1 in 10 million; for smaller sets the search is exact.
@@ -137,19 +137,23 @@ def _may_link(percent: int) -> Column:
     return (100 * F.least(x, y) >= percent * F.greatest(x, y)) & ((100 + percent) * apart <= (100 - percent) * (x + y))
 
 
-def _compare_rest(percent: int):
-    """Pairs of different components within each block of a tile that their signatures don't rule out."""
+def _compare_rest(percent: int, nearest: bool):
+    """Pairs of different components within each block of a tile that their signatures don't rule out.
+
+    With ``nearest``, each set is paired only with the one whose signature is closest to its own.
+    """
 
     def pairs(block: list[tuple]) -> Iterator[pa.RecordBatch]:
         node, component, size = (np.array([row[i] for row in block], np.int64) for i in range(3))
         signature = np.array([row[3] for row in block], np.int64)
-        for i in range(len(block) - 1):
-            rest = slice(i + 1, None)
-            apart = np.bitwise_count(signature[rest] ^ signature[i]).sum(axis=1, dtype=np.int64)
+        for i in range(len(block)):
+            rest = slice(0 if nearest else i + 1, None)
+            apart = np.bitwise_count(signature[rest] ^ signature[i]).sum(axis=-1, dtype=np.int64)
             near = (component[rest] != component[i]) & ((100 + percent) * apart <= (100 - percent) * (size[rest] + size[i]))
             near &= 100 * np.minimum(size[rest], size[i]) >= percent * np.maximum(size[rest], size[i])
             if near.any():
                 others = node[rest][near]
+                others = others[[apart[near].argmin()]] if nearest else others
                 yield pa.RecordBatch.from_arrays([np.minimum(others, node[i]), np.maximum(others, node[i])], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,6 +208,22 @@ def _confirm(pairs: DataFrame, sets: DataFrame, texts: DataFrame, length: int, p
     return materialize(rows.mapInArrow(_intersect(length, percent), "a long, b long"), "links")
 
 
+def _open_tiles(placed: DataFrame, sets: DataFrame, block: int) -> DataFrame:
+    """Members of the tiles that hold several components, sorted by tile; every two pieces of a large tile meet in a block."""
+    split = placed.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    members = (
+        placed.join(split.select("tile"), "tile")
+        .join(sets.select("node", "n_ngrams", "signature"), "node")
+        .withColumn("pieces", F.when(F.col("members") <= block, 1).otherwise(F.ceil(2 * F.col("members") / block).cast("int")))
+        .withColumn("mine", F.pmod(F.hash("node"), "pieces"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+        .where("pieces = 1 OR mine != other")
+        .withColumns({"piece_a": F.least("mine", "other"), "piece_b": F.greatest("mine", "other")})
+    )
+    place = ["tile", "piece_a", "piece_b"]
+    return members.select(*place, "node", "component", "n_ngrams", "signature").repartition(*place).sortWithinPartitions(*place)
+
+
 def join_similar_texts(
     docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 4, percent: int = 85, block: int = 4096
 ) -> DataFrame:
@@ -240,29 +260,13 @@ def join_similar_texts(
     grouped = materialize(connected_components(links, "a", "b"), "grouped")
 
     component = F.coalesce("component", "node").alias("component")
-    placed = shared.join(grouped, "node", "left").select("tile", "node", "members", component)
-    split = placed.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    pieces = F.ceil(2 * F.col("members") / block).cast("int")
-    open_tiles = (
-        placed.join(split.select("tile"), "tile")
-        .join(sets.select("node", "n_ngrams", "signature"), "node")
-        .withColumn("pieces", F.when(F.col("members") <= block, 1).otherwise(pieces))
-        .withColumn("mine", F.pmod(F.hash("node"), "pieces"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
-        .where("pieces = 1 OR mine != other")
-        .withColumns({"piece_a": F.least("mine", "other"), "piece_b": F.greatest("mine", "other")})
-    )
-    place = ["tile", "piece_a", "piece_b"]
-    rest = open_tiles.select(*place, "node", "component", "n_ngrams", "signature").repartition(*place).sortWithinPartitions(*place)
-    rest = materialize(rest.mapInArrow(_compare_rest(percent), "a long, b long").distinct(), "rest")
-    more = _confirm(rest, sets, texts, length, percent)
-    of = grouped.select("node", "component")
-    ends = more.join(of.toDF("a", "of_a"), "a", "left").join(of.toDF("b", "of_b"), "b", "left")
-    ends = ends.select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b"))
-    merged = connected_components(ends, "a", "b").toDF("component", "whole")
+    for nearest in (True, False):
+        rest = _open_tiles(shared.join(grouped, "node", "left").select("tile", "node", "members", component), sets, block)
+        rest = materialize(rest.mapInArrow(_compare_rest(percent, nearest), "a long, b long").distinct(), "rest")
+        links = links.unionByName(_confirm(rest, sets, texts, length, percent))
+        grouped = materialize(connected_components(links, "a", "b"), "grouped")
 
     named = sets.select(*prints, "id", "node").join(grouped, "node", "left").select(*prints, "id", component)
-    named = named.join(merged, "component", "left").withColumn("component", F.coalesce("whole", "component"))
     lowest = named.groupBy("component").agg(F.min("id").alias("component_id"))
     named = named.join(lowest, "component").select(*prints, "component_id")
     result = described.select("id", *prints).join(named, prints, "left")
