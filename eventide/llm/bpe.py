@@ -47,7 +47,7 @@ class BytePairs:
     remembered; beyond it they are forgotten and encoded anew.
     """
 
-    def __init__(self, tokenizer_json: str, most_words: int = 1_000_000):
+    def __init__(self, tokenizer_json: str, most_words: int = 400_000):
         spec = json.loads(tokenizer_json)
         letters = _byte_letters()
         self.ids = {bytes(letters[c] for c in t): i for t, i in spec["model"]["vocab"].items() if all(c in letters for c in t)}

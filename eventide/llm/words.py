@@ -115,7 +115,7 @@ def window_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(total), np.arange(count) + size <= last
 
 
-def slices(batch: pa.RecordBatch, text: pa.Array, limit: int = 4 << 20) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+def slices(batch: pa.RecordBatch, text: pa.Array, limit: int = 1 << 20) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """A batch and its texts (or lists of 32-bit ids) in parts of about ``limit`` bytes, or one longer text alone."""
     offsets = text.offsets.to_numpy() * 4 if pa.types.is_list(text.type) else text_buffers(text)[0]
     begin = 0
