@@ -305,3 +305,17 @@ def decode_ids(rows: DataFrame, tokenizer_json: str, ids: str = "ids") -> DataFr
     """Return ``row`` (the input row) and ``found.text``, the text that its token ids spell, special tokens included."""
     pairs = _shared(rows, tokenizer_json)
     return scan_texts(rows, ids, lambda: lambda lists: {"text": pairs.value.decode(lists)}, "text string")
+
+
+def encode_and_decode(docs: DataFrame, tokenizer_json: str, text: str = "text") -> DataFrame:
+    """Return ``row``, ``found.ids`` and ``found.text``, the text that the ids spell: both steps above in one pass.
+
+    A task then needs one Python process with one copy of the vocabulary. NULL gives no ids and an empty text.
+    """
+    pairs = _shared(docs, tokenizer_json)
+
+    def both(texts: pa.Array) -> dict[str, object]:
+        ids = pairs.value.encode(texts)
+        return {"ids": ids, "text": pairs.value.decode(ids)}
+
+    return scan_texts(docs, text, lambda: both, "ids array<int>, text string")

@@ -125,12 +125,11 @@ def read_tokenizer(folder: str | None = None, name: str = "byte_bpe_50k.json") -
 def tokenize_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token counts of every document, with digests of its token ids and of the text they decode to."""
     vocabulary = read_tokenizer(tokenizer_dir)
-    encoded = bpe.encode_texts(_read(spark, tables_dir, "documents", "doc_id", "text"), vocabulary)
-    decoded = bpe.decode_ids(encoded.select("row.doc_id", "found.ids"), vocabulary)
-    ids = F.array_join(F.col("row.ids").cast("array<string>"), ",")
-    return decoded.select(
+    coded = bpe.encode_and_decode(_read(spark, tables_dir, "documents", "doc_id", "text"), vocabulary)
+    ids = F.array_join(F.col("found.ids").cast("array<string>"), ",")
+    return coded.select(
         "row.doc_id",
-        F.size("row.ids").cast("long").alias("n_tokens"),
+        F.size("found.ids").cast("long").alias("n_tokens"),
         F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("found.text").cast("binary"), 256).alias("decoded_sha256"),
     )
