@@ -58,11 +58,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Add the token ids of each text, and whether they decode to it."""
-    vocabulary = read_tokenizer()
-    encoded = bpe.encode_texts(docs, vocabulary).select("row", "found.ids")
-    decoded = bpe.decode_ids(encoded, vocabulary)
-    same = F.col("found.text") == F.coalesce(F.col("row.row.text"), F.lit(""))
-    return decoded.select("row.row.*", F.col("row.ids").alias("token_ids"), same.alias("round_trip"))
+    coded = bpe.encode_and_decode(docs, read_tokenizer())
+    same = F.col("found.text") == F.coalesce(F.col("row.text"), F.lit(""))
+    return coded.select("row.*", F.col("found.ids").alias("token_ids"), same.alias("round_trip"))
 
 
 STAGES = [
