@@ -107,15 +107,15 @@ def band_of(x, bounds):
     return F.size(F.filter(bounds, lambda b: b <= x))
 
 
-def threshold_starts(readings: DataFrame, threshold_groups: DataFrame) -> DataFrame:
-    """Readings that start a band event: ``(group_id, seq, t, name, band)``.
+def band_starts(states: DataFrame, threshold_groups: DataFrame) -> DataFrame:
+    """State readings ``(group_id, seq, t, v)`` that start a band event: ``(group_id, seq, t, name, band)``.
 
     The first reading of a group and each reading whose band differs from the
     previous reading's start an event named after the band.
     """
-    cfg = threshold_groups.select("group_id", F.col("tag_uuid").alias("id"), "bounds", "labels")
-    numeric = readings.select("seq", "id", "t", finite_number("v").alias("x")).where(F.col("x").isNotNull())
-    banded = join_config(numeric, cfg, "id").select(
+    cfg = threshold_groups.select("group_id", "bounds", "labels")
+    numeric = states.select("group_id", "seq", "t", finite_number("v").alias("x")).where(F.col("x").isNotNull())
+    banded = join_config(numeric, cfg, "group_id").select(
         "group_id", "seq", "t", band_of(F.col("x"), F.col("bounds")).alias("band"), "labels"
     )
     prev_band = F.lag("band").over(_by_group())
@@ -126,6 +126,11 @@ def threshold_starts(readings: DataFrame, threshold_groups: DataFrame) -> DataFr
     )
 
 
+def threshold_starts(readings: DataFrame, threshold_groups: DataFrame) -> DataFrame:
+    """:func:`band_starts` of usable readings ``(seq, id, v, t)``."""
+    return band_starts(state_readings(readings, threshold_groups), threshold_groups)
+
+
 def threshold_events(readings: DataFrame, threshold_groups: DataFrame) -> DataFrame:
     """Events of numeric state tags cut into configured bands."""
     return events_from_starts(threshold_starts(readings, threshold_groups))
@@ -156,3 +161,28 @@ def merge_events(stored: DataFrame, new_events: DataFrame) -> DataFrame:
         .agg(winner.alias("_w"))
         .select("state_config_id", "_w.event_name", "ts_start", "_w.ts_end")
     )
+
+
+def event_repairs(complete: DataFrame, live: DataFrame) -> DataFrame:
+    """What is missing or wrong in the events table ``live``, by the events in ``complete``.
+
+    One row for each event that ``live`` lacks (``change`` is ``insert``) or holds with another name or end
+    (``update``), with the right values and those of ``live``. Upserting the rows into ``live`` on
+    ``(state_config_id, ts_start)`` mends it, after which there is nothing left to repair.
+    """
+    held = live.select(
+        "state_config_id",
+        "ts_start",
+        F.struct(F.col("event_name").alias("name"), F.col("ts_end").alias("end")).alias("live"),
+    )
+    right = F.struct(F.col("event_name").alias("name"), F.col("ts_end").alias("end"))
+    matched = complete.join(held, ["state_config_id", "ts_start"], "left")
+    return matched.where(~right.eqNullSafe(F.col("live"))).select(
+        "state_config_id",
+        "ts_start",
+        F.when(F.col("live").isNull(), "insert").otherwise("update").alias("change"),
+        "event_name",
+        "ts_end",
+        F.col("live.name").alias("live_event_name"),
+        F.col("live.end").alias("live_ts_end"),
+    )

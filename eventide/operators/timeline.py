@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from eventide.functions.columns import event_key
 
 BOUNDARY = 0
-VALUE = 1
+VALUE = 2
 
 # Points per bucket a split config aims at; large enough that summaries stay
 # tiny next to the data, small enough for one task's sort.

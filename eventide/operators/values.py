@@ -30,8 +30,10 @@ from eventide.functions.columns import event_key, finite_number
 from eventide.operators.config import join_config
 from eventide.operators.readings import dedupe_clustered
 
+# Points of equal time and reading come in this order.
 BOUNDARY = 0
-VALUE = 1
+CARRIED = 1
+VALUE = 2
 
 CLOSE_ALL = "all"
 CLOSE_FIRST_SLOT = "first"
@@ -306,7 +308,7 @@ def _replay_from(points: DataFrame) -> DataFrame:
             "start",
             F.col("_edge.t").alias("t"),
             F.col("_edge.seq").alias("seq"),
-            F.lit(VALUE + 1).alias("kind"),
+            F.lit(CARRIED).alias("kind"),
             "x",
         )
     )

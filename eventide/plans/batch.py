@@ -140,6 +140,15 @@ def detect_events(spark: SparkSession, tables_dir: str, split_rows: int = timeli
     return History(spark, tables_dir, split_rows).events
 
 
+def late_event_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events that a live job missed or got wrong because it dropped readings more than 2 s late, with the right values."""
+    h = History(spark, tables_dir)
+    late = readings.readings_of_tags(late_readings(spark, tables_dir), h.groups).select("seq").distinct()
+    on_time = readings.readings_of_tags(h.records, h.groups).join(late, "seq", "left_anti")
+    seen = events.state_points(on_time, h.groups, h.group_widths)
+    return events.event_repairs(h.events, events.events_from_starts(seen.withColumnRenamed("v", "name"), h.group_widths))
+
+
 def event_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Open and close rows a live job emits, one pair per state reading."""
     h = History(spark, tables_dir)

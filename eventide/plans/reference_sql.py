@@ -607,8 +607,27 @@ WITH rej AS ({READING_REJECTS_SQL})
 SELECT source, reason, count(*) AS rejects FROM rej GROUP BY source, reason
 """
 
+LATE_EVENT_REPAIR_SQL = f"""
+WITH {_USABLE}, late AS ({LATE_READINGS_SQL}),
+seen AS (
+  SELECT min(seq) AS seq, id, v, TRY_CAST(t AS BIGINT) AS t FROM rec
+  WHERE seq NOT IN (SELECT seq FROM late) GROUP BY id, rec.t, v
+),
+live AS (
+  SELECT group_id, v, t, nt FROM (
+    SELECT g.group_id, s.v, s.t, lead(s.t) OVER (PARTITION BY g.group_id ORDER BY s.t, s.seq) AS nt
+    FROM seen s JOIN grp g ON s.id = g.tag_uuid WHERE s.v IS NOT NULL
+  ) WHERE nt IS NULL OR nt <> t
+)
+SELECT e.state_config_id, e.ts_start, CASE WHEN l.t IS NULL THEN 'insert' ELSE 'update' END AS change,
+  e.event_name, e.ts_end, l.v AS live_event_name, l.nt AS live_ts_end
+FROM events e LEFT JOIN live l ON l.group_id = e.state_config_id AND l.t = e.ts_start
+WHERE l.t IS NULL OR l.v <> e.event_name OR l.nt IS DISTINCT FROM e.ts_end
+"""
+
 ORACLES = {
     "detect_events": DETECT_EVENTS_SQL,
+    "late_event_repair": LATE_EVENT_REPAIR_SQL,
     "event_changelog": EVENT_CHANGELOG_SQL,
     "event_value_results": EVENT_VALUE_RESULTS_SQL,
     "event_final_aggregates": EVENT_FINAL_AGGREGATES_SQL,

@@ -178,12 +178,13 @@ class LiveJobSettings:
 
     ``period_start``/``period_end`` bound the hourly reports; an open event is
     taken to last until ``period_end``. ``source`` is the folder (or single file) of
-    raw payloads in Parquet, or any streaming DataFrame with their columns.
+    raw payloads in Parquet, or any streaming DataFrame with their columns. The config
+    tables are Parquet paths or DataFrames, read from a database for example.
     """
 
     source: str | DataFrame
-    state_config: str
-    value_config: str
+    state_config: str | DataFrame
+    value_config: str | DataFrame
     sink_dir: str
     checkpoint_dir: str
     outputs: tuple[str, ...] = ALL_OUTPUTS
@@ -250,10 +251,12 @@ class LiveJob:
         self.spark = spark
         self.s = settings
         self.tables = LiveTables(settings.sink_dir)
-        state_config = spark.read.parquet(settings.state_config)
-        value_config = spark.read.parquet(settings.value_config)
+        state_config, value_config = (
+            table if isinstance(table, DataFrame) else spark.read.parquet(table)
+            for table in (settings.state_config, settings.value_config)
+        )
         # Config snapshot for the life of the job.
-        self.groups = config.discrete_groups(state_config).cache()
+        self.groups = self._machines(state_config).cache()
         self.value_configs = config.valid_value_configs(value_config, self.groups).cache()
         self.value_tags = value_config.select("tag_uuid").distinct().cache()
         self.group_tags = (
@@ -263,6 +266,21 @@ class LiveJob:
             .cache()
         )
 
+    def _machines(self, state_config: DataFrame) -> DataFrame:
+        """The groups this job follows, with their state tags."""
+        return config.discrete_groups(state_config)
+
+    def take_over(self, states: DataFrame) -> None:
+        """Start from history: state readings ``(group_id, seq, t, v)`` that came before the stream.
+
+        They and their events are stored as a batch before the first, so each machine's open event ends at its
+        next live reading, and a late live reading still finds its place among older ones. Their ``seq`` must
+        lie below those of the stream. Taking over the same history again changes nothing.
+        """
+        self.tables.state_log.write_batch(states, -1)
+        stored = self.tables.state_log.batches(self.spark).where("batch_id = -1")
+        self.tables.events.write_batch(events.events_from_starts(stored.withColumnRenamed("v", "name")), -1)
+
     # Steps ---------------------------------------------------------------
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -318,14 +336,7 @@ class LiveJob:
             self._late(fresh, batch_id)
 
         if out & {"values", "hourly"}:
-            numeric = signals.value_tag_readings(
-                fresh.where(F.col("q") & F.col("t").isNotNull()).select("seq", "id", "v", "t"), self.value_tags
-            )
-            t.value_index.write_batch(
-                numeric.groupBy("id", _day(F.col("t")).alias("t_day")).agg(F.max(F.struct("t", "seq", "x")).alias("r"))
-                .select("id", "t_day", "r.t", "r.seq", "r.x"),
-                batch_id,
-            )
+            self._index_values(fresh, batch_id)
         needs_history = out & {"events", "values", "board", "alerts", "state_hours", "hourly"}
         if not needs_history:
             return
@@ -333,31 +344,20 @@ class LiveJob:
         good_fresh = fresh.where(F.col("q") & F.col("t").isNotNull())
 
         if out & {"events", "values", "board", "alerts", "state_hours"}:
-            fresh_states = events.state_readings(good_fresh.select("seq", "id", "v", "t"), self.groups)
-            t.state_log.write_batch(fresh_states, batch_id)
-            touched = (
-                good_fresh.join(self.group_tags.withColumnRenamed("tag_uuid", "id"), "id")
-                .groupBy("group_id")
-                .agg(F.min("t").alias("start"))
-                .persist()
-            )
-            # Events and boundaries come from the state log, not from all readings.
-            states = (
-                t.state_log.batches(self.spark)
-                .where(F.col("batch_id") <= batch_id)
-                .join(touched.select("group_id"), "group_id", "left_semi")
-                .groupBy("group_id", "t", "v")
-                .agg(F.min("seq").alias("seq"))
-            ).persist()
+            touched, states = self._touched_states(good_fresh, batch_id)
             new_events = events.events_from_starts(states.withColumnRenamed("v", "name")).persist()
+            # Earlier events than the one before the first new reading stay as they are.
+            changed = new_events.join(touched.withColumnRenamed("group_id", "state_config_id"), "state_config_id").where(
+                F.col("ts_end").isNull() | (F.col("ts_end") >= F.col("start"))
+            )
             if "events" in out:
-                t.events.write_batch(new_events, batch_id)
+                t.events.write_batch(changed, batch_id)
             if "board" in out:
                 t.board.write_batch(new_events.where(F.col("ts_end").isNull()).drop("ts_end"), batch_id)
             if "alerts" in out:
                 length = F.coalesce(F.col("ts_end"), F.lit(s.period_end)) - F.col("ts_start")
                 t.alerts.write_batch(
-                    new_events.where(F.col("event_name").isin(*DOWN_STATES)).select(
+                    changed.where(F.col("event_name").isin(*DOWN_STATES)).select(
                         "state_config_id",
                         "event_name",
                         "ts_start",
@@ -383,6 +383,33 @@ class LiveJob:
         if "hourly" in out:
             self._hourly(landed, good_fresh, batch_id)
 
+    def _index_values(self, fresh: DataFrame, batch_id: int) -> None:
+        """Note the last value of each value tag and day."""
+        good = fresh.where(F.col("q") & F.col("t").isNotNull()).select("seq", "id", "v", "t")
+        last = F.max(F.struct("t", "seq", "x")).alias("r")
+        days = signals.value_tag_readings(good, self.value_tags).groupBy("id", _day(F.col("t")).alias("t_day")).agg(last)
+        self.tables.value_index.write_batch(days.select("id", "t_day", "r.t", "r.seq", "r.x"), batch_id)
+
+    def _touched_states(self, good_fresh: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The groups with new readings, each with its earliest, and all their state readings so far."""
+        log = self.tables.state_log
+        log.write_batch(events.state_readings(good_fresh.select("seq", "id", "v", "t"), self.groups), batch_id)
+        touched = (
+            good_fresh.join(self.group_tags.withColumnRenamed("tag_uuid", "id"), "id")
+            .groupBy("group_id")
+            .agg(F.min("t").alias("start"))
+            .persist()
+        )
+        # Events and boundaries come from the state log, not from all readings.
+        states = (
+            log.batches(self.spark)
+            .where(F.col("batch_id") <= batch_id)
+            .join(touched.select("group_id"), "group_id", "left_semi")
+            .groupBy("group_id", "t", "v")
+            .agg(F.min("seq").alias("seq"))
+        ).persist()
+        return touched, states
+
     def _values(self, landed: DataFrame, good_fresh: DataFrame, states: DataFrame, touched: DataFrame) -> DataFrame:
         """Value rows of the touched groups from each group's earliest new reading on.
 
@@ -524,9 +551,14 @@ class LiveJob:
 
 def run_live_job(spark: SparkSession, settings: LiveJobSettings, available_now: bool = True, processing_time: str | None = None):
     """Start the live job. With ``available_now`` it processes what is there and stops."""
-    job = LiveJob(spark, settings)
+    return run_job(LiveJob(spark, settings), available_now, processing_time)
+
+
+def run_job(job: LiveJob, available_now: bool = True, processing_time: str | None = None):
+    """Start a job's stream, which goes on where its checkpoint ends; returns the query and the job's tables."""
+    settings = job.s
     writer = (
-        payload_stream(spark, settings.source, settings.max_files_per_trigger)
+        payload_stream(job.spark, settings.source, settings.max_files_per_trigger)
         .writeStream.foreachBatch(job.process)
         .option("checkpointLocation", settings.checkpoint_dir)
     )

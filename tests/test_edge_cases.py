@@ -107,19 +107,25 @@ def test_golden_time_weighted_mean(spark):
     assert last[2] == 341.9959805825243 and last[4] == 3
 
 
-def test_processed_rows_route_back_and_reject_unknown_categories(spark):
-    import pytest
-    from pyspark.errors import PySparkException
+def test_combined_rows_route_back_and_set_bad_rows_aside(spark):
     from pyspark.sql import functions as F
 
     from eventide.operators import outputs
 
-    rows = [(1, "A", "10", True, 1000), (2, "A", "20", True, 2000), (3, "S", "Idle", True, 3000)]
+    rows = [(1, "A", "10", True, 1000), (2, "A", "20", True, 2000), (3, "S", "Idle", True, 3000), (4, "S", "Off", True, 3000)]
     usable, groups, vcs = _setup(spark, rows)
     changelog = events.event_changelog(usable, groups)
     vrows = values.event_value_results(usable, events.state_readings(usable, groups), vcs, detail=True)
-    processed = outputs.processed_rows(changelog, vrows)
-    assert outputs.route_events(processed).count() == 1
-    assert sorted(r.value_result for r in outputs.route_values(processed).collect()) == ["10.0", "15.0"]
-    with pytest.raises(PySparkException):
-        processed.withColumn("category", outputs.checked_category(F.lit("other"))).collect()
+    combined = outputs.combined_rows(changelog, vrows)
+    kept, rejected = outputs.split_rejects(combined)
+    assert rejected.isEmpty()
+    assert [tuple(r) for r in outputs.route_events(kept).collect()] == [(1, "Off", 3000, None)]
+    assert diff_rows(outputs.route_values(kept), vrows.select(*values.VALUES_COLUMNS))
+    for column, reason in (("category", "category"), ("state_config_id", "machine"), ("ts_start", "start")):
+        kept, rejected = outputs.split_rejects(combined.withColumn(column, F.lit(None)))
+        assert kept.isEmpty() and {r["reason"] for r in rejected.collect()} == {reason}
+
+
+def diff_rows(one, other):
+    """Whether two tables hold the same rows."""
+    return sorted(map(tuple, one.collect())) == sorted(map(tuple, other.collect()))
