@@ -26,7 +26,10 @@ from eventide.llm.words import slices, text_buffers
 from eventide.session import materialize
 
 BUCKETS = 1 << 14
-_HIDDEN = re.compile(rb"(?is)<(script|style|nav)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&\w+;")
+# Without its end, a comment or script hides the rest of the page, and no character is searched again and again.
+_HIDDEN = re.compile(
+    rb"(?is)<(script|style)\b.*?(?:</\1\s*>|\Z)|<nav\b(?:(?!<nav\b).)*?</nav\s*>|<!--.*?(?:-->|\Z)|<[^<>]*>|&\w+;"
+)
 
 # What a browser doesn't read as tags. Without its end, a comment or script goes on to the end of the page.
 _NOT_TAGS = r"(?is)<!--(?:-?>|.*?(?:-->|\z))|<(script|style)\b.*?(?:</\1\s*>|\z)"

@@ -36,10 +36,15 @@ def _digits(match: bytes) -> bytes:
 _LETTERS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
 # For each kind: the pattern, all characters a match can have, a character and a number of digits that
 # it must have, and what else must hold. A match lies within a run of its characters, so only runs are searched.
+# Long runs take time in proportion: the part of an address before the @ is read once, with or without the rest,
+# and no IP address is tried from within a number.
 _PATTERNS = {
-    "email": (rb"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", _LETTERS + b"0123456789._%+-@", b"@", 0, lambda m: True),
+    "email": (
+        rb"[A-Za-z0-9._%+-]++(?:@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+)?", _LETTERS + b"0123456789._%+-@", b"@", 0,
+        lambda m: b"@" in m,
+    ),
     "ip": (
-        rb"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", b"0123456789.", b".", 4,
+        rb"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", b"0123456789.", b".", 4,
         lambda m: all(len(part) <= 3 and int(part or b"0") <= 255 for part in (p.lstrip(b"0") for p in m.split(b"."))),
     ),
     "card": (rb"[0-9]([\x20-]?[0-9])+", b"0123456789 -", b"", 14, lambda m: 14 <= len(_digits(m)) <= 19 and _luhn(_digits(m))),
