@@ -17,7 +17,7 @@ replay-safe table (``eventide.streaming.tables``) that the batch corrects:
 Every write goes to the batch's own folder with overwrite, and the source
 offsets live in the checkpoint, so a restart re-runs at most the last batch
 and rewrites the same rows: no loss and no duplicates. Config is a snapshot
-taken when the job starts.
+taken when the job starts; ``eventide.streaming.changing_config`` follows changes.
 """
 
 from __future__ import annotations
@@ -251,11 +251,15 @@ class LiveJob:
         self.spark = spark
         self.s = settings
         self.tables = LiveTables(settings.sink_dir)
-        state_config, value_config = (
-            table if isinstance(table, DataFrame) else spark.read.parquet(table)
-            for table in (settings.state_config, settings.value_config)
-        )
-        # Config snapshot for the life of the job.
+        self._use_config(*self._read_config())
+
+    def _read_config(self) -> list[DataFrame]:
+        """The two config tables as they are now."""
+        tables = (self.s.state_config, self.s.value_config)
+        return [table if isinstance(table, DataFrame) else self.spark.read.parquet(table) for table in tables]
+
+    def _use_config(self, state_config: DataFrame, value_config: DataFrame) -> None:
+        """Keep what the steps need of the config, until it is set again."""
         self.groups = self._machines(state_config).cache()
         self.value_configs = config.valid_value_configs(value_config, self.groups).cache()
         self.value_tags = value_config.select("tag_uuid").distinct().cache()
@@ -270,6 +274,10 @@ class LiveJob:
         """The groups this job follows, with their state tags."""
         return config.discrete_groups(state_config)
 
+    def _addressed(self, typed: DataFrame) -> DataFrame:
+        """Readings under the ids by which the config knows them."""
+        return typed
+
     def take_over(self, states: DataFrame) -> None:
         """Start from history: state readings ``(group_id, seq, t, v)`` that came before the stream.
 
@@ -297,7 +305,7 @@ class LiveJob:
         )
         t.rejects.write_batch(rejects, batch_id)
 
-        typed = typed_readings(decoded).withColumn("t_day", _day(F.col("t")))
+        typed = self._addressed(typed_readings(decoded)).withColumn("t_day", _day(F.col("t")))
         seq_range = typed.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
         if seq_range["lo"] is None:
             return
