@@ -84,6 +84,8 @@ def _trailing_in_partitions(rows: DataFrame, part: list[str], window_ms: int) ->
     """
     order = Window.partitionBy(*part).orderBy("t", "seq")
     cell = Window.partitionBy(*part, "_g").orderBy("t", "seq")
+    # Sums to the end of a cell run backwards: a frame that ends with the partition is added up anew for every row.
+    back = Window.partitionBy(*part, "_g").orderBy(F.desc("t"), F.desc("seq"))
     edge = F.col("_g") * window_ms
     held = F.col("_px") * (F.col("t") - F.greatest("_pt", edge))
     holds = F.col("x") * (F.least("_nt", edge + window_ms) - F.col("t"))
@@ -94,7 +96,7 @@ def _trailing_in_partitions(rows: DataFrame, part: list[str], window_ms: int) ->
         .withColumn("_nt", F.lead("t").over(order))
         # From the cell's start to the reading, and from the reading to the cell's end.
         .withColumn("_since", F.sum(F.coalesce(held, F.lit(0.0))).over(cell.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("_until", F.sum(holds).over(cell.rowsBetween(0, Window.unboundedFollowing)))
+        .withColumn("_until", F.sum(holds).over(back.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("_next", F.struct(F.col("_nt").alias("t"), F.lead("_g").over(order).alias("g"), F.lead("_until").over(order).alias("until")))
     )
     first = F.min(F.struct("t", "seq", F.col("_g").alias("g"), F.col("_until").alias("until"))).over(Window.partitionBy(*part))
@@ -315,7 +317,8 @@ def phases_around_faults(events: DataFrame, start: int, end: int, lead_ms: int,
     group = Window.partitionBy("state_config_id")
     # A lead begins inside the event that has started by then; before the first event there is none.
     name = F.last("event_name", ignorenulls=True).over(group.orderBy("t", "kind").rowsBetween(Window.unboundedPreceding, 0))
-    next_fault = F.min(F.when(counted, F.col("t"))).over(group.orderBy("t").rangeBetween(1, Window.unboundedFollowing))
+    # Backwards in time, so that the frame only grows from row to row.
+    next_fault = F.min(F.when(counted, F.col("t"))).over(group.orderBy(-F.col("t")).rangeBetween(Window.unboundedPreceding, -1))
     phase = (
         F.when(F.col("_name") == fault, fault)
         .when(F.col("_next_fault") - F.col("t") <= lead_ms, "before")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pandas as pd
 import pytest
 from conftest import measurements, state_config, value_config
+from pyspark.sql import functions as F
 
 from eventide.operators import quality, signals
 from eventide.plans import batch
@@ -98,6 +101,21 @@ def test_readings_are_repaired_only_if_one_meaning_is_left(spark, tmp_path):
         assert spark.read.parquet(str(tmp_path / "readings")).count() == len(got)
 
 
+def test_dense_hours_and_machines_take_time_in_proportion(spark):
+    rows = 100_000
+    every = spark.range(rows).select("id", F.lit(1).alias("machine"))
+    signal = every.select(F.lit("A").alias("id"), F.col("id").alias("seq"), (F.col("id") * 36).alias("t"), F.lit(2.0).alias("x"))
+    name = F.when(F.col("id") % 50 == 49, "Fault").otherwise("Running").alias("event_name")
+    events = every.select(F.col("machine").alias("state_config_id"), (F.col("id") * 1000).alias("ts_start"), name)
+    begun = time.monotonic()
+    means = signals.trailing_mean(signal).agg(F.count("tw_mean_1h"), F.sum("tw_mean_1h")).first()
+    phases = signals.phases_around_faults(events, 0, 10**9, 10_000).groupBy("event_name").count().collect()
+    # Adding up each frame anew takes minutes for as many rows.
+    assert time.monotonic() - begun < 60
+    assert means[0] == rows - 1 and means[1] == pytest.approx(2.0 * (rows - 1))
+    assert {r["event_name"]: r["count"] for r in phases} == {"Fault": 2000, "before": 20_000, "normal": 78_000}
+
+
 def test_trailing_mean_forgets_a_huge_value_that_has_left_the_hour(spark):
     hour = 60 * MINUTE
     rows = [("A", i, i * 7 * MINUTE + 1, 1e30 if i == 3 else float(i % 5)) for i in range(40)]
