@@ -1,9 +1,9 @@
 """Writing job results to tables so that a rerun changes nothing.
 
-* ``write_table``: a whole result, replaced atomically per run (overwrite).
+* ``write_table``: a whole result in place of the last one. While it is written, readers find neither.
 * ``merge_events_into``: the events table upserted on ``(state_config_id, ts_start)``.
 * ``replace_days``: a values table partitioned by UTC day, with only the
-  recomputed days replaced (dynamic partition overwrite).
+  recomputed days replaced; ``store_backfilled_day`` does it for a day recomputed from history.
 * ``append_missing``: only rows whose key the table lacks.
 * ``write_pruned_config``: config and stored events without cascaded rows.
 * ``read_jdbc_table`` / ``upsert_events_jdbc``: the same over JDBC, for
@@ -16,13 +16,16 @@ snapshot under it; nothing is deleted that the writer did not create.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
+from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.columns import ms_to_date
+from eventide.functions.columns import MS_PER_DAY, ms_to_date
 from eventide.operators import events as events_ops
 from eventide.operators import integrity
+from eventide.plans import batch
 from eventide.session import checkpoint_root
 from eventide.sources.tables import EVENT_STORE_SCHEMA, EVENTS_SCHEMA
 
@@ -44,22 +47,42 @@ def merge_events_into(spark: SparkSession, stored_path: str, new_events: DataFra
     return spark.read.schema(EVENTS_SCHEMA).parquet(out_path)
 
 
-def replace_days(spark: SparkSession, rows: DataFrame, path: str, time_col: str = "last_updated") -> None:
-    """Write ``rows`` into a table partitioned by UTC ``day`` of ``time_col``,
-    replacing only the days present in ``rows``."""
+def replace_days(
+    spark: SparkSession, rows: DataFrame, path: str, time_col: str = "last_updated", days: Sequence[date] = ()
+) -> None:
+    """Write ``rows`` into a table partitioned by UTC ``day`` of ``time_col``, replacing the days present in ``rows``.
+
+    ``days`` names the days that ``rows`` are the whole result of: those without a row end up empty.
+    """
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    written = Observation()
+    dated = rows.withColumn("day", ms_to_date(time_col)).observe(written, F.collect_set("day").alias("days"))
     try:
-        rows.withColumn("day", ms_to_date(time_col)).write.mode("overwrite").partitionBy("day").parquet(path)
+        dated.write.mode("overwrite").partitionBy("day").parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    for day in set(days) - set(written.get["days"]) if days else ():
+        spark.createDataFrame([], rows.schema).write.mode("overwrite").parquet(os.path.join(path, f"day={day}"))
+
 
+def store_backfilled_day(spark: SparkSession, tables_dir: str, path: str, day: date) -> None:
+    """Recompute the value rows of one UTC day from history and put them in place of that day's rows in a values table."""
+    start = int(datetime(day.year, day.month, day.day, tzinfo=timezone.utc).timestamp()) * 1000
+    rows = batch.backfill_values_for_day(spark, tables_dir, (start, start + MS_PER_DAY))
+    replace_days(spark, rows, path, days=[day])
 
-def append_missing(spark: SparkSession, rows: DataFrame, path: str, key: str = "seq") -> None:
-    """Append the rows whose ``key`` the table at ``path`` doesn't hold yet, so that a rerun adds nothing."""
+
+def append_missing(spark: SparkSession, rows: DataFrame, path: str, key: str | Sequence[str] = "seq") -> None:
+    """Append the rows whose ``key`` (one column or several) the table at ``path`` doesn't hold yet.
+
+    So a rerun adds nothing. NULL keys are equal. Value rows have the key ``(value_config_id, reading_seq, is_final)``.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
     rows.limit(0).write.mode("append").parquet(path)  # makes a table that isn't there
-    stored = spark.read.schema(rows.schema).parquet(path).select(key)
-    rows.join(stored, key, "left_anti").select(*rows.columns).write.mode("append").parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path).select(*[F.col(k).alias(f"_stored_{k}") for k in keys])
+    same = [F.col(k).eqNullSafe(F.col(f"_stored_{k}")) for k in keys]
+    rows.join(stored, same, "left_anti").write.mode("append").parquet(path)
 
 
 def write_pruned_config(

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
 
 from compare import diff
-from conftest import TRACE, TRACE_STATES, measurements, state_config
+from conftest import TRACE, TRACE_STATES, TRACE_VALUES, measurements, state_config, value_config
 from pyspark.sql import functions as F
 
 from eventide.operators import config, events, readings
 from eventide.plans import sinks
-from eventide.sources.tables import EVENTS_SCHEMA
+from eventide.sources.tables import EVENTS_SCHEMA, VALUES_SCHEMA
 
 
 def _rows(df):
@@ -55,6 +56,40 @@ def test_replace_days_only_touches_given_days(spark):
         shutil.rmtree(folder)
 
 
+def test_a_day_that_recomputes_to_nothing_ends_up_empty(spark, tmp_path):
+    day, path = 86_400_000, str(tmp_path / "values")
+    sinks.replace_days(spark, spark.createDataFrame([(1, 5), (2, day + 5)], "v bigint, last_updated bigint"), path)
+    again = spark.createDataFrame([(3, 7)], "v bigint, last_updated bigint")
+    sinks.replace_days(spark, again, path, days=[dt.date(1970, 1, 1), dt.date(1970, 1, 2)])
+    assert [r.v for r in spark.read.parquet(path).collect()] == [3]
+
+
+def test_backfilled_day_takes_the_place_of_stored_rows(spark, tmp_path):
+    tables, path = str(tmp_path), str(tmp_path / "values")
+    day, start = dt.date(2026, 3, 2), 1_772_409_600_000
+    readings_of_day = [(1, "S", "Idle", True, start - 50), (2, "A", "1", True, start - 40), (3, "A", "3", True, start + 10)]
+    measurements(spark, readings_of_day).write.parquet(f"{tables}/measurements.parquet")
+    state_config(spark, TRACE_STATES).write.parquet(f"{tables}/state_config.parquet")
+    value_config(spark, TRACE_VALUES).write.parquet(f"{tables}/value_config.parquet")
+    columns = ("value_config_id", "value_result", "last_updated", "value_count")
+    stale = spark.createDataFrame([(10, "x", 9.0, t, 1, False, t) for t in (start - 1, start + 1)], VALUES_SCHEMA)
+    sinks.replace_days(spark, stale, path)
+    for _ in range(2):
+        sinks.store_backfilled_day(spark, tables, path, day)
+        assert sorted(_rows(spark.read.parquet(path).select(*columns))) == [(10, 1.0, start + 10, 1), (10, 9.0, start - 1, 1)]
+    sinks.store_backfilled_day(spark, tables, path, dt.date(2026, 3, 3))
+    assert spark.read.parquet(path).count() == 2
+
+
+def test_value_rows_are_appended_once_by_all_their_keys(spark, tmp_path):
+    schema = "value_config_id long, reading_seq long, is_final boolean, x int"
+    rows = [(1, 5, False, 0), (1, 5, True, 1), (2, 5, True, 2), (2, None, True, 3)]
+    key = ("value_config_id", "reading_seq", "is_final")
+    for count in (2, 4, 4):
+        sinks.append_missing(spark, spark.createDataFrame(rows[:count], schema), str(tmp_path / "v"), key)
+        assert sorted(r["x"] for r in spark.read.parquet(str(tmp_path / "v")).collect()) == list(range(count))
+
+
 def test_jdbc_config_read_and_event_upsert_on_embedded_derby(spark):
     url = "jdbc:derby:memory:eventide_test;create=true"
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
@@ -71,7 +106,7 @@ def test_jdbc_config_read_and_event_upsert_on_embedded_derby(spark):
 
 
 def test_pruned_config_drops_dangling_rows_and_reruns_identically(spark):
-    from conftest import event_store, value_config
+    from conftest import event_store
 
     folder = tempfile.mkdtemp(prefix="eventide-prune-")
     try:
