@@ -2,8 +2,9 @@
 
 The patterns find addresses, card and phone numbers of the usual forms. The tagger, a
 linear-chain conditional random field trained on a small labelled table, adds what they miss,
-such as keys, passwords and numbers written another way. Words of letters alone are outside by
-definition, so only runs of words with a digit, ``@`` or ``=`` are decoded, all of a batch together.
+such as keys, passwords and numbers written another way. It decodes runs of words that have a digit,
+``@`` or ``=`` or stand after a name such as ``password:``, all of a batch together; other words are
+outside by definition. What it calls a card must pass the same checksum as what the pattern finds.
 """
 
 from __future__ import annotations
@@ -85,8 +86,20 @@ def _shape(word: str) -> str:
         r"[^\W\d_A-Z]", "a", re.sub(r"[A-Z]", "A", re.sub(r"\d", "9", word))))))[:12]
 
 
-def word_features(before: str, word: str, after: str) -> list[str]:
-    """What the tagger sees of a word: its shape, digits, length and the shapes beside it."""
+# Names of secrets. A secret may follow after a colon or an equals sign, in the same word or the next.
+_SECRET_NAME = re.compile(
+    r"(?:^|[^a-z])(?:password|passwd|pwd|passphrase|passcode|secret|token|credentials|(?:api|access|private)[_-]?key)[\"']?$"
+)
+
+
+def _named_secret(before: str, word: str) -> int:
+    """How many words after this one a secret stands that it names: 0 or 1, or -1 if it names none."""
+    name, value = re.split("[:=]+", word, maxsplit=1)
+    return int(not value) if _SECRET_NAME.search((name or before).lower()) else -1
+
+
+def word_features(before: str, word: str, after: str, named: bool = False) -> list[str]:
+    """What the tagger sees of a word: its shape, digits, length, the shapes beside it and if it is named a secret."""
     core = word.strip(".,;:()\"'")
     digits, length = sum(c.isdigit() for c in core), len(core)
     mixed = digits > 2 and any(c.isalpha() for c in core)
@@ -95,7 +108,7 @@ def word_features(before: str, word: str, after: str) -> list[str]:
         "any", f"shape {_shape(core)}", f"digits {min(digits, 17)}", f"length {min(length // 4, 6)}",
         f"mixed {mixed} {length // 8 > 0} {length // 16 > 0}", f"signs {signs}", f"opens {word[:1] if not word[:1].isalnum() else ''}",
         f"before {_shape(before)[:3]}", f"after {_shape(after)[:3]}", f"caps {core.isupper() and mixed}",
-        f"name {re.split('[^a-z]', core)[0] if '=' in core else ''}",
+        f"name {re.split('[^a-z]', core)[0] if '=' in core else ''}", f"named {named}", f"named {named} {min(length // 4, 6)}",
     ]
 
 
@@ -153,10 +166,14 @@ def _labelled_runs(lines: Sequence[str]) -> Iterator[tuple[list[list[str]], list
             else:
                 words += piece.split()
                 kinds += [kind] * len(piece.split())
-        padded, run, names = ["", *words, ""], [], []
+        padded, run, names, secrets = ["", *words, ""], [], [], set()
+        for at, word in enumerate(words):
+            ahead = _named_secret(padded[at], word) if re.search("[:=]", word) else -1
+            if ahead >= 0:
+                secrets.add(at + ahead)
         for at, word in enumerate([*words, "end"]):
-            if _marked(word):
-                run.append(word_features(*padded[at : at + 3]))
+            if at < len(words) and (_marked(word) or at in secrets):
+                run.append(word_features(*padded[at : at + 3], at in secrets))
                 names.append(kinds[at])
             elif run:
                 yield run, names
@@ -218,18 +235,31 @@ _WORDS = byte_values(SPACES, lower=False)
 def tag_words(offsets: np.ndarray, data: np.ndarray, tagger: Tagger) -> Iterator[tuple[int, int, int, str]]:
     """Yield text, first byte, end and kind of the passages that the tagger finds."""
     words = find_words(offsets, data, _WORDS, hashed=False)
-    signs = _counts(data, b"0123456789@=")
-    marked = np.flatnonzero(signs[words.end] > signs[words.start])
-    if not len(marked):
-        return
-    texts = np.searchsorted(words.first, marked, "right") - 1
     content = data.tobytes()
 
     def word(at: int, text: int) -> str:
         inside = words.first[text] <= at < words.first[text + 1]
         return content[words.start[at] : words.end[at]].decode() if inside else ""
 
-    features = [word_features(word(m - 1, t), word(m, t), word(m + 1, t)) for m, t in zip(marked, texts, strict=True)]
+    def having(characters: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """The words with any of these characters, and their texts."""
+        signs = _counts(data, characters)
+        found = np.flatnonzero(signs[words.end] > signs[words.start])
+        return found, np.searchsorted(words.first, found, "right") - 1
+
+    secrets = set()
+    for at, text in zip(*(column.tolist() for column in having(b":=")), strict=True):
+        ahead = _named_secret(word(at - 1, text), word(at, text))
+        if ahead >= 0 and at + ahead < words.first[text + 1]:
+            secrets.add(at + ahead)
+    marked = np.union1d(having(b"0123456789@=")[0], np.array(sorted(secrets), np.int64))
+    if not len(marked):
+        return
+    texts = np.searchsorted(words.first, marked, "right") - 1
+    features = [
+        word_features(word(m - 1, t), word(m, t), word(m + 1, t), m in secrets)
+        for m, t in zip(marked.tolist(), texts.tolist(), strict=True)
+    ]
     cuts = np.flatnonzero((np.diff(marked) > 1) | (np.diff(texts) > 0)) + 1
     edges = [0, *cuts.tolist(), len(marked)]
     runs = [features[a:b] for a, b in zip(edges[:-1], edges[1:], strict=True)]
@@ -249,8 +279,9 @@ def tag_words(offsets: np.ndarray, data: np.ndarray, tagger: Tagger) -> Iterator
             passage = content[start:stop]
             start += len(passage) - len(passage.lstrip(b".,;:\"'"))
             stop -= len(passage) - len(passage.rstrip(b".,;:\"'"))
-            if start < stop:
-                yield int(texts[begin]), start, stop, tagger.states[states[begin]]
+            kind = tagger.states[states[begin]]
+            if start < stop and (kind != "card" or _PATTERNS["card"][4](content[start:stop])):
+                yield int(texts[begin]), start, stop, kind
 
 
 def find_spans(texts: pa.Array, tagger: Tagger) -> list[list[dict]]:
