@@ -25,7 +25,8 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """
     checkpoint_root(edges.sparkSession)
     high, low = F.greatest(a, b), F.least(a, b)
-    state = edges.where(F.col(a) != F.col(b)).select(high.alias("node"), low.alias("other")).distinct()
+    # Stored before the first round, which reads the edges several times.
+    state = edges.where(F.col(a) != F.col(b)).select(high.alias("node"), low.alias("other")).distinct().checkpoint()
     seen = None
     while True:
         both = state.unionByName(state.select(F.col("other").alias("node"), F.col("node").alias("other")))
