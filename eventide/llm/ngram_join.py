@@ -145,7 +145,8 @@ def _compare_rest(percent: int, nearest: bool):
 
     def pairs(block: list[tuple]) -> Iterator[pa.RecordBatch]:
         node, component, size = (np.array([row[i] for row in block], np.int64) for i in range(3))
-        signature = np.array([row[3] for row in block], np.int64)
+        # Unsigned, as numpy counts the bits of a negative number's absolute value.
+        signature = np.array([row[3] for row in block], np.int64).view(np.uint64)
         for i in range(len(block)):
             rest = slice(0 if nearest else i + 1, None)
             apart = np.bitwise_count(signature[rest] ^ signature[i]).sum(axis=-1, dtype=np.int64)

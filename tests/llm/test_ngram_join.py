@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from eventide.llm import ngram_join
 
@@ -81,3 +82,12 @@ def test_linked_sets_share_a_tile():
                 made = ngram_join.tile_keys(grams_of, np.zeros(len(grams_of), np.int64), np.array([len(grams_of)]), band, 85)
                 keys.append(np.concatenate([key for _, key in made]))
             assert np.isin(*keys).any()
+
+
+def test_close_signatures_may_differ_in_their_sign_bits():
+    places = {name: [0, 0] for name in ("tile", "piece_a", "piece_b")}
+    sets = {"node": [5, 7], "component": [5, 7], "n_ngrams": [40, 40], "signature": [[0] * 8, [1 - (1 << 63)] + [0] * 7]}
+    block = pa.RecordBatch.from_pydict(places | sets)
+    for nearest in (True, False):
+        found = [tuple(row.values()) for made in ngram_join._compare_rest(85, nearest)([block]) for row in made.to_pylist()]
+        assert set(found) == {(5, 7)}
