@@ -195,10 +195,9 @@ def _intersect(length: int, percent: int):
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, texts: DataFrame, length: int, percent: int, together: int = 500) -> DataFrame:
-    """The pairs whose full sets overlap enough. Up to about ``together`` texts meet the same one in a task."""
+    """The stored ``pairs`` whose full sets overlap enough. Up to about ``together`` texts meet the same one in a task."""
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(sets.select("node", "source"), "node")
-    wanted = materialize(wanted, "wanted")
-    if wanted.count() <= 1_000_000:  # 16 bytes each
+    if pairs.count() <= 500_000:  # two texts each, with 16 bytes a text
         wanted = F.broadcast(wanted)
     found = materialize(texts.join(wanted, "source").groupBy("node").agg(F.first("text").alias("text")), "texts")
     shares = pairs.groupBy("a").agg(F.ceil(F.count("*") / together).alias("shares"))
@@ -225,6 +224,19 @@ def _open_tiles(placed: DataFrame, sets: DataFrame, block: int) -> DataFrame:
     return members.select(*place, "node", "component", "n_ngrams", "signature").repartition(*place).sortWithinPartitions(*place)
 
 
+def _merge_components(grouped: DataFrame, links: DataFrame) -> DataFrame:
+    """``grouped`` after further links, which only join components: so the graph is one of components, not of nodes."""
+    ends = links
+    for end in ("a", "b"):
+        place = grouped.select(F.col("node").alias(end), F.col("component").alias("_c"))
+        ends = ends.join(place, end, "left").withColumn(end, F.coalesce("_c", end)).drop("_c")
+    merged = connected_components(ends, "a", "b").select(F.col("node").alias("old"), F.col("component").alias("new"))
+    # A node that had no link before is its own component.
+    nodes = grouped.select("node", F.col("component").alias("old"))
+    alone = merged.join(grouped, F.col("old") == F.col("node"), "left_anti").select(F.col("old").alias("node"), "old")
+    return nodes.unionByName(alone).join(merged, "old", "left").select("node", F.coalesce("new", "old").alias("component"))
+
+
 def join_similar_texts(
     docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 4, percent: int = 85, block: int = 4096
 ) -> DataFrame:
@@ -264,8 +276,8 @@ def join_similar_texts(
     for nearest in (True, False):
         rest = _open_tiles(shared.join(grouped, "node", "left").select("tile", "node", "members", component), sets, block)
         rest = materialize(rest.mapInArrow(_compare_rest(percent, nearest), "a long, b long").distinct(), "rest")
-        links = links.unionByName(_confirm(rest, sets, texts, length, percent))
-        grouped = materialize(connected_components(links, "a", "b"), "grouped")
+        if not rest.isEmpty() and not (links := _confirm(rest, sets, texts, length, percent)).isEmpty():
+            grouped = materialize(_merge_components(grouped, links), "grouped")
 
     named = sets.select(*prints, "id", "node").join(grouped, "node", "left").select(*prints, "id", component)
     lowest = named.groupBy("component").agg(F.min("id").alias("component_id"))

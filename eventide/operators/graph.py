@@ -29,7 +29,8 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     state = edges.where(F.col(a) != F.col(b)).select(high.alias("node"), low.alias("other")).distinct().checkpoint()
     seen = None
     while True:
-        both = state.unionByName(state.select(F.col("other").alias("node"), F.col("node").alias("other")))
+        ends = F.array(F.struct("node", "other"), F.struct(F.col("other").alias("node"), F.col("node").alias("other")))
+        both = state.select(F.inline(ends))
         larger = (
             _lowest_neighbors(both)
             .where("other > node")
