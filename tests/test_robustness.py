@@ -125,3 +125,9 @@ def test_clusters_with_a_state_named_other(spark):
     found = models.machine_state_clusters(spark.createDataFrame(rows, EVENTS), T0, T0 + 1000).collect()
     assert {row["state_config_id"]: row["dominant_state"] for row in found} == {row[0]: row[1] for row in rows}
     assert len({row["cluster"] for row in found if row["state_config_id"] % 2}) == 1
+
+
+def test_more_rows_get_more_tasks_and_not_larger_ones():
+    assert timeline.task_count(None) is None and timeline.task_count(1_000) is None
+    for rows in (5_000_000, 300_000_000):
+        assert rows / timeline.task_count(rows) <= timeline.TARGET_ROWS / 2 <= 250_000
