@@ -7,13 +7,14 @@ from __future__ import annotations
 
 import json
 import os
+import re
 
 import pyarrow.parquet as pq
 from conftest import measurements, payloads, state_config, value_config
 from pyspark.sql import functions as F
 
 from eventide.operators import graph, models, quality, timeline
-from eventide.plans import live
+from eventide.plans import batch, live
 from eventide.sources.payloads import decode_payloads, typed_readings
 from eventide.streaming.tables import FirstLog
 
@@ -54,6 +55,26 @@ def test_stray_time_leaves_buckets_even(spark):
     assert buckets.agg(F.max("count")).first()[0] <= 1000
 
 
+def test_split_timelines_are_shuffled_once(spark):
+    rows = [("A", i, T0 + 1000 * i, float(i)) for i in range(100)]
+    readings = spark.createDataFrame(rows, "id string, seq long, t long, x double")
+    widths = spark.createDataFrame([("A", 16_384)], "id string, bucket_ms long")
+    carried = timeline.carry_and_next(readings, "id", ["t", "seq"], {"last": "x"}, widths, tasks=4)
+    assert sorted((r.seq, r.last, r.next_t) for r in carried.collect()) == [
+        (i, float(i), T0 + 1000 * (i + 1) if i < 99 else None) for i in range(100)
+    ]
+    executed = carried._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert re.search("ReusedExchange .*hashpartitioning", executed)
+
+
+def test_choosing_widths_scans_the_readings_once(spark, tmp_path):
+    folder = str(tmp_path)
+    measurements(spark, [(i, "A", str(i), True, T0 + 1000 * i) for i in range(50)]).write.parquet(f"{folder}/measurements.parquet")
+    volume = batch.History(spark, folder).tag_volume
+    assert [tuple(r) for r in volume.collect()] == [("A", 50, 50)]
+    assert not any("measurements" in f for f in volume.inputFiles())
+
+
 def test_first_record_wins_however_late(spark, tmp_path):
     schema = spark.createDataFrame([], "seq long, id string, v string").schema
     table = FirstLog(str(tmp_path / "first"), schema, ["id", "v"], "seq")
