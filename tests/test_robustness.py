@@ -10,10 +10,11 @@ import os
 import re
 
 import pyarrow.parquet as pq
+import pytest
 from conftest import measurements, payloads, state_config, value_config
 from pyspark.sql import functions as F
 
-from eventide.operators import graph, models, quality, timeline
+from eventide.operators import graph, models, quality, signals, timeline
 from eventide.plans import batch, live
 from eventide.sources.payloads import decode_payloads, typed_readings
 from eventide.streaming.tables import FirstLog
@@ -152,3 +153,31 @@ def test_more_rows_get_more_tasks_and_not_larger_ones():
     assert timeline.task_count(None) is None and timeline.task_count(1_000) is None
     for rows in (5_000_000, 300_000_000):
         assert rows / timeline.task_count(rows) <= timeline.TARGET_ROWS / 2 <= 250_000
+
+
+REPORTS = {
+    "events": lambda h: h.events,
+    "phases": lambda h: signals.phases_around_faults(h.events, T0, T0 + 10**6, 5_000, tasks=h.event_tasks),
+}
+
+
+@pytest.fixture
+def large_joins(spark):
+    """Joins as for tables too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("report, split_rows", [("events", 10), *[(r, timeline.TARGET_ROWS) for r in REPORTS]])
+def test_reports_on_many_events_use_more_tasks(spark, large_joins, tmp_path, report, split_rows):
+    folder = str(tmp_path)
+    rows = [(i, "AS"[i % 3 == 0], str(i) if i % 3 else ("Fault", "Run")[i % 2], True, T0 + 4000 * i) for i in range(60)]
+    measurements(spark, rows).write.parquet(f"{folder}/measurements.parquet")
+    state_config(spark, [(1, "S", "discrete", None)]).write.parquet(f"{folder}/state_config.parquet")
+    value_config(spark, [(10, 1, "A", "mean", None, 0), (11, 1, "A", "max", None, 1)]).write.parquet(f"{folder}/value_config.parquet")
+    few, many = (batch.History(spark, folder, split_rows) for _ in range(2))
+    many.event_tasks = many.point_tasks = 7
+    found = REPORTS[report](many).rdd
+    assert found.getNumPartitions() == 7
+    assert sorted(map(str, found.collect())) == sorted(map(str, REPORTS[report](few).collect())) != []
