@@ -14,7 +14,7 @@ import pytest
 from conftest import measurements, payloads, state_config, value_config
 from pyspark.sql import functions as F
 
-from eventide.operators import graph, models, quality, signals, timeline
+from eventide.operators import graph, models, quality, signals, timeline, values
 from eventide.plans import batch, live
 from eventide.sources.payloads import decode_payloads, typed_readings
 from eventide.streaming.tables import FirstLog
@@ -157,6 +157,7 @@ def test_more_rows_get_more_tasks_and_not_larger_ones():
 
 REPORTS = {
     "events": lambda h: h.events,
+    "finals": lambda h: h.final_aggregates,
     "phases": lambda h: signals.phases_around_faults(h.events, T0, T0 + 10**6, 5_000, tasks=h.event_tasks),
 }
 
