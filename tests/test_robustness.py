@@ -159,6 +159,7 @@ REPORTS = {
     "events": lambda h: h.events,
     "finals": lambda h: h.final_aggregates,
     "phases": lambda h: signals.phases_around_faults(h.events, T0, T0 + 10**6, 5_000, tasks=h.event_tasks),
+    "pivot": lambda h: values.slot_pivot(h.events, h.final_aggregates, h.value_configs, tasks=h.point_tasks),
     "change": lambda h: values.event_over_event_change(h.final_aggregates, h.point_tasks),
 }
 
