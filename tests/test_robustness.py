@@ -161,7 +161,9 @@ REPORTS = {
     "phases": lambda h: signals.phases_around_faults(h.events, T0, T0 + 10**6, 5_000, tasks=h.event_tasks),
     "pivot": lambda h: values.slot_pivot(h.events, h.final_aggregates, h.value_configs, tasks=h.point_tasks),
     "change": lambda h: values.event_over_event_change(h.final_aggregates, h.point_tasks),
+    "first slot": lambda h: h.value_rows(close=values.CLOSE_FIRST_SLOT),
 }
+SPLIT = ["events", "first slot"]
 
 
 @pytest.fixture
@@ -172,7 +174,7 @@ def large_joins(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-@pytest.mark.parametrize("report, split_rows", [("events", 10), *[(r, timeline.TARGET_ROWS) for r in REPORTS]])
+@pytest.mark.parametrize("report, split_rows", [*[(r, 10) for r in SPLIT], *[(r, timeline.TARGET_ROWS) for r in REPORTS]])
 def test_reports_on_many_events_use_more_tasks(spark, large_joins, tmp_path, report, split_rows):
     folder = str(tmp_path)
     rows = [(i, "AS"[i % 3 == 0], str(i) if i % 3 else ("Fault", "Run")[i % 2], True, T0 + 4000 * i) for i in range(60)]
@@ -180,7 +182,7 @@ def test_reports_on_many_events_use_more_tasks(spark, large_joins, tmp_path, rep
     state_config(spark, [(1, "S", "discrete", None)]).write.parquet(f"{folder}/state_config.parquet")
     value_config(spark, [(10, 1, "A", "mean", None, 0), (11, 1, "A", "max", None, 1)]).write.parquet(f"{folder}/value_config.parquet")
     few, many = (batch.History(spark, folder, split_rows) for _ in range(2))
-    many.event_tasks = many.point_tasks = 7
+    many.event_tasks = many.point_tasks = many.tasks = 7
     found = REPORTS[report](many).rdd
     assert found.getNumPartitions() == 7
     assert sorted(map(str, found.collect())) == sorted(map(str, REPORTS[report](few).collect())) != []
