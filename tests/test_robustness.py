@@ -161,9 +161,10 @@ REPORTS = {
     "phases": lambda h: signals.phases_around_faults(h.events, T0, T0 + 10**6, 5_000, tasks=h.event_tasks),
     "pivot": lambda h: values.slot_pivot(h.events, h.final_aggregates, h.value_configs, tasks=h.point_tasks),
     "change": lambda h: values.event_over_event_change(h.final_aggregates, h.point_tasks),
+    "rows": lambda h: h.value_rows(),
     "first slot": lambda h: h.value_rows(close=values.CLOSE_FIRST_SLOT),
 }
-SPLIT = ["events", "first slot"]
+SPLIT = ["events", "rows", "first slot"]
 
 
 @pytest.fixture
