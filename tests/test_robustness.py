@@ -163,8 +163,9 @@ REPORTS = {
     "change": lambda h: values.event_over_event_change(h.final_aggregates, h.point_tasks),
     "rows": lambda h: h.value_rows(),
     "first slot": lambda h: h.value_rows(close=values.CLOSE_FIRST_SLOT),
+    "trailing": lambda h: signals.trailing_mean(h.signal, 60_000, h.tag_widths, h.tasks),
 }
-SPLIT = ["events", "rows", "first slot"]
+SPLIT = ["events", "rows", "first slot", "trailing"]
 
 
 @pytest.fixture
