@@ -164,8 +164,9 @@ REPORTS = {
     "rows": lambda h: h.value_rows(),
     "first slot": lambda h: h.value_rows(close=values.CLOSE_FIRST_SLOT),
     "trailing": lambda h: signals.trailing_mean(h.signal, 60_000, h.tag_widths, h.tasks),
+    "minutes": lambda h: signals.resample(h.signal, T0, 10, widths=h.tag_widths, tasks=h.tasks),
 }
-SPLIT = ["events", "rows", "first slot", "trailing"]
+SPLIT = ["events", "rows", "first slot", "trailing", "minutes"]
 
 
 @pytest.fixture
