value_tag_correlations: send each pair of tags only the changes of their values

Symptom: the query shuffled 508 MB over 0.08 GB of tables, far more than it read.
Evidence: 337 MB of it were 39.6M rows dealt by pair of tags, one for each minute, although most minutes only repeat the value before them.
Fix: only the minute at which a value first shows goes to a pair; there it is ranked with the number of minutes it holds, so every minute still counts.
Effect: at 1 GB of input CPU 2264 -> 1263 s, shuffle 7.13 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.37 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 613 -> 369 MB; at 6 GB of input CPU 10198 -> 5866 s, shuffle 41.51 -> 25.32 GB, spill 0.00 -> 0.00 GB, read 8.24 -> 8.24 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 663 -> 575 MB.

@@ -385,11 +385,18 @@ def tag_pairs(value_config: DataFrame) -> DataFrame:
     return a.join(tags.withColumnRenamed("tag_uuid", "tag_b"), "state_config_id").where(F.col("tag_a") < F.col("tag_b"))
 
 
-def rank_correlations(minutes: DataFrame, pairs: DataFrame, tasks: int | None = None) -> DataFrame:
+def value_changes(minutes: DataFrame, start: int, step_ms: int = MS_PER_MINUTE) -> DataFrame:
+    """The rows of :func:`resample` at which a reading's value first shows; until the tag's next such row it stays the same."""
+    return minutes.where((F.col("age_ms") < step_ms) | (F.col("minute") == ms_to_timestamp(F.lit(start))))
+
+
+def rank_correlations(minutes: DataFrame, pairs: DataFrame, tasks: int | None = None, held_to: int | None = None) -> DataFrame:
     """Spearman's rank correlation of each pair of tags over the minutes at which both have a value.
 
-    ``minutes`` is a table of ``(id, minute, value)``. It is shuffled once, by pair; a pair has at most one
-    row for each minute of the period. NULL where a tag's values are all equal.
+    ``minutes`` is a table of ``(id, minute, value)``. With ``held_to`` (epoch ms) it needs only the minutes at
+    which a value changes (see :func:`value_changes`): each value counts until the tag's next one, the last until
+    then. It is shuffled once, by pair; a pair has at most one row for each minute of the period. NULL where a
+    tag's values are all equal.
     """
     sides = F.explode(F.array(*[F.struct(F.col(tag).alias("id"), F.lit(tag).alias("side")) for tag in ("tag_a", "tag_b")]))
     roles = pairs.select("*", sides.alias("_s")).select("state_config_id", "tag_a", "tag_b", "_s.*")
@@ -398,19 +405,29 @@ def rank_correlations(minutes: DataFrame, pairs: DataFrame, tasks: int | None =
         dealt(join_config(minutes, roles, "id"), tasks, *pair)
         .groupBy(*pair, "minute")
         .agg(*[F.max(F.when(F.col("side") == tag, F.col("value"))).alias(tag[-1]) for tag in ("tag_a", "tag_b")])
-        .where("a IS NOT NULL AND b IS NOT NULL")
+        .withColumn("n", F.lit(1))
     )
-
-    def mean_rank(value: str) -> Column:
+    if held_to is not None:
+        by_time = Window.partitionBy(*pair).orderBy("minute")
+        until = F.coalesce(F.unix_millis(F.lead("minute").over(by_time)), F.lit(held_to))
+        held = {tag: F.last(tag, ignorenulls=True).over(by_time) for tag in ("a", "b")}
+        both = both.withColumns(held | {"n": ((until - F.unix_millis("minute")) / MS_PER_MINUTE).cast("bigint")})
+
+    def centred_rank(value: str) -> Column:
+        # Equal values share the mean of their ranks. This is twice its distance from the mean of all ranks.
         order = Window.partitionBy(*pair).orderBy(value)
-        # Equal values stand from the first one's rank to the number of rows up to the last one.
-        return (F.rank().over(order) + F.count(F.lit(1)).over(order.rangeBetween(Window.unboundedPreceding, 0))) / 2
+        up_to, equal = F.sum("n").over(order), F.sum("n").over(order.rangeBetween(Window.currentRow, Window.currentRow))
+        every = F.sum("n").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        return (2 * up_to - equal - every).cast("double")
+
+    ranked = both.where("a IS NOT NULL AND b IS NOT NULL").withColumn("_ra", centred_rank("a")).withColumn("_rb", centred_rank("b"))
+
+    def together(x: str, y: str) -> Column:
+        return F.sum(F.col("n") * F.col(x) * F.col(y))
 
-    ranked = both.withColumn("_ra", mean_rank("a")).withColumn("_rb", mean_rank("b"))
-    varied = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
-    correlation = F.try_divide(F.covar_pop("_ra", "_rb"), F.stddev_pop("_ra") * F.stddev_pop("_rb"))
+    correlation = F.try_divide(together("_ra", "_rb"), F.sqrt(together("_ra", "_ra")) * F.sqrt(together("_rb", "_rb")))
     bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), correlation))
-    return ranked.groupBy(*pair).agg(F.count(F.lit(1)).alias("minutes"), F.when(varied, bounded).alias("correlation"))
+    return ranked.groupBy(*pair).agg(F.sum("n").alias("minutes"), F.when(correlation.isNotNull(), bounded).alias("correlation"))
 
 
 def anomaly_scores(
@@ -484,6 +501,7 @@ __all__ = [
     "tag_pairs",
     "trailing_mean",
     "value_at_event_start",
+    "value_changes",
     "value_mean_by_state",
     "value_tag_readings",
 ]

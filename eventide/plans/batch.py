@@ -328,7 +328,9 @@ def value_tag_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = signals.tag_pairs(Tables(spark, tables_dir).value_config)
     # Both tags of a pair have a row for each minute at most.
     tasks = timeline.task_count(2 * PERIOD_MINUTES * pairs.count())
-    return signals.rank_correlations(resampled_values_per_minute(spark, tables_dir), pairs, tasks)
+    # Most minutes repeat the value before them, so only changes go to each pair.
+    changes = signals.value_changes(resampled_values_per_minute(spark, tables_dir), PERIOD_START)
+    return signals.rank_correlations(changes, pairs, tasks, held_to=PERIOD_END)
 
 
 def value_at_event_start(spark: SparkSession, tables_dir: str, split_rows: int = timeline.TARGET_ROWS) -> DataFrame:

@@ -72,6 +72,37 @@ def test_rank_correlation_of_equal_values_is_null(spark):
     assert np.isclose(got.pop(("A", "B")), 1.0) and got == {("A", "C"): None, ("B", "C"): None}
 
 
+def test_rank_correlations_need_each_held_value_only_once(spark):
+    # A is known before the first minute, B from the fourth on; C changes in the same minutes as A; readings come twice or have no tag; D stays.
+    rows = [("A", 1, -5 * MINUTE, 3.0), ("A", 2, 6 * MINUTE, 1.0), ("A", 3, 6 * MINUTE + 9, 2.0), ("A", 4, 20 * MINUTE - 1, 3.0)]
+    rows += [("B", 5, 3 * MINUTE + 1, 7.0), ("B", 6, 11 * MINUTE, 5.0), ("B", 7, 15 * MINUTE, 5.0), ("B", 7, 15 * MINUTE, 5.0)]
+    rows += [("C", 8, 0, 1.0), ("C", 9, 7 * MINUTE, -2.0), ("C", 10, 20 * MINUTE, 0.0), ("C", 11, 40 * MINUTE, 9.0), (None, 12, 0, 1.0), ("D", 13, 0, 4.0), ("D", 14, 9 * MINUTE, 4.0)]
+    signal = spark.createDataFrame(rows, "id string, seq long, t long, x double")
+    minutes = signals.resample(signal, 0, 30)
+    changes = signals.value_changes(minutes, 0)
+    assert changes.where("id IS NOT NULL").count() == 12 and minutes.where("id IS NOT NULL").count() == 30 + 26 + 30 + 30
+    pairs = signals.tag_pairs(value_config(spark, [(i, 1, tag, "mean", None, i) for i, tag in enumerate(["A", "B", "C", "D", None])]))
+    every = {tuple(r)[:3]: tuple(r)[3:] for r in signals.rank_correlations(minutes, pairs).collect()}
+    once = {tuple(r)[:3]: tuple(r)[3:] for r in signals.rank_correlations(changes, pairs, held_to=30 * MINUTE).collect()}
+    constant = {(1, "A", "D"): (30, None), (1, "B", "D"): (26, None), (1, "C", "D"): (30, None)}
+    assert {key: once.pop(key) for key in constant} == {key: every[key] for key in constant} == constant
+    assert {key: count for key, (count, _) in once.items()} == {(1, "A", "B"): 26, (1, "A", "C"): 30, (1, "B", "C"): 26}
+    wide = minutes.where("id IS NOT NULL").toPandas().pivot(index="minute", columns="id", values="value")
+    for key, (count, correlation) in once.items():
+        both = wide[list(key[1:])].dropna().rank()
+        assert every[key] == (count, pytest.approx(correlation, abs=1e-12))
+        assert correlation == pytest.approx(both[key[1]].corr(both[key[2]]), abs=1e-12)
+
+
+def test_correlations_send_no_more_rows_than_there_are_readings(spark, data_dir, monkeypatch):
+    sent = []
+    correlate = signals.rank_correlations
+    monkeypatch.setattr(signals, "rank_correlations", lambda rows, *args, **kwargs: sent.append(rows) or correlate(rows, *args, **kwargs))
+    path = f"{data_dir}/sf0.001"
+    batch.value_tag_correlations(spark, path)
+    assert 0 < sent[0].count() <= batch.History(spark, path).signal.count()
+
+
 def test_readings_are_repaired_only_if_one_meaning_is_left(spark, tmp_path):
     rows = [
         (1, "Tag", "1", True, 1772323200),
