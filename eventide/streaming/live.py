stream_hourly_time_weighted_mean: read landed readings once for each batch

Symptom: each batch read its landed readings three times and searched for each tag's first new reading five times.
Evidence: the same scan of 793,624 readings ran once to find the reading before the first new one and twice for the means, and 3.54M rows were read for 0.81M records.
Fix: a reading changes the held value only from its own time on, so hours are recomputed from the first new reading's hour and nothing before it is looked for; one scan gives both the value held at that hour and the readings after it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1141 -> 790 s, shuffle 2.52 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 8.35 -> 5.23 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 236 -> 237 MB; at 6 GB of input CPU 3338 -> 2704 s, shuffle 15.47 -> 8.90 GB, spill 0.10 -> 0.16 GB, read 49.23 -> 30.93 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 642 -> 608 MB; with hot keys, at 1 GB of input CPU 1093 -> 776 s, shuffle 2.52 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 8.35 -> 5.22 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 236 -> 237 MB.

@@ -11,7 +11,7 @@ replay-safe table (``eventide.streaming.tables``) that the batch corrects:
    readings can change and upsert it: events of touched groups (from their
    state readings), value rows from each group's earliest new reading on
    (history enters through carried aggregates), hourly means from the hour
-   of the reading before the earliest new one.
+   of the earliest new reading on.
 4. Counts (per minute, per ten-minute quality window) are merged as deltas.
 
 Every write goes to the batch's own folder with overwrite, and the source
@@ -25,11 +25,11 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.functions.columns import MS_PER_HOUR, MS_PER_MINUTE, ms_to_timestamp
+from eventide.functions.columns import MS_PER_HOUR, MS_PER_MINUTE, floor_to, ms_to_timestamp
 from eventide.operators import config, events, periods, quality, readings, signals, values
 from eventide.operators.config import join_config
 from eventide.sources.payloads import decode_payloads, typed_readings
@@ -475,58 +475,40 @@ class LiveJob:
         return out
 
     def _hourly(self, landed: DataFrame, good_fresh: DataFrame, batch_id: int) -> None:
-        """Recompute hourly means of touched value tags from the hour the first new reading changes.
+        """Recompute hourly means of touched value tags from the hour of the first new reading on.
 
-        That hour starts at the reading before the first new one; the step
-        signal entering it comes from the reading before the hour. Landed
-        readings are read from the earliest such day on (partition pruning);
-        anything older enters through the per-(tag, day) last-value index.
+        A reading changes the step signal from its own time on. Landed readings are
+        read once, from the earliest such day on (partition pruning); the value held
+        before that day enters through the per-(tag, day) last-value index.
         """
         s = self.s
-        first_new = (
+        cut = (
             signals.value_tag_readings(good_fresh.select("seq", "id", "v", "t"), self.value_tags)
             .groupBy("id")
-            .agg(F.min("t").alias("_first_new"))
-        )
-        d0 = first_new.agg(F.min(_day(F.col("_first_new")))).first()[0]
-        if d0 is None:
+            .agg(F.min(floor_to("t", MS_PER_HOUR)).alias("_cut"))
+        ).persist()
+        day = cut.agg(F.min(_day(F.col("_cut")))).first()[0]
+        if day is None:
             self.tables.hourly.write_batch(self.spark.createDataFrame([], HOURLY_SCHEMA), batch_id)
+            cut.unpersist()
             return
-        tags = self.value_tags.join(first_new.select(F.col("id").alias("tag_uuid")), "tag_uuid", "left_semi")
-        good = landed.where(F.col("q") & F.col("t").isNotNull())
-        index = self.tables.value_index.batches(self.spark)
-
-        def signal_from(day: int) -> DataFrame:
-            recent = good.where(F.col("t_day") >= day).select("seq", "id", "v", "t")
-            usable = readings.dedupe_readings(readings.readings_of_tags(recent, tags))
-            return signals.value_tag_readings(usable, self.value_tags)
-
-        def last_before(day: int) -> DataFrame:
-            older = index.where(F.col("t_day") < day).join(first_new.select("id"), "id", "left_semi")
-            return older.groupBy("id").agg(F.max(F.struct("t", "seq", "x")).alias("r")).select("id", "r.seq", "r.t", "r.x")
-
-        recent = signal_from(d0)
-        candidates = recent.unionByName(last_before(d0)).join(first_new, "id")
-        prev = candidates.where(F.col("t") < F.col("_first_new")).groupBy("id").agg(F.max("t").alias("_prev"))
-        cut = (
-            first_new.join(prev, "id", "left")
-            .select("id", F.coalesce("_prev", "_first_new").alias("_c"))
-            .select("id", (F.col("_c") - F.pmod(F.col("_c"), F.lit(MS_PER_HOUR))).alias("_cut"))
-        ).persist()
-        d1 = cut.agg(F.min(_day(F.col("_cut")))).first()[0]
-        scoped_signal = recent if d1 >= d0 else signal_from(d1)
-        scoped = scoped_signal.join(cut, "id")
-        carry = (
-            scoped.where(F.col("t") < F.col("_cut")).select("id", "seq", "t", "x")
-            .unionByName(last_before(min(d0, d1)))
-            .join(cut, "id")
-            .where(F.col("t") < F.col("_cut"))
-            .groupBy("id", "_cut")
-            .agg(F.max_by(F.struct("seq", "t", "x"), F.struct("t", "seq")).alias("_r"))
-            .select("id", "_r.seq", "_r.t", "_r.x", "_cut")
+        tags = self.value_tags.join(cut.select(F.col("id").alias("tag_uuid")), "tag_uuid", "left_semi")
+        recent = landed.where(F.col("q") & F.col("t").isNotNull() & (F.col("t_day") >= day)).select("seq", "id", "v", "t")
+        usable = readings.dedupe_readings(readings.readings_of_tags(recent, tags))
+        before = (
+            self.tables.value_index.batches(self.spark)
+            .where(F.col("t_day") < day)
+            .join(cut.select("id"), "id", "left_semi")
+            .groupBy("id")
+            .agg(F.max(F.struct("t", "seq", "x")).alias("r"))
+            .select("id", "r.seq", "r.t", "r.x")
         )
-        window = scoped.where(F.col("t") >= F.col("_cut")).select("id", "seq", "t", "x", "_cut").unionByName(carry)
-        hourly = signals.hourly_time_weighted_mean(window.drop("_cut"), s.period_start, s.period_end)
+        signal = signals.value_tag_readings(usable, self.value_tags).unionByName(before).join(cut, "id")
+        # Of the readings before the cut only the last one's value holds beyond it.
+        following = F.lead("t").over(Window.partitionBy("id").orderBy("t", "seq"))
+        reaches = (F.col("t") >= F.col("_cut")) | F.col("_next").isNull() | (F.col("_next") > F.col("_cut"))
+        window = signal.withColumn("_next", following).where(reaches).select("id", "seq", "t", "x")
+        hourly = signals.hourly_time_weighted_mean(window, s.period_start, s.period_end)
         hourly = hourly.join(cut, "id").where(F.unix_millis("hour") >= F.col("_cut")).drop("_cut")
         self.tables.hourly.write_batch(hourly, batch_id)
         cut.unpersist()
