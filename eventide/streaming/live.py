@@ -398,16 +398,16 @@ class LiveJob:
         days = signals.value_tag_readings(good, self.value_tags).groupBy("id", _day(F.col("t")).alias("t_day")).agg(last)
         self.tables.value_index.write_batch(days.select("id", "t_day", "r.t", "r.seq", "r.x"), batch_id)
 
+    def _touched(self, good_fresh: DataFrame, batch_id: int) -> DataFrame:
+        """The groups with new readings, each with the time of its earliest: ``(group_id, start)``."""
+        tagged = good_fresh.join(self.group_tags.withColumnRenamed("tag_uuid", "id"), "id")
+        return tagged.groupBy("group_id").agg(F.min("t").alias("start")).persist()
+
     def _touched_states(self, good_fresh: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """The groups with new readings, each with its earliest, and all their state readings so far."""
         log = self.tables.state_log
         log.write_batch(events.state_readings(good_fresh.select("seq", "id", "v", "t"), self.groups), batch_id)
-        touched = (
-            good_fresh.join(self.group_tags.withColumnRenamed("tag_uuid", "id"), "id")
-            .groupBy("group_id")
-            .agg(F.min("t").alias("start"))
-            .persist()
-        )
+        touched = self._touched(good_fresh, batch_id)
         # Events and boundaries come from the state log, not from all readings.
         states = (
             log.batches(self.spark)
@@ -447,8 +447,9 @@ class LiveJob:
         lo_day = stats["lo"]
         good = landed.where(F.col("q") & F.col("t").isNotNull())
         parts = []
-        unbounded = touched.join(edges, "group_id", "left_anti")
         if stats["open"]:
+            # Without any boundary to look for, these are all touched groups.
+            unbounded = touched if lo_day is None else touched.join(edges, "group_id", "left_anti")
             # No boundary before the new readings: nothing to carry, so the plain
             # timeline of these configs, kept from each group's start on.
             cfg = vcs.join(unbounded.select("group_id"), "group_id", "left_semi")
@@ -457,7 +458,7 @@ class LiveJob:
             kept = join_config(rows, unbounded.select("group_id", "start"), "group_id")
             parts.append(kept.where(F.col("last_updated") >= F.col("start")).select(*values.VALUES_COLUMNS))
         if lo_day is not None:
-            bounded = touched.join(edges.select("group_id"), "group_id", "left_semi")
+            bounded = touched.join(edges.select("group_id"), "group_id", "left_semi") if stats["open"] else touched
             cfg = vcs.join(bounded.select("group_id"), "group_id", "left_semi")
             recent = good.where(F.col("t_day") >= lo_day).select("seq", "id", "v", "t")
             usable = readings.dedupe_readings(readings.readings_of_tags(recent, cfg))

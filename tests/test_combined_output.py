@@ -10,7 +10,7 @@ import brute_force
 from compare import diff
 from conftest import event_store, measurements, payloads, state_config, value_config
 
-from eventide.operators import config, events, readings
+from eventide.operators import config, events, outputs, readings
 from eventide.plans import batch, live
 from eventide.streaming.combined import CombinedJob
 from eventide.streaming.live import LiveJobSettings, run_job
@@ -87,6 +87,26 @@ def test_combined_output_after_late_readings_restarts_and_replays(spark, tmp_pat
     assert job.rejected.read(spark).isEmpty()
 
 
+def test_output_and_rejected_rows_come_from_one_computation(spark, tmp_path, monkeypatch):
+    rows = made_up_readings(2, 60)
+    job = CombinedJob(spark, LiveJobSettings("", state_config(spark, STATES), value_config(spark, VALUES), f"{tmp_path}/tables", ""))
+    # An invented row without a machine beside the real ones.
+    lost = spark.createDataFrame([("event_type", "open", None, "Run", 5, None, None, None, None, None, 7, 5)], outputs.COMBINED_SCHEMA)
+    combined = outputs.combined_rows
+    monkeypatch.setattr(outputs, "combined_rows", lambda *args: combined(*args).unionByName(lost))
+    sources = []
+    for table in (job.output, job.rejected):
+        def write(df, batch_id, store=table.write_batch):
+            sources.append(df._jdf.queryExecution().optimizedPlan().collectLeaves().size())
+            store(df, batch_id)
+
+        monkeypatch.setattr(table, "write_batch", write)
+    job.process(as_payloads(spark, rows), 0)
+    assert sources == [1, 1]  # both read the rows that were worked out once
+    assert not diff(map(tuple, job.output.read(spark).drop("caused_at").collect()), plain_output(rows))
+    assert [(r["seq"], r["reason"]) for r in job.rejected.read(spark).collect()] == [(7, "machine")]
+
+
 def test_live_job_takes_over_history(spark, tmp_path):
     rows = made_up_readings(3)
     # Records are numbered from 1 in both tables; readings at and after the cutover are in both.
